@@ -75,7 +75,7 @@ def _looks_like_date(x) -> bool:
 def normalize_date(x, coerce: bool = True, pattern: str = "yyyy-MM-dd") -> Column:
     """Parse text to a DATE and write it back as ``yyyy-MM-dd``.  With ``coerce`` bad
     input becomes NULL; otherwise it raises."""
-    parsed = F.try_to_date(_col(x), F.lit(pattern)) if coerce else F.to_date(_col(x), pattern)
+    parsed = F.try_to_date(_col(x), pattern) if coerce else F.to_date(_col(x), pattern)
     return F.date_format(parsed, "yyyy-MM-dd")
 
 

@@ -26,7 +26,7 @@ def _col(c) -> Column:
 def parse_iso_date(s) -> Column:
     """A ``yyyy-MM-dd`` calendar date, or NULL for anything else (``2024-02-30`` too)."""
     s = _col(s)
-    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, F.lit("yyyy-MM-dd")))
+    return F.when(s.rlike(ISO_DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
 def parse_value(s, null_tokens: Sequence[str] = NULL_TOKENS) -> tuple[Column, Column]:
@@ -36,7 +36,7 @@ def parse_value(s, null_tokens: Sequence[str] = NULL_TOKENS) -> tuple[Column, Co
     value lies within +-999.99."""
     t = F.trim(_col(s))
     is_null_token = t.isin(*null_tokens)
-    exact = F.when(t.rlike(DECIMAL_PATTERN), F.try_cast(t, T.DecimalType(38, 18)))
+    exact = F.when(t.rlike(DECIMAL_PATTERN), t.try_cast(T.DecimalType(38, 18)))
     rounded = F.round(exact, 2)
     in_range = F.abs(rounded) <= F.lit(MAX_ABS_VALUE).cast(T.DecimalType(5, 2))
     ok = is_null_token | F.coalesce(in_range, F.lit(False))
