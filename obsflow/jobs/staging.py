@@ -111,3 +111,52 @@ def staged_run_check(spark: SparkSession, folder: str, first_run=dt.date(2026, 1
                     F.coalesce("data_lines", F.lit(0)).cast("long").alias("data_lines"),
                     F.coalesce("header_only_files", F.lit(0)).cast("long").alias("header_only_files"),
                     (files > 0).alias("present"))
+
+
+# Reference SQL (DuckDB dialect) for the payload jobs.
+
+_PAYLOAD_ELEMENTS = """
+WITH d AS (SELECT DISTINCT ON (request_id) * FROM api_responses),
+j AS (SELECT request_id, series_id, observation_start, observation_end,
+             json_extract(body, '$.observations[*]') AS arr
+      FROM d WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+                   AND json_type(body, '$.observations') = 'ARRAY'),
+e AS (SELECT request_id, series_id, observation_start, observation_end,
+             unnest(generate_series(0, len(arr) - 1)) AS position, unnest(arr) AS elem FROM j)
+"""
+
+PAYLOAD_FLATTEN_SQL = _PAYLOAD_ELEMENTS + """
+SELECT request_id, series_id, position::INT AS position,
+       json_extract_string(elem, '$.date') AS obs_date, json_extract_string(elem, '$.value') AS obs_value
+FROM e
+"""
+
+EXTRACT_STATUS_SQL = """
+WITH d AS (SELECT DISTINCT ON (request_id) * FROM api_responses),
+n AS (SELECT request_id, series_id,
+             CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT'
+                       AND json_type(body, '$.observations') = 'ARRAY'
+                  THEN json_array_length(body, '$.observations') ELSE 0 END AS n
+      FROM d)
+SELECT request_id, series_id, CASE WHEN n > 0 THEN 1 ELSE 0 END AS status, n AS staged_rows FROM n
+"""
+
+EXTRACT_STATUS_SUMMARY_SQL = """
+WITH s AS (""" + EXTRACT_STATUS_SQL + """), d AS (SELECT DISTINCT ON (request_id) * FROM api_responses)
+SELECT s.series_id, count(*) AS requests, count(*) FILTER (WHERE status = 1) AS succeeded,
+       count(*) FILTER (WHERE status = 0) AS failed,
+       max(d.requested_at) FILTER (WHERE status = 1) AS last_success_at
+FROM s JOIN d USING (request_id) GROUP BY 1
+"""
+
+OBSERVATION_SCAN_SQL = _PAYLOAD_ELEMENTS + """,
+t AS (SELECT request_id, position::INT AS position, series_id, observation_start, observation_end,
+             json_extract_string(elem, '$.date') AS ds, trim(json_extract_string(elem, '$.value')) AS vs FROM e),
+p AS (SELECT *, CASE WHEN regexp_full_match(ds, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(ds, '%Y-%m-%d')::DATE END AS data_date,
+             CASE WHEN vs <> '.' AND regexp_full_match(vs, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')
+                  THEN round(vs::DECIMAL(38,18), 2) END AS num
+      FROM t)
+SELECT request_id, position, series_id, data_date, num::DECIMAL(5,2) AS value FROM p
+WHERE data_date IS NOT NULL AND data_date BETWEEN observation_start AND observation_end
+  AND (vs = '.' OR abs(num) <= 999.99)
+"""
