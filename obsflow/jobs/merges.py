@@ -142,6 +142,7 @@ def update_table(spark: SparkSession, target_name: str, source_name: str, now=DE
     ts = as_timestamp_lit(now)
     PM.run_merge(spark, layers, M.decide_changes(changes, written_at=ts),
                  M.null_date_inserts(changes, written_at=ts))
+    spark.sql(f"ALTER TABLE {target_name} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {target_name}")
     return spark.createDataFrame([(1,)], "status INT")
 
@@ -163,6 +164,7 @@ def update_table_procedure(spark: SparkSession, folder: str, target_name: str |
     db = "obsflow_" + layers.root.rstrip("/").split("/")[-1].replace("-", "_")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"CREATE TABLE {db}.harmonized_observations USING parquet LOCATION '{layers.harmonized}'")
+    spark.sql(f"ALTER TABLE {db}.harmonized_observations RECOVER PARTITIONS")
     target = read_harmonized_stored(spark, layers)
     pending = M.pending_changes(tables.raw(spark, folder), tables.load_history(spark, folder), target)
     pending.write.parquet(f"{layers.work}/pending_changes")
