@@ -58,32 +58,30 @@ def decide_changes(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     load, with ``_load_id`` and ``_written_at`` (the time the change is written).
 
     ``conflicts="top"`` fails when the deciding load holds two values for a key;
-    ``"any"`` fails when any load does.  The aggregation is associative, so a hot key is
-    combined map-side before the shuffle.
+    ``"any"`` fails when any load does.
+
+    Two hash aggregations: per key and load (least and greatest value, NULL and
+    non-NULL counts), then per key (``max_by`` the load).  Both combine map-side
+    before their shuffle, so a hot key or a reloaded file costs no more than its
+    distinct loads.
     """
     v = F.col("value")
     when = written_at if written_at is not None else F.col("loaded_at")
     d = changes.filter(F.col("data_date").isNotNull())
-    if conflicts == "any":
-        per_load = d.groupBy(*keys, "data_date", "_load_id").agg(
-            F.min(F.struct(v.isNotNull().alias("nn"), v.alias("v"))).alias("lo"),
-            F.max(F.struct(v.isNotNull().alias("nn"), v.alias("v"))).alias("hi"),
-            F.max(when).alias("_when"))
-        bad = ~F.equal_null(F.col("lo"), F.col("hi"))
-        per_load = per_load.withColumn("hi", F.when(bad, F.raise_error(F.lit(CONFLICT_MESSAGE)))
-                                       .otherwise(F.col("hi")))
-        top = F.max(F.struct("_load_id", F.col("hi.v").alias("v"), F.col("_when").alias("w")))
-        return (per_load.groupBy(*keys, "data_date").agg(top.alias("t"))
-                .select(*keys, "data_date", F.col("t.v").alias("value"),
-                        F.col("t._load_id").alias("_load_id"), F.col("t.w").alias("_written_at")))
-    hi = F.max(F.struct(F.col("_load_id"), v.isNotNull().alias("nn"), v.alias("v"), when.alias("w")))
-    lo = F.min(F.struct((-F.col("_load_id")).alias("nl"), v.isNotNull().alias("nn"), v.alias("v")))
-    g = d.groupBy(*keys, "data_date").agg(hi.alias("hi"), lo.alias("lo"))
-    conflict = ((F.col("hi.nn") != F.col("lo.nn"))
-                | (F.col("hi.nn") & (F.col("hi.v") != F.col("lo.v"))))
-    value = F.when(conflict, F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("decimal(5,2)")).otherwise(F.col("hi.v"))
-    return g.select(*keys, "data_date", value.alias("value"), F.col("hi._load_id").alias("_load_id"),
-                    F.col("hi.w").alias("_written_at"))
+    per_load = (d.groupBy(*keys, "data_date", "_load_id")
+                .agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+                     F.count(F.when(v.isNull(), 1)).alias("_nulls"), F.count(v).alias("_values"),
+                     F.max(when).alias("_when")))
+    clash = (((F.col("_nulls") > 0) & (F.col("_values") > 0)) | (F.col("_lo") != F.col("_hi")))
+    per_load = per_load.withColumn("_clash", F.coalesce(clash, F.lit(False)))
+    g = per_load.groupBy(*keys, "data_date").agg(
+        F.max("_load_id").alias("_load_id"),
+        F.max_by("_hi", "_load_id").alias("_value"),
+        F.max_by("_when", "_load_id").alias("_written_at"),
+        (F.max_by("_clash", "_load_id") if conflicts == "top" else F.max("_clash")).alias("_conflict"))
+    value = (F.when(F.col("_conflict"), F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("decimal(5,2)"))
+             .otherwise(F.col("_value")))
+    return g.select(*keys, "data_date", value.alias("value"), "_load_id", "_written_at")
 
 
 def null_date_inserts(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,

@@ -113,18 +113,25 @@ def load_history_reconcile(load_history: DataFrame, raw: DataFrame) -> DataFrame
 def raw_revision_summary(raw: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per series and date: deliveries, loads, distinct values (NULL counts as one),
     whether it was revised, and the first and latest value.  When one load holds
-    several values for a date, its greatest non-NULL value is taken."""
+    several values for a date, its greatest non-NULL value is taken.
+
+    Loads and values are counted by two hash aggregations joined on the key; both
+    sides come out hash-partitioned by the key, so the join adds no shuffle.
+    """
     v = F.col("value")
-    latest = F.max(F.struct(F.col("_load_id"), v.isNotNull().alias("nn"), v.alias("v"))).getField("v")
-    first = F.min(F.struct(F.col("_load_id"), v.isNull().alias("nul"), (-v).alias("neg"), v.alias("v"))).getField("v")
-    g = (raw.filter(F.col("data_date").isNotNull())
-         .groupBy(*keys, "data_date")
-         .agg(F.count(F.lit(1)).alias("deliveries"),
-              F.count_distinct("_load_id").alias("loads"),
-              (F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).cast("long").alias("distinct_values"),
-              first.alias("first_value"), latest.alias("latest_value")))
-    return g.select(*keys, "data_date", "deliveries", "loads", "distinct_values",
-                    (F.col("distinct_values") > 1).alias("revised"), "first_value", "latest_value")
+    d = raw.filter(F.col("data_date").isNotNull())
+    per_load = (d.groupBy(*keys, "data_date", "_load_id")
+                .agg(F.count(F.lit(1)).alias("_n"), F.max(v).alias("_top")))
+    loads = per_load.groupBy(*keys, "data_date").agg(
+        F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("loads"),
+        F.min_by("_top", "_load_id").alias("first_value"), F.max_by("_top", "_load_id").alias("latest_value"))
+    values = (d.groupBy(*keys, "data_date")
+              .agg((F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).cast("long")
+                   .alias("distinct_values")))
+    g = loads.join(values, on=[*keys, "data_date"], how="inner")
+    return g.select(*keys, "data_date", F.col("deliveries").cast("long").alias("deliveries"), "loads",
+                    "distinct_values", (F.col("distinct_values") > 1).alias("revised"),
+                    "first_value", "latest_value")
 
 
 def stale_file_reloads(load_history: DataFrame, raw: DataFrame) -> DataFrame:

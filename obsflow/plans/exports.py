@@ -78,6 +78,6 @@ DAY_OVER_DAY_RECORD = T.ArrayType(T.StructType([
 
 def parse_day_over_day(bundle_df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The day-over-day text of each bundle back as typed rows."""
-    parsed = bundle_df.select(*keys, F.inline(F.from_json(F.col("body")[2], DAY_OVER_DAY_RECORD)))
+    parsed = bundle_df.select(*keys, F.inline(F.from_json(F.get(F.col("body"), 2), DAY_OVER_DAY_RECORD)))
     return parsed.select(*keys, F.to_date("date", "yyyy-MM-dd").alias("date"), "current_value",
                          "previous_day_value", "percent_difference")

@@ -68,9 +68,9 @@ def parsed_lines(staged: DataFrame) -> DataFrame:
     lines = lines.filter(~((F.col("line_number") == 1) & _is_header(F.col("line"))))
     fields = split_csv_fields("line")
     d = lines.select("file_path", "line_number", "line", fields.alias("_f"))
-    sid = F.trim(unquote(F.col("_f")[0]))
-    date_text = unquote(F.col("_f")[1])
-    value_text = unquote(F.col("_f")[2])
+    sid = F.trim(unquote(F.get(F.col("_f"), 0)))
+    date_text = unquote(F.get(F.col("_f"), 1))
+    value_text = unquote(F.get(F.col("_f"), 2))
     value, value_ok = parse_value(value_text)
     d = d.select("file_path", "line_number", "line", F.size("_f").alias("field_count"),
                  sid.alias("series_id"), parse_iso_date(date_text).alias("data_date"),
@@ -100,7 +100,7 @@ def raw_fields(staged: DataFrame, pattern: str = RUN_FILE_PATTERN) -> DataFrame:
     d = lines.select("file_path", "line_number", split_csv_fields("line").alias("_f"))
     n = F.size("_f")
     return d.select("file_path", "line_number", n.cast("int").alias("field_count"),
-                    *[F.when(n > i, unquote(F.col("_f")[i])).alias(f"f{i + 1}") for i in range(3)])
+                    *[F.when(n > i, unquote(F.get(F.col("_f"), i))).alias(f"f{i + 1}") for i in range(3)])
 
 
 def columns_by_header(staged: DataFrame, columns=("date", "value")) -> DataFrame:
