@@ -50,16 +50,15 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
             w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
     # One head and one tail row per segment: the only data that crosses segments.
+    # ``max_by`` on a 0/1 flag picks that row's value in a hash aggregation.
+    last, first = F.col("_is_last").cast("int"), (F.col("_rn") == 1).cast("int")
     edge_aggs = []
     for c in prev:
-        edge_aggs.append(F.max(F.when(F.col("_is_last"), F.struct(F.lit(1).alias("k"), F.col(c).alias("v"))))
-                         .getField("v").alias(f"_tail_{c}"))
+        edge_aggs.append(F.max_by(F.col(c), last).alias(f"_tail_{c}"))
     for c in ffill:
-        edge_aggs.append(F.max(F.when(F.col("_is_last"), F.struct(F.lit(1).alias("k"), F.col(f"_ff_{c}").alias("v"))))
-                         .getField("v").alias(f"_tailff_{c}"))
+        edge_aggs.append(F.max_by(F.col(f"_ff_{c}"), last).alias(f"_tailff_{c}"))
     for c in nxt:
-        edge_aggs.append(F.max(F.when(F.col("_rn") == 1, F.struct(F.lit(1).alias("k"), F.col(c).alias("v"))))
-                         .getField("v").alias(f"_head_{c}"))
+        edge_aggs.append(F.max_by(F.col(c), first).alias(f"_head_{c}"))
     edges = d.filter(F.col("_is_last") | (F.col("_rn") == 1)).groupBy(*keys, SEG).agg(*edge_aggs)
     ws = Window.partitionBy(*keys).orderBy(SEG)
     carry_cols = []
@@ -72,7 +71,13 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
         carry_cols.append(F.lead(f"_head_{c}").over(ws).alias(f"_cnext_{c}"))
     carry = edges.select(*keys, SEG, *carry_cols)
 
-    out = d.join(carry, on=[*keys, SEG], how="left")
+    # A null-safe join adds no inferred filter, so both branches read the same shuffle
+    # of the input (exchange reuse) and a NULL key keeps its rows.
+    cond = [d[k].eqNullSafe(carry[k]) for k in [*keys, SEG]]
+    carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in [*keys, SEG]],
+                         *[c for c in carry.columns if c not in [*keys, SEG]])
+    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in [*keys, SEG]]
+    out = d.join(carry, on=cond, how="left")
     for c in prev:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_cprev_{c}"))
                              .otherwise(F.col(f"_lag_{c}")))
