@@ -45,6 +45,14 @@ def last_merged_load(load_history: DataFrame, harmonized: DataFrame) -> Column:
     return load_history.filter(F.col("loaded_at") <= wm).select(F.max("load_id")).scalar()
 
 
+def inserts_only(changes: DataFrame, action_col: str = "_action") -> DataFrame:
+    """Keep insert actions of a change feed; deletes never reach harmonized.  A feed
+    without an action column holds inserts only."""
+    if action_col not in changes.columns:
+        return changes
+    return changes.filter(F.col(action_col) == "INSERT")
+
+
 def distinct_changes(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """The distinct insert actions a merge sees: business columns only, so rows that
     differ only in their load collapse."""

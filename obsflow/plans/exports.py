@@ -81,3 +81,10 @@ def parse_day_over_day(bundle_df: DataFrame, keys: Sequence[str] = SERIES_KEYS)
     parsed = bundle_df.select(*keys, F.inline(F.from_json(F.get(F.col("body"), 2), DAY_OVER_DAY_RECORD)))
     return parsed.select(*keys, F.to_date("date", "yyyy-MM-dd").alias("date"), "current_value",
                          "previous_day_value", "percent_difference")
+
+
+def parse_records(df: DataFrame, json_col, record_schema: T.StructType,
+                  keep: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """One typed row per record of a JSON array text (``[]`` gives no rows)."""
+    col = F.col(json_col) if isinstance(json_col, str) else json_col
+    return df.select(*keep, F.inline(F.from_json(col, T.ArrayType(record_schema))))

@@ -67,15 +67,26 @@ def logged_transport(logged: DataFrame) -> Transport:
     return fetch
 
 
-def stage_listing(spark: SparkSession, path: str) -> DataFrame:
+def stage_listing(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """The stage as a listing table ``(file_path, modified_at, size_bytes, content)``,
-    read with Spark's binary-file source."""
+    read with Spark's binary-file source.  With ``pattern`` only files whose path below
+    ``path`` matches it (anchored) are kept; the filter on the path is applied before
+    any content is read."""
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .option("pathGlobFilter", "*.csv").load(path))
+    if pattern is not None:
+        root = path.rstrip("/") + "/"
+        rel = F.regexp_extract("path", "^(?:file:)?" + _re_escape(root.removeprefix("file:")) + "(.*)$", 1)
+        files = files.filter(rel.rlike(f"^(?:{pattern})$"))
     return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"),
                         F.col("length").alias("size_bytes"), F.col("content").cast("string").alias("content"))
 
 
+def _re_escape(text: str) -> str:
+    import re
+    return re.escape(text)
+
+
 def answers_in_window(answers: DataFrame) -> DataFrame:
     """Keep only the elements of each answer that fall in the requested window, so a
     staged file holds what the request asked for."""
