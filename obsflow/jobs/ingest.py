@@ -59,7 +59,7 @@ def catch_up_backfill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
         L.load_staged(spark, layers, I.stage_listing(spark, stage_dir), run_at, forced=False)
     raw = tables.raw(spark, folder).unionByName(read_raw(spark, layers))
     history = tables.load_history(spark, folder).unionByName(read_load_history(spark, layers))
-    PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1))
+    PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1), conflicts="greatest")
     new_rows = read_raw(spark, layers).groupBy("series_id", "data_date").agg(F.lit(True).alias("fetched"))
     after = (read_harmonized_stored(spark, layers).filter(F.col("data_date").isNotNull())
              .groupBy("series_id", "data_date").agg(F.max("value").alias("value")))

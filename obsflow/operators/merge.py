@@ -66,7 +66,9 @@ def decide_changes(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     load, with ``_load_id`` and ``_written_at`` (the time the change is written).
 
     ``conflicts="top"`` fails when the deciding load holds two values for a key;
-    ``"any"`` fails when any load does.
+    ``"any"`` fails when any load does; ``"greatest"`` takes the greatest non-NULL
+    value of the deciding load instead of failing (for unattended runs, which report
+    such keys with :func:`conflicting_keys`).
 
     Two hash aggregations: per key and load (least and greatest value, NULL and
     non-NULL counts), then per key (``max_by`` the load).  Both combine map-side
@@ -87,11 +89,28 @@ def decide_changes(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,
         F.max_by("_hi", "_load_id").alias("_value"),
         F.max_by("_when", "_load_id").alias("_written_at"),
         (F.max_by("_clash", "_load_id") if conflicts == "top" else F.max("_clash")).alias("_conflict"))
-    value = (F.when(F.col("_conflict"), F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("decimal(5,2)"))
-             .otherwise(F.col("_value")))
+    if conflicts == "greatest":
+        value = F.col("_value")
+    else:
+        value = (F.when(F.col("_conflict"), F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("decimal(5,2)"))
+                 .otherwise(F.col("_value")))
     return g.select(*keys, "data_date", value.alias("value"), "_load_id", "_written_at")
 
 
+def conflicting_keys(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Keys whose deciding (highest) load holds two different values."""
+    v = F.col("value")
+    per_load = (changes.filter(F.col("data_date").isNotNull())
+                .groupBy(*keys, "data_date", "_load_id")
+                .agg(F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+                     F.count(F.when(v.isNull(), 1)).alias("_nulls"), F.count(v).alias("_values")))
+    clash = F.coalesce(((F.col("_nulls") > 0) & (F.col("_values") > 0)) | (F.col("_lo") != F.col("_hi")),
+                       F.lit(False))
+    top = per_load.groupBy(*keys, "data_date").agg(F.max_by(clash, "_load_id").alias("_conflict"),
+                                                   F.max("_load_id").alias("_load_id"))
+    return top.filter("_conflict").select(*keys, "data_date", "_load_id")
+
+
 def null_date_inserts(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                       written_at: Column | None = None, per_load: bool = False) -> DataFrame:
     """Changes with a NULL date: each distinct ``(keys, value)`` becomes one new row

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import as_date_lit, date_range, is_weekday
+from obsflow.operators import merge as M
 from obsflow.plans import loads as L
 from obsflow.plans import merge as PM
 from obsflow.plans.layers import Layers, read_harmonized_stored, read_load_history, read_raw
@@ -124,12 +125,16 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
 
     raw = raw_before.unionByName(read_raw(spark, layers))
     history = history_before.unionByName(read_load_history(spark, layers))
-    years = PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1))
+    # An unattended run does not stop on a load holding two values for one key: the
+    # greatest value is merged and the keys are counted for follow-up.
+    conflicts = M.conflicting_keys(M.pending_changes(raw, history, read_harmonized_stored(spark, layers))).count()
+    years = PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1), conflicts="greatest")
     steps = [
         ("series_planned", windows.count()),
         ("answers_fetched", status.count()),
         ("answers_staged", status.filter("status = 1").count()),
         ("rows_loaded", loaded),
+        ("conflicting_keys", conflicts),
         ("years_rewritten", len(years)),
         ("harmonized_rows", read_harmonized_stored(spark, layers).count()),
     ]

@@ -191,14 +191,15 @@ def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts:
 
 
 def merge_pending(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame,
-                  now, weekly: bool = False, batch_id: str | None = None) -> list:
+                  now, weekly: bool = False, batch_id: str | None = None, conflicts: str = "top") -> list:
     """Merge the raw rows loaded after the last merge into the stored harmonized table,
-    writing ``created_date = now``.  Returns the affected years."""
+    writing ``created_date = now``.  Returns the affected years.  ``conflicts`` is
+    passed to :func:`obsflow.operators.merge.decide_changes`."""
     from obsflow.functions.dates import as_timestamp_lit
     recover(spark, layers)
     target = read_harmonized_stored(spark, layers)
     pending = M.pending_changes(raw, load_history, target)
     ts = as_timestamp_lit(now)
-    decided = M.decide_changes(pending, written_at=ts)
+    decided = M.decide_changes(pending, written_at=ts, conflicts=conflicts)
     inserts = M.null_date_inserts(pending, written_at=ts)
     return run_merge(spark, layers, decided, inserts, batch_id=batch_id, weekly=weekly)
