@@ -18,9 +18,14 @@ def _distinct_dates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def date_gaps(df: DataFrame, max_days: int = 3, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Dates more than ``max_days`` after the series' previous distinct date:
-    ``data_date, prev_date, gap_days``.  Friday to Monday (3 days) is not a gap."""
-    nb = with_neighbours(_distinct_dates(df, keys), keys, [F.col("data_date").asc()],
-                         F.year("data_date"), prev=["data_date"])
+    ``data_date, prev_date, gap_days``.  Friday to Monday (3 days) is not a gap.
+
+    Repeated dates need no separate deduplication: in date order, the first row of a
+    date has the previous distinct date as its predecessor, and later rows of the same
+    date have a gap of 0.
+    """
+    rows = df.filter(F.col("data_date").isNotNull()).select(*keys, "data_date")
+    nb = with_neighbours(rows, keys, [F.col("data_date").asc()], F.year("data_date"), prev=["data_date"])
     gap = F.datediff("data_date", "prev_data_date")
     return (nb.filter(gap > max_days)
             .select(*keys, "data_date", F.col("prev_data_date").alias("prev_date"),
