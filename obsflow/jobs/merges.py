@@ -17,7 +17,7 @@ from obsflow.functions.dates import as_timestamp_lit
 from obsflow.operators import merge as M
 from obsflow.plans import merge as PM
 from obsflow.plans.layers import (
-    Layers, read_analytics, read_harmonized, read_harmonized_stored, seed_analytics, seed_harmonized,
+    Layers, open_layers, read_analytics, read_harmonized, read_harmonized_stored, seed_analytics, seed_harmonized,
 )
 from obsflow.session import apply_job_conf, new_workspace
 from obsflow.sources import tables
@@ -26,12 +26,16 @@ from obsflow.sources import tables
 DEFAULT_NOW = dt.datetime(2027, 1, 2, 0, 0, 0)
 
 
+# Series buckets of the year partitions written by these jobs (1: by year only).
+SERIES_BUCKETS = 1
+
+
 def prepare_workspace(spark: SparkSession, folder: str, name: str, weekly: bool = False,
-                      empty: bool = False) -> Layers:
+                      empty: bool = False, series_buckets: int | None = None) -> Layers:
     """A new environment whose harmonized table starts as the folder's harmonized table
     (or empty), with the analytics table written from it."""
     apply_job_conf(spark)
-    layers = Layers(new_workspace(spark, name))
+    layers = Layers(new_workspace(spark, name), series_buckets=series_buckets or SERIES_BUCKETS)
     source = tables.harmonized(spark, folder)
     if empty:
         source = source.limit(0)
@@ -42,19 +46,21 @@ def prepare_workspace(spark: SparkSession, folder: str, name: str, weekly: bool
     return layers
 
 
-def raw_to_harmonized_merge(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+def raw_to_harmonized_merge(spark: SparkSession, folder: str, now=DEFAULT_NOW,
+                            series_buckets: int | None = None) -> DataFrame:
     """Merge the raw rows loaded since the last merge into harmonized; return the whole
     harmonized table after the merge."""
-    layers = prepare_workspace(spark, folder, "merge")
+    layers = prepare_workspace(spark, folder, "merge", series_buckets=series_buckets)
     PM.merge_pending(spark, layers, tables.raw(spark, folder), tables.load_history(spark, folder), now)
     return read_harmonized(spark, layers)
 
 
-def analytics_table_refresh(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+def analytics_table_refresh(spark: SparkSession, folder: str, now=DEFAULT_NOW,
+                            series_buckets: int | None = None) -> DataFrame:
     """Merge, then return the analytics table refreshed in the same run."""
-    layers = prepare_workspace(spark, folder, "analytics-refresh")
+    layers = prepare_workspace(spark, folder, "analytics-refresh", series_buckets=series_buckets)
     PM.merge_pending(spark, layers, tables.raw(spark, folder), tables.load_history(spark, folder), now)
-    return read_analytics(spark, layers).drop("year")
+    return read_analytics(spark, layers).drop(*layers.partition_cols)
 
 
 def weekly_table_refresh(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
@@ -109,10 +115,10 @@ def per_load_merge_replay(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def interrupted_merge_recovery(spark: SparkSession, folder: str, now=DEFAULT_NOW,
-                               crash_after_years: int = 1) -> DataFrame:
+                               crash_after_years: int = 1, series_buckets: int | None = None) -> DataFrame:
     """Run a merge that crashes part-way through its overwrite, then recover and run
     the merge again; the result equals one uninterrupted merge."""
-    layers = prepare_workspace(spark, folder, "recovery")
+    layers = prepare_workspace(spark, folder, "recovery", series_buckets=series_buckets)
     raw, history = tables.raw(spark, folder), tables.load_history(spark, folder)
     target = read_harmonized_stored(spark, layers)
     pending = M.pending_changes(raw, history, target)
@@ -136,7 +142,7 @@ def update_table(spark: SparkSession, target_name: str, source_name: str, now=DE
     location = table_location(spark, target_name)
     changes = spark.table(source_name)
     root, env = location.rsplit("/", 2)[0], location.rsplit("/", 2)[1]
-    layers = Layers(root, env)
+    layers = open_layers(spark, root, env)
     if layers.harmonized.rstrip("/") != location.rstrip("/"):
         raise ValueError(f"{target_name} is not a harmonized table of an obsflow environment")
     ts = as_timestamp_lit(now)

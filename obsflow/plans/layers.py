@@ -14,8 +14,18 @@ from obsflow.sources.tables import HARMONIZED_SCHEMA, LOAD_HISTORY_SCHEMA, RAW_S
 
 @dataclass(frozen=True)
 class Layers:
+    """Paths of one environment.  ``series_buckets > 1`` partitions the harmonized and
+    analytics tables by year *and* a hash bucket of the series, so a merge rewrites only
+    the (year, bucket) partitions holding changes: a revision of one hot series' history
+    then rewrites that series' buckets instead of whole years."""
+
     root: str
     env: str = "prod"
+    series_buckets: int = 1
+
+    @property
+    def partition_cols(self) -> list[str]:
+        return ["year"] if self.series_buckets <= 1 else ["year", "bucket"]
 
     def _p(self, name: str) -> str:
         return f"{self.root.rstrip('/')}/{self.env}/{name}"
@@ -69,7 +79,32 @@ class Layers:
         return self._p("_work")
 
 
-HARMONIZED_STORED_COLUMNS = ["series_id", "data_date", "value", "created_date", "_load_id", "year"]
+def with_partitions(df: DataFrame, layers: Layers, date_col: str = "data_date") -> DataFrame:
+    """Add the partition columns of the layout: ``year`` and, when bucketed, ``bucket``."""
+    df = df.withColumn("year", F.year(date_col))
+    if layers.series_buckets > 1:
+        df = df.withColumn("bucket", F.pmod(F.xxhash64("series_id"), F.lit(layers.series_buckets)).cast("int"))
+    return df
+
+
+def _partition_fields(layers: Layers):
+    from pyspark.sql import types as T
+    return [T.StructField(c, T.IntegerType()) for c in layers.partition_cols]
+
+
+def save_layout(spark: SparkSession, layers: Layers) -> None:
+    """Record the partition layout next to the tables, so later jobs can open them."""
+    import json
+    fs.write_text(spark, f"{layers.root.rstrip('/')}/{layers.env}/_layout.json",
+                  json.dumps({"series_buckets": layers.series_buckets}))
+
+
+def open_layers(spark: SparkSession, root: str, env: str = "prod") -> Layers:
+    """The layers of an existing environment, with its recorded layout."""
+    import json
+    text = fs.read_text(spark, f"{root.rstrip('/')}/{env}/_layout.json")
+    buckets = json.loads(text)["series_buckets"] if text else 1
+    return Layers(root, env, buckets)
 
 
 def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -90,8 +125,8 @@ def read_harmonized_stored(spark: SparkSession, layers: Layers) -> DataFrame:
     """The stored harmonized table, partitioned by ``year``, with the ``_load_id`` of the
     load that last wrote each row (NULL for rows written before load tracking)."""
     from pyspark.sql import types as T
-    schema = T.StructType(list(HARMONIZED_SCHEMA.fields) + [
-        T.StructField("_load_id", T.LongType()), T.StructField("year", T.IntegerType())])
+    schema = T.StructType(list(HARMONIZED_SCHEMA.fields) + [T.StructField("_load_id", T.LongType())]
+                          + _partition_fields(layers))
     return read_parquet_or_empty(spark, layers.harmonized, schema)
 
 
@@ -99,30 +134,26 @@ def read_harmonized(spark: SparkSession, layers: Layers) -> DataFrame:
     return read_harmonized_stored(spark, layers).select("series_id", "data_date", "value", "created_date")
 
 
-def with_year(df: DataFrame, date_col: str = "data_date") -> DataFrame:
-    return df.withColumn("year", F.year(date_col))
-
-
 def seed_harmonized(spark: SparkSession, layers: Layers, source: DataFrame) -> None:
     """Create the stored harmonized table from an existing harmonized DataFrame."""
-    (with_year(source.select("series_id", "data_date", "value", "created_date")
-               .withColumn("_load_id", F.lit(None).cast("long")))
-     .repartitionByRange("year", "series_id", "data_date")
+    save_layout(spark, layers)
+    (with_partitions(source.select("series_id", "data_date", "value", "created_date")
+                     .withColumn("_load_id", F.lit(None).cast("long")), layers)
+     .repartitionByRange(*layers.partition_cols, "series_id", "data_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(layers.harmonized))
+     .partitionBy(*layers.partition_cols).parquet(layers.harmonized))
 
 
 def seed_analytics(spark: SparkSession, layers: Layers) -> None:
     """Write the analytics table (the daily projection) from the stored harmonized table."""
-    (read_harmonized_stored(spark, layers).select("series_id", "data_date", "value", "year")
+    (read_harmonized_stored(spark, layers).select("series_id", "data_date", "value", *layers.partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("year").parquet(layers.analytics))
+     .partitionBy(*layers.partition_cols).parquet(layers.analytics))
 
 
 def read_analytics(spark: SparkSession, layers: Layers) -> DataFrame:
     from pyspark.sql import types as T
     schema = T.StructType([T.StructField("series_id", T.StringType()),
                            T.StructField("data_date", T.DateType()),
-                           T.StructField("value", T.DecimalType(5, 2)),
-                           T.StructField("year", T.IntegerType())])
+                           T.StructField("value", T.DecimalType(5, 2))] + _partition_fields(layers))
     return read_parquet_or_empty(spark, layers.analytics, schema)

@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from obsflow import SERIES_KEYS, fs
 from obsflow.operators import analytics as A
 from obsflow.operators import merge as M
-from obsflow.plans.layers import Layers, read_harmonized_stored
+from obsflow.plans.layers import Layers, read_harmonized_stored, with_partitions
 
 READY = "_READY"
 
@@ -41,47 +41,52 @@ class MergeResult:
     changed_keys: int
 
 
-def _years_literal(years) -> list:
-    return sorted(years, key=lambda y: (y is None, y if y is not None else 0))
-
-
-def _year_filter(years):
-    known = [y for y in years if y is not None]
-    cond = F.col("year").isin(known) if known else F.lit(False)
-    if any(y is None for y in years):
-        cond = cond | F.col("year").isNull()
+def _partition_filter(cols: list[str], parts) -> "F.Column":
+    """True on rows of the listed partitions (NULL-aware), for partition pruning."""
+    if len(cols) == 1:
+        values = [p[0] for p in parts]
+        known = [v for v in values if v is not None]
+        cond = F.col(cols[0]).isin(known) if known else F.lit(False)
+        return cond | F.col(cols[0]).isNull() if any(v is None for v in values) else cond
+    cond = F.lit(False)
+    for p in parts:
+        term = F.lit(True)
+        for c, v in zip(cols, p):
+            term = term & (F.col(c).isNull() if v is None else (F.col(c) == v))
+        cond = cond | term
     return cond
 
 
 def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
                 batch_id: str | None = None, weekly: bool = False) -> tuple[str, list]:
-    """Step 1: write the merged partitions of the affected years to staging.
+    """Step 1: write the merged partitions holding changes to staging.
 
-    Returns the staging folder and the affected years.  The decided changes are first
-    written to the staging folder, which cuts their lineage and lets the affected
-    years be listed from a small, bounded result (one value per calendar year).
+    Returns the staging folder and the affected partitions.  The decided changes are
+    first written to the staging folder, which cuts their lineage and lets the affected
+    partitions be listed from a small, bounded result (at most one value per calendar
+    year and series bucket).
     """
     batch_id = batch_id or uuid.uuid4().hex
     staging = f"{layers.merge_staging}/{batch_id}"
-    changes = (decided.unionByName(inserts)
-               .withColumn("year", F.year("data_date")))
+    cols = layers.partition_cols
+    changes = with_partitions(decided.unionByName(inserts), layers)
     changes.write.mode("overwrite").parquet(f"{staging}/changes")
     changes = spark.read.parquet(f"{staging}/changes")
-    years = [r["year"] for r in changes.select("year").distinct().collect()]
-    if not years:
+    parts = [tuple(r) for r in changes.select(*cols).distinct().collect()]
+    if not parts:
         return staging, []
-    target = read_harmonized_stored(spark, layers).filter(_year_filter(years))
-    keyed = changes.filter(F.col("data_date").isNotNull()).drop("year")
-    new_null = changes.filter(F.col("data_date").isNull()).drop("year")
-    merged = M.apply_changes(target.drop("year"), keyed, new_null).withColumn("year", F.year("data_date"))
-    # Range partitioning on (year, series) gives each task a contiguous slice, so a
-    # large year is written by many tasks and each task writes few files.
-    (merged.repartitionByRange("year", *SERIES_KEYS, "data_date").write.mode("overwrite")
-     .partitionBy("year").parquet(f"{staging}/data"))
+    target = read_harmonized_stored(spark, layers).filter(_partition_filter(cols, parts))
+    keyed = changes.filter(F.col("data_date").isNotNull()).drop(*cols)
+    new_null = changes.filter(F.col("data_date").isNull()).drop(*cols)
+    merged = with_partitions(M.apply_changes(target.drop(*cols), keyed, new_null), layers)
+    # Range partitioning on (partition, series) gives each task a contiguous slice, so
+    # a large year is written by many tasks and each task writes few files.
+    (merged.repartitionByRange(*cols, *SERIES_KEYS, "data_date").write.mode("overwrite")
+     .partitionBy(*cols).parquet(f"{staging}/data"))
     if weekly:
         _stage_weekly(spark, layers, staging, keyed)
-    fs.write_text(spark, f"{staging}/{READY}", json.dumps({"years": years, "weekly": weekly}))
-    return staging, years
+    fs.write_text(spark, f"{staging}/{READY}", json.dumps({"parts": parts, "weekly": weekly}))
+    return staging, parts
 
 
 def _stage_weekly(spark: SparkSession, layers: Layers, staging: str, keyed: DataFrame) -> None:
@@ -92,9 +97,10 @@ def _stage_weekly(spark: SparkSession, layers: Layers, staging: str, keyed: Data
     current = read_harmonized_stored(spark, layers)
     # A week may reach into a year that the merge did not rewrite; take untouched years
     # from the current table and rewritten ones from the staged copy.
-    staged_years = staged.select("year").distinct()
-    untouched = current.join(staged_years.withColumnRenamed("year", "_y"),
-                             F.col("year").eqNullSafe(F.col("_y")), "left_anti")
+    cols = layers.partition_cols
+    staged_parts = staged.select(*[F.col(c).alias(f"_p_{c}") for c in cols]).distinct()
+    cond = [F.col(c).eqNullSafe(F.col(f"_p_{c}")) for c in cols]
+    untouched = current.join(staged_parts, cond, "left_anti")
     rows = untouched.unionByName(staged)
     rows = rows.withColumn("week_start", F.trunc("data_date", "week")).join(
         weeks, on=[*SERIES_KEYS, "week_start"], how="left_semi")
@@ -135,17 +141,18 @@ def commit_staged(spark: SparkSession, layers: Layers, staging: str, crash_after
     marker = json.loads(fs.read_text(spark, f"{staging}/{READY}") or "{}")
     if fs.exists(spark, f"{staging}/data"):
         staged = spark.read.parquet(f"{staging}/data")
+        cols = layers.partition_cols
         if crash_after_partitions is not None:
             # Testing hook: overwrite only some partitions, then stop as a crash would.
-            part = staged.filter(_year_filter(crash_after_partitions))
+            part = staged.filter(_partition_filter(cols, crash_after_partitions))
             part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy("year").parquet(layers.harmonized)
+                .partitionBy(*cols).parquet(layers.harmonized)
             raise RuntimeError("merge interrupted during the overwrite")
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(layers.harmonized))
-        (staged.select("series_id", "data_date", "value", "year")
+         .partitionBy(*cols).parquet(layers.harmonized))
+        (staged.select("series_id", "data_date", "value", *cols)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(layers.analytics))
+         .partitionBy(*cols).parquet(layers.analytics))
     if marker.get("weekly") and fs.exists(spark, f"{staging}/weekly"):
         (spark.read.parquet(f"{staging}/weekly").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("wyear").parquet(layers.weekly))
@@ -172,14 +179,14 @@ def recover(spark: SparkSession, layers: Layers) -> list[str]:
 
 def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
               batch_id: str | None = None, weekly: bool = False, keep_staging: bool = False) -> list:
-    """Stage, commit and clean one merge; returns the affected years."""
+    """Stage, commit and clean one merge; returns the affected partitions."""
     batch_id = batch_id or uuid.uuid4().hex
     if is_committed(spark, layers, batch_id):
         return []
     staging = f"{layers.merge_staging}/{batch_id}"
     if fs.exists(spark, f"{staging}/{READY}"):
         commit_staged(spark, layers, staging)
-        years = json.loads(fs.read_text(spark, f"{staging}/{READY}"))["years"]
+        years = json.loads(fs.read_text(spark, f"{staging}/{READY}"))["parts"]
     else:
         staging, years = stage_merge(spark, layers, decided, inserts, batch_id, weekly)
         if not years:

@@ -57,3 +57,35 @@ def test_update_table_procedure_status(spark):
 def test_update_table_unknown_name_raises(spark):
     with pytest.raises(Exception):
         J.update_table(spark, "no_such_db.no_such_table", "no_such_db.other")
+
+
+def test_bucketed_layout_gives_the_same_merge(spark):
+    folder = data_dir("sf0.001")
+    plain = rows_of_spark(J.raw_to_harmonized_merge(spark, folder))
+    assert_same_rows(rows_of_spark(J.raw_to_harmonized_merge(spark, folder, series_buckets=4)), plain)
+    assert_same_rows(rows_of_spark(J.interrupted_merge_recovery(spark, folder, series_buckets=4)), plain)
+    assert_same_rows(rows_of_spark(J.analytics_table_refresh(spark, folder, series_buckets=4)),
+                     [r[:3] for r in plain])
+
+
+def test_merge_rewrites_only_changed_partitions(spark):
+    import glob
+    import os
+
+    from obsflow.plans import merge as PM
+    from obsflow.plans.layers import read_harmonized_stored
+    from obsflow.sources import tables
+    folder = data_dir("sf0.001")
+    layers = J.prepare_workspace(spark, folder, "partition-check", series_buckets=4)
+    root = layers.harmonized
+    before = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/year=*/bucket=*/*.parquet")}
+    parts = PM.merge_pending(spark, layers, tables.raw(spark, folder), tables.load_history(spark, folder),
+                             J.DEFAULT_NOW)
+    changed = {f"year={y}/bucket={b}" if y is not None else f"year=__HIVE_DEFAULT_PARTITION__/bucket={b}"
+               for y, b in parts}
+    after = {p: os.path.getmtime(p) for p in glob.glob(f"{root}/year=*/bucket=*/*.parquet")}
+    for path, mtime in before.items():
+        part = "/".join(path.split("/")[-3:-1])
+        if part not in changed:
+            assert after.get(path) == mtime
+    assert read_harmonized_stored(spark, layers).count() > 0
