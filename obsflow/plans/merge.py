@@ -20,7 +20,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,13 +33,6 @@ from obsflow.plans.layers import Layers, read_harmonized_stored, with_partitions
 READY = "_READY"
 
 
-@dataclass(frozen=True)
-class MergeResult:
-    batch_id: str
-    years: tuple
-    changed_keys: int
-
-
 def _partition_filter(cols: list[str], parts) -> "F.Column":
     """True on rows of the listed partitions (NULL-aware), for partition pruning."""
     if len(cols) == 1:
