@@ -45,26 +45,32 @@ def monthly_average(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_average(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly view: per Monday-based week, the last date present and the mean value rounded to six decimals."""
     return A.weekly_average(_harmonized(spark, folder))
 
 
 def recent_profile(spark: SparkSession, folder: str, as_of=dt.date(2026, 12, 31), days: int = 30) -> DataFrame:
+    """Minimum, maximum, mean and sample standard deviation of each series over the last ``days`` days up to ``as_of``."""
     return A.recent_profile(_harmonized(spark, folder), as_of, days)
 
 
 def percent_change_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Untruncated percent change over consecutive observation pairs, initial value first."""
     return A.percent_change_pairs(_harmonized(spark, folder))
 
 
 def percent_change_float(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-over-day percent change in floating point, truncated to two decimals."""
     return A.percent_change_float_view(_harmonized(spark, folder))
 
 
 def distinct_years(spark: SparkSession, folder: str) -> DataFrame:
+    """The years each series has observations for, to drive a drill-down by year."""
     return A.distinct_years(_harmonized(spark, folder))
 
 
 def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last observation date of each series."""
     return A.date_bounds(_harmonized(spark, folder))
 
 
@@ -88,6 +94,7 @@ def latest_n_filled(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    """Any ``n`` rows of the harmonized table, unchanged, as a quick look."""
     return A.preview(_harmonized(spark, folder), n)
 
 

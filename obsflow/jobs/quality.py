@@ -13,48 +13,57 @@ from obsflow.sources import tables
 
 
 def date_gaps(spark: SparkSession, folder: str, max_days: int = 3) -> DataFrame:
+    """Observations more than ``max_days`` after their series' previous distinct date."""
     apply_job_conf(spark)
     return Q.date_gaps(tables.harmonized(spark, folder), max_days)
 
 
 def weekday_completeness(spark: SparkSession, folder: str, start=dt.date(2020, 2, 23),
                          as_of=dt.date(2027, 1, 1)) -> DataFrame:
+    """Rows held in ``[start, as_of)`` per series against the weekdays of that span."""
     apply_job_conf(spark)
     return Q.weekday_completeness(tables.harmonized(spark, folder), start, as_of)
 
 
 def missing_weekdays(spark: SparkSession, folder: str, start=dt.date(2020, 2, 23),
                      as_of=dt.date(2027, 1, 1)) -> DataFrame:
+    """Every weekday of ``[start, as_of)`` on which a series has no row at all."""
     apply_job_conf(spark)
     return Q.missing_weekdays(tables.harmonized(spark, folder), start, as_of)
 
 
 def duplicate_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates a series holds more than once (its NULL dates form one group)."""
     apply_job_conf(spark)
     return Q.duplicate_dates(tables.harmonized(spark, folder))
 
 
 def series_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One data-quality line per series: rows, NULLs, repeats, gaps and missing weekdays."""
     apply_job_conf(spark)
     return Q.series_quality_report(tables.harmonized(spark, folder))
 
 
 def row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows per series, all rows counted, as the first-backfill check uses them."""
     apply_job_conf(spark)
     return A.row_count(tables.raw(spark, folder))
 
 
 def load_history_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each load reports against the raw rows present under its load id."""
     apply_job_conf(spark)
     return Q.load_history_reconcile(tables.load_history(spark, folder), tables.raw(spark, folder))
 
 
 def raw_revision_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series and date in raw: deliveries, loads, distinct values, first and latest value."""
     apply_job_conf(spark)
     return Q.raw_revision_summary(tables.raw(spark, folder))
 
 
 def stale_file_reloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads that appended an unchanged file again, with the first load of that file."""
     apply_job_conf(spark)
     return Q.stale_file_reloads(tables.load_history(spark, folder), tables.raw(spark, folder))
 

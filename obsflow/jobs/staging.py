@@ -21,6 +21,7 @@ DEFAULT_LOADED_AT = dt.datetime(2027, 1, 2, 0, 0, 0)
 
 
 def payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
+    """One string row per observation element of every parsable logged answer."""
     apply_job_conf(spark)
     return P.flatten_observations(tables.api_responses(spark, folder))
 
@@ -33,11 +34,13 @@ def payload_extract_to_stage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def observation_source_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed observations of each logged request within its inclusive date range."""
     apply_job_conf(spark)
     return P.observation_scan(tables.api_responses(spark, folder))
 
 
 def extract_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per series: requests, how many staged data, how many failed, last success."""
     apply_job_conf(spark)
     return P.extract_status_summary(tables.api_responses(spark, folder))
 
@@ -84,11 +87,13 @@ def staged_csv_load_once(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stage_pattern_scan(spark: SparkSession, folder: str, pattern: str = S.RUN_FILE_PATTERN) -> DataFrame:
+    """Raw string fields of the lines of staged files whose path matches ``pattern``."""
     apply_job_conf(spark)
     return S.raw_fields(tables.staged_files(spark, folder), pattern)
 
 
 def staged_csv_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``date`` and ``value`` columns of every staged data file, picked by header name."""
     apply_job_conf(spark)
     return S.columns_by_header(tables.staged_files(spark, folder))
 

@@ -11,16 +11,19 @@ from obsflow.sources import tables
 
 
 def moving_average(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Trailing ``days``-day moving average of each series per observation date."""
     apply_job_conf(spark)
     return T.moving_average(tables.harmonized(spark, folder), days)
 
 
 def volatility_profile(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    """Trailing ``days``-day standard deviation of day-over-day changes per series and date."""
     apply_job_conf(spark)
     return T.volatility_profile(tables.harmonized(spark, folder), days)
 
 
 def recession_indicator(spark: SparkSession, folder: str, min_observations: int = 20) -> DataFrame:
+    """Periods in which a series stays below zero, flagged when long enough to signal."""
     apply_job_conf(spark)
     return T.inversion_periods(tables.harmonized(spark, folder), min_observations)
 
