@@ -177,16 +177,16 @@ def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts:
         return []
     staging = f"{layers.merge_staging}/{batch_id}"
     if fs.exists(spark, f"{staging}/{READY}"):
+        # Staged by an earlier, interrupted run: replay it and leave its folder.
         commit_staged(spark, layers, staging)
-        years = json.loads(fs.read_text(spark, f"{staging}/{READY}"))["parts"]
-    else:
-        staging, years = stage_merge(spark, layers, decided, inserts, batch_id, weekly)
-        if not years:
-            return []
+        return json.loads(fs.read_text(spark, f"{staging}/{READY}"))["parts"]
+    staging, parts = stage_merge(spark, layers, decided, inserts, batch_id, weekly)
+    if parts:
         commit_staged(spark, layers, staging)
     if not keep_staging:
+        # Made by this run; the commit marker records that it was applied.
         fs.delete_own(spark, staging)
-    return years
+    return parts
 
 
 def merge_pending(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame,
