@@ -85,8 +85,15 @@ def _stage_weekly(spark: SparkSession, layers: Layers, staging: str, keyed: Data
     """Recompute the weeks that received changes from the merged rows and stage the
     weekly partitions (by year of the week start) that hold them."""
     weeks = keyed.select(*SERIES_KEYS, F.trunc("data_date", "week").alias("week_start")).distinct()
+    weeks.write.mode("overwrite").parquet(f"{staging}/weeks")
+    weeks = spark.read.parquet(f"{staging}/weeks")
     staged = spark.read.parquet(f"{staging}/data")
-    current = read_harmonized_stored(spark, layers)
+    # Only the years a changed week touches are read (a week spans at most two years);
+    # the list is bounded by the calendar.
+    touched = weeks.select(F.explode(F.array(F.year("week_start"), F.year(F.date_add("week_start", 6))))
+                           .alias("y")).distinct()
+    years = [r["y"] for r in touched.collect()]
+    current = read_harmonized_stored(spark, layers).filter(F.col("year").isin(years))
     # A week may reach into a year that the merge did not rewrite; take untouched years
     # from the current table and rewritten ones from the staged copy.
     cols = layers.partition_cols
