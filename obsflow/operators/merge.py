@@ -129,24 +129,29 @@ def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
     """Upsert decided changes into stored target rows (``series_id, data_date, value,
     created_date, _load_id``).  Every target row of a changed key takes the change's
     value and write time, even when NULL or equal; new keys are inserted; other rows,
-    NULL-date rows included, stay.  NULL-date inserts are appended."""
-    t = target.select(*keys, "data_date", F.col("value").alias("_t_value"),
-                      F.col("created_date").alias("_t_created"), F.col("_load_id").alias("_t_load"),
-                      F.lit(True).alias("_t"))
-    c = decided.select(*keys, "data_date", F.col("value").alias("_c_value"),
-                       F.col("_load_id").alias("_c_load"), F.col("_written_at").alias("_c_when"),
-                       F.lit(True).alias("_c"))
-    j = t.join(c, on=[*keys, "data_date"], how="full_outer")
-    applies = (F.col("_c").isNotNull()
-               & (F.col("_t").isNull() | F.col("_t_load").isNull() | (F.col("_c_load") >= F.col("_t_load"))))
-    merged = j.select(
-        *keys, "data_date",
-        F.when(applies, F.col("_c_value")).otherwise(F.col("_t_value")).alias("value"),
-        F.when(applies, F.col("_c_when")).otherwise(F.col("_t_created")).alias("created_date"),
-        F.when(applies, F.col("_c_load")).otherwise(F.col("_t_load")).alias("_load_id"))
-    new_rows = inserts.select(*keys, "data_date", "value", F.col("_written_at").alias("created_date"),
-                              "_load_id")
-    return merged.unionByName(new_rows)
+    NULL-date rows included, stay.  NULL-date inserts are appended.
+
+    The target is joined to the changes with a left join, and new keys are found from
+    the target's key columns alone.  A nightly batch of changes is small, so adaptive
+    execution broadcasts it from its measured size and the target is read but never
+    shuffled; a large batch (a backfill) falls back to sort-merge joins.
+    """
+    on = [*keys, "data_date"]
+    c = decided.select(*on, F.col("value").alias("_c_value"), F.col("_load_id").alias("_c_load"),
+                       F.col("_written_at").alias("_c_when"), F.lit(True).alias("_c"))
+    j = target.select(*on, "value", "created_date", "_load_id").join(c, on=on, how="left")
+    applies = F.col("_c").isNotNull() & (F.col("_load_id").isNull() | (F.col("_c_load") >= F.col("_load_id")))
+    updated = j.select(
+        *on,
+        F.when(applies, F.col("_c_value")).otherwise(F.col("value")).alias("value"),
+        F.when(applies, F.col("_c_when")).otherwise(F.col("created_date")).alias("created_date"),
+        F.when(applies, F.col("_c_load")).otherwise(F.col("_load_id")).alias("_load_id"))
+    present = target.select(*on).join(c.select(*on), on=on, how="left_semi")
+    new_keys = decided.join(present, on=on, how="left_anti")
+    new_rows = new_keys.select(*on, "value", F.col("_written_at").alias("created_date"), "_load_id")
+    null_rows = inserts.select(*keys, "data_date", "value", F.col("_written_at").alias("created_date"),
+                               "_load_id")
+    return updated.unionByName(new_rows).unionByName(null_rows)
 
 
 def legacy_changes_checked(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
