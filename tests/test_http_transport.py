@@ -26,3 +26,23 @@ def test_file_transport_answers_and_scans(spark, tmp_path):
     rows = sorted((r.data_date, r.value) for r in P.observation_scan(answers).collect())
     assert [(d, None if v is None else str(v)) for d, v in rows] == [
         (dt.date(2024, 1, 1), None), (dt.date(2024, 1, 2), "0.10")]
+
+
+def test_observations_data_source(spark, tmp_path):
+    from obsflow.sources.datasource import read_observations
+    # Made-up saved answers for the test: one good, one cut off.
+    body = {"observations": [{"date": "2024-01-01", "value": "."}, {"date": "2024-01-02", "value": "0.125"}]}
+    (tmp_path / "AAA_2024-01-01_2024-01-02.json").write_text(json.dumps(body))
+    (tmp_path / "BBB_2024-01-01_2024-01-01.json").write_text('{"observations": [{"date": "2024-01-0')
+    requests = [{"request_id": 1, "series_id": "AAA", "observation_start": dt.date(2024, 1, 1),
+                 "observation_end": dt.date(2024, 1, 2)},
+                {"request_id": 2, "series_id": "BBB", "observation_start": dt.date(2024, 1, 1),
+                 "observation_end": dt.date(2024, 1, 1)},
+                {"request_id": 3, "series_id": "CCC", "observation_start": dt.date(2024, 1, 1),
+                 "observation_end": dt.date(2024, 1, 1)}]
+    df = read_observations(spark, requests, folder=str(tmp_path))
+    assert df.rdd.getNumPartitions() == 3
+    rows = sorted((r.request_id, r.position, r.obs_date, r.obs_value, r.http_status) for r in df.collect())
+    assert rows == [(1, 0, "2024-01-01", ".", 200), (1, 1, "2024-01-02", "0.125", 200)]
+    typed = sorted((r.data_date, str(r.value)) for r in P.typed_observations(df).collect())
+    assert typed == [(dt.date(2024, 1, 1), "None"), (dt.date(2024, 1, 2), "0.13")]
