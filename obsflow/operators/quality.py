@@ -120,23 +120,23 @@ def raw_revision_summary(raw: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
     whether it was revised, and the first and latest value.  When one load holds
     several values for a date, its greatest non-NULL value is taken.
 
-    Loads and values are counted by two hash aggregations joined on the key; both
-    sides come out hash-partitioned by the key, so the join adds no shuffle.
+    Rows are shuffled once, by (series, date); every later aggregation and the final
+    join group by a superset of those columns and run inside that partitioning.  A
+    (series, date) holds at most one row per delivery, so no task gets a hot series.
     """
     v = F.col("value")
-    d = raw.filter(F.col("data_date").isNotNull())
+    d = raw.filter(F.col("data_date").isNotNull()).repartition(*keys, "data_date")
     per_load = (d.groupBy(*keys, "data_date", "_load_id")
                 .agg(F.count(F.lit(1)).alias("_n"), F.max(v).alias("_top")))
     loads = per_load.groupBy(*keys, "data_date").agg(
         F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("loads"),
         F.min_by("_top", "_load_id").alias("first_value"), F.max_by("_top", "_load_id").alias("latest_value"))
-    values = (d.groupBy(*keys, "data_date")
-              .agg((F.count_distinct(v) + F.max(F.when(v.isNull(), 1).otherwise(0))).cast("long")
-                   .alias("distinct_values")))
+    values = (d.groupBy(*keys, "data_date", "value").agg(F.lit(1).alias("_one"))
+              .groupBy(*keys, "data_date").agg(F.count(F.lit(1)).alias("distinct_values")))
     g = loads.join(values, on=[*keys, "data_date"], how="inner")
     return g.select(*keys, "data_date", F.col("deliveries").cast("long").alias("deliveries"), "loads",
-                    "distinct_values", (F.col("distinct_values") > 1).alias("revised"),
-                    "first_value", "latest_value")
+                    F.col("distinct_values").cast("long").alias("distinct_values"),
+                    (F.col("distinct_values") > 1).alias("revised"), "first_value", "latest_value")
 
 
 def stale_file_reloads(load_history: DataFrame, raw: DataFrame) -> DataFrame:
