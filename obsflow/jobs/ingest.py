@@ -56,7 +56,8 @@ def catch_up_backfill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     stage_dir = f"{layers.stage}/obs/catch_up"
     status = P.stage_payloads(answers, stage_dir)
     if status.filter("status = 1").limit(1).count():
-        L.load_staged(spark, layers, I.stage_listing(spark, stage_dir), run_at, forced=False)
+        L.load_staged(spark, layers, I.stage_listing(spark, stage_dir), run_at, forced=False,
+                      known_history=tables.load_history(spark, folder))
     raw = tables.raw(spark, folder).unionByName(read_raw(spark, layers))
     history = tables.load_history(spark, folder).unionByName(read_load_history(spark, layers))
     PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1), conflicts="greatest")
@@ -102,7 +103,7 @@ def manifest_table_load(spark: SparkSession, folder: str, loaded_at: dt.datetime
     plan = L.files_to_load(staged.join(todo_paths, "file_path", "left_semi"), history)
     todo = staged.join(plan.filter("to_load").select("file_path"), "file_path", "left_semi")
     if todo.limit(1).count():
-        L.load_staged(spark, layers, todo, loaded_at, forced=False)
+        L.load_staged(spark, layers, todo, loaded_at, forced=False, known_history=history)
     loads = read_load_history(spark, layers).select("file_path", "rows_loaded", "errors_seen")
     per_table = (matched.join(loads, "file_path", "left")
                  .groupBy("manifest_path", "table_name", "format")

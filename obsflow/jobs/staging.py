@@ -49,7 +49,7 @@ def _load(spark: SparkSession, folder: str, name: str, strict: bool) -> tuple[La
     apply_job_conf(spark)
     layers = Layers(new_workspace(spark, name))
     rows = L.load_staged(spark, layers, tables.staged_files(spark, folder), DEFAULT_LOADED_AT,
-                         strict=strict)
+                         strict=strict, known_history=tables.load_history(spark, folder))
     return layers, rows
 
 
@@ -82,7 +82,7 @@ def staged_csv_load_once(spark: SparkSession, folder: str) -> DataFrame:
     plan.write.parquet(f"{layers.work}/plan")
     plan = spark.read.parquet(f"{layers.work}/plan")
     todo = staged.join(plan.filter("to_load").select("file_path"), on="file_path", how="left_semi")
-    L.load_staged(spark, layers, todo, DEFAULT_LOADED_AT, forced=False)
+    L.load_staged(spark, layers, todo, DEFAULT_LOADED_AT, forced=False, known_history=history)
     return plan
 
 

@@ -120,7 +120,7 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     if listing is not None:
         plan = L.files_to_load(listing, history)
         todo = listing.join(plan.filter("to_load").select("file_path"), "file_path", "left_semi")
-        rows = L.load_staged(spark, layers, todo, run_at, forced=False)
+        rows = L.load_staged(spark, layers, todo, run_at, forced=False, known_history=history_before)
         loaded = rows.count()
 
     raw = raw_before.unionByName(read_raw(spark, layers))

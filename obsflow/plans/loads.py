@@ -65,13 +65,16 @@ def next_load_id(history: DataFrame) -> int:
 
 def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_at=None,
                 strict: bool = False, forced: bool = True, work: str | None = None,
-                quarantine: bool = True) -> DataFrame:
+                quarantine: bool = True, known_history: DataFrame | None = None) -> DataFrame:
     """Load staged data files into raw.
 
     Tolerant (default): valid lines are appended and bad lines are skipped and written
     to the quarantine folder.  Strict: every line is validated before anything is
     written, and one bad line fails the whole load with an error naming it.
 
+    New load ids follow the greatest id of the environment's load history and of
+    ``known_history`` (loads recorded elsewhere), so the newest load always wins.
+
     Returns the loaded rows: ``file_path, line_number, series_id, data_date, value``.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -82,7 +85,9 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
         if bad:
             b = bad[0]
             raise BadLinesError(f"bad line {b['line_number']} in {b['file_path']}: {b['reason']}")
-    history = read_load_history(spark, layers)
+    history = read_load_history(spark, layers).select("load_id")
+    if known_history is not None:
+        history = history.unionByName(known_history.select("load_id"))
     files = assign_load_ids(spark, staged, next_load_id(history), f"{work}/files")
 
     rows = S.valid_rows(parsed)

@@ -59,3 +59,20 @@ def test_catch_up_values_come_from_answers(spark):
         except (TypeError, ValueError, KeyError):
             continue
     assert all((r.series_id, r.missed_date.isoformat()) in known for r in fetched)
+
+
+def test_new_loads_follow_recorded_loads(spark, tmp_path):
+    from obsflow.plans import loads as L
+    from obsflow.plans.layers import Layers, read_load_history, read_raw
+    from obsflow.sources import tables
+    folder = data_dir("sf0.001")
+    layers = Layers(str(tmp_path / "env"))
+    history = tables.load_history(spark, folder)
+    L.load_staged(spark, layers, tables.staged_files(spark, folder), known_history=history).count()
+    top = history.agg({"load_id": "max"}).collect()[0][0]
+    new = read_load_history(spark, layers)
+    assert new.agg({"load_id": "min"}).collect()[0][0] > top
+    assert new.select("load_id").distinct().count() == new.count()
+    assert read_raw(spark, layers).agg({"_load_id": "min"}).collect()[0][0] > top
+    statuses = {r.status for r in new.collect()}
+    assert statuses <= {"LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"}
