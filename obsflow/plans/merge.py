@@ -49,6 +49,16 @@ def _partition_filter(cols: list[str], parts) -> "F.Column":
     return cond
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes (``spark.sql.autoBroadcastJoinThreshold``)."""
+    text = str(spark.conf.get("spark.sql.autoBroadcastJoinThreshold", "10485760")).strip().lower()
+    units = {"b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30}
+    for suffix in sorted(units, key=len, reverse=True):
+        if text.endswith(suffix):
+            return int(float(text[: -len(suffix)]) * units[suffix])
+    return int(text)
+
+
 def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
                 batch_id: str | None = None, weekly: bool = False) -> tuple[str, list]:
     """Step 1: write the merged partitions holding changes to staging.
@@ -70,7 +80,11 @@ def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts
     target = read_harmonized_stored(spark, layers).filter(_partition_filter(cols, parts))
     keyed = changes.filter(F.col("data_date").isNotNull()).drop(*cols)
     new_null = changes.filter(F.col("data_date").isNull()).drop(*cols)
-    merged = with_partitions(M.apply_changes(target.drop(*cols), keyed, new_null), layers)
+    # The staged changes have a measured size: broadcast them only below the session's
+    # broadcast threshold, otherwise shuffle both sides.
+    small = fs.size_of(spark, f"{staging}/changes") <= broadcast_limit(spark)
+    merged = with_partitions(M.apply_changes(target.drop(*cols), keyed, new_null, broadcast_changes=small),
+                             layers)
     # Range partitioning on (partition, series) gives each task a contiguous slice, so
     # a large year is written by many tasks and each task writes few files.
     (merged.repartitionByRange(*cols, *SERIES_KEYS, "data_date").write.mode("overwrite")

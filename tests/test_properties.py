@@ -81,11 +81,11 @@ def _one_value_per_load(changes):
     return [c for c in changes if seen.setdefault((c[0], c[1], c[3]), c[2]) == c[2]]
 
 
-def _merge(spark, target, rows, now):
+def _merge(spark, target, rows, now, broadcast=False):
     ch = spark.createDataFrame(rows, "series_id string, data_date date, value decimal(5,2), _load_id long")
     ts = F.lit(now).cast("timestamp")
     return M.apply_changes(target, M.decide_changes(ch, written_at=ts), ch.limit(0).select(
-        "series_id", "data_date", "value", "_load_id", ts.alias("_written_at")))
+        "series_id", "data_date", "value", "_load_id", ts.alias("_written_at")), broadcast_changes=broadcast)
 
 
 def _values(df):
@@ -98,6 +98,7 @@ def test_merge_is_idempotent_and_batch_independent(spark, changes, cut):
     changes = _one_value_per_load(changes)
     target = _target(spark)
     once = _merge(spark, target, changes, dt.datetime(2024, 2, 1))
+    assert _values(_merge(spark, target, changes, dt.datetime(2024, 2, 1), broadcast=True)) == _values(once)
     twice = _merge(spark, once, changes, dt.datetime(2024, 2, 2))
     assert _values(once) == _values(twice)
     early = [c for c in changes if c[3] <= cut]
