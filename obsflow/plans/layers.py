@@ -157,3 +157,41 @@ def read_analytics(spark: SparkSession, layers: Layers) -> DataFrame:
                            T.StructField("data_date", T.DateType()),
                            T.StructField("value", T.DecimalType(5, 2))] + _partition_fields(layers))
     return read_parquet_or_empty(spark, layers.analytics, schema)
+
+
+def _table_specs(layers: Layers) -> list[tuple[str, str, str, str, list[str]]]:
+    env = layers.env.lower()
+    parts = layers.partition_cols
+    part_ddl = ", ".join(f"{c} INT" for c in parts)
+    return [
+        (f"{env}_raw", "raw_observations", layers.raw,
+         "series_id STRING, data_date DATE, value DECIMAL(5,2), _load_id BIGINT", []),
+        (f"{env}_raw", "load_history", layers.load_history,
+         "load_id BIGINT, file_path STRING, file_size BIGINT, file_modified_at TIMESTAMP, loaded_at TIMESTAMP, "
+         "rows_loaded BIGINT, errors_seen BIGINT, status STRING, forced BOOLEAN", []),
+        (f"{env}_harmonized", "harmonized_observations", layers.harmonized,
+         f"series_id STRING, data_date DATE, value DECIMAL(5,2), created_date TIMESTAMP, _load_id BIGINT, {part_ddl}",
+         parts),
+        (f"{env}_analytics", "analytics_observations", layers.analytics,
+         f"series_id STRING, data_date DATE, value DECIMAL(5,2), {part_ddl}", parts),
+        (f"{env}_analytics", "weekly_averages", layers.weekly,
+         "series_id STRING, week_start DATE, week_end DATE, avg_percentage DECIMAL(9,6), wyear INT", ["wyear"]),
+    ]
+
+
+def register_catalog(spark: SparkSession, layers: Layers, replace: bool = False) -> list[str]:
+    """Create the environment's databases (``<env>_raw``, ``<env>_harmonized``,
+    ``<env>_analytics``) and register each table over its folder, creating it if absent
+    (or dropping and re-creating it with ``replace``).  Returns the table names."""
+    names = []
+    for db, table, path, columns, parts in _table_specs(layers):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
+        name = f"{db}.{table}"
+        if replace:
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
+        partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
+        if parts:
+            spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        names.append(name)
+    return names
