@@ -15,7 +15,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -38,9 +37,9 @@ def build_session(master: str = "local[*]", app_name: str = "obsflow",
 
 
 def apply_job_conf(spark: SparkSession) -> None:
-    """Pin the session settings that change results (time zone, overwrite mode)."""
+    """Pin the session setting that changes results: dates and write times are UTC.
+    (Writes choose their partition overwrite mode themselves.)"""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

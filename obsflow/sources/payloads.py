@@ -108,7 +108,7 @@ def stage_payloads(responses: DataFrame, stage_path: str) -> DataFrame:
     (flat.repartition("request_id")
      .sortWithinPartitions("request_id", "position")
      .select("request_id", "series_id", F.col("obs_date").alias("date"), F.col("obs_value").alias("value"))
-     .write.mode("overwrite").partitionBy("request_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_id")
      .option("header", True).option("emptyValue", "").option("nullValue", "")
      .csv(stage_path))
     return extract_status(responses)
