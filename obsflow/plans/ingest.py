@@ -10,6 +10,7 @@ table of logged answers; :mod:`obsflow.sources.http` fetches live on the executo
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -77,17 +78,12 @@ def stage_listing(spark: SparkSession, path: str, pattern: str | None = None) ->
              .option("pathGlobFilter", "*.csv").load(path))
     if pattern is not None:
         root = path.rstrip("/") + "/"
-        rel = F.regexp_extract("path", "^(?:file:)?" + _re_escape(root.removeprefix("file:")) + "(.*)$", 1)
+        rel = F.regexp_extract("path", "^(?:file:)?" + re.escape(root.removeprefix("file:")) + "(.*)$", 1)
         files = files.filter(rel.rlike(f"^(?:{pattern})$"))
     return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"),
                         F.col("length").alias("size_bytes"), F.col("content").cast("string").alias("content"))
 
 
-def _re_escape(text: str) -> str:
-    import re
-    return re.escape(text)
-
-
 def answers_in_window(answers: DataFrame) -> DataFrame:
     """Keep only the elements of each answer that fall in the requested window, so a
     staged file holds what the request asked for."""

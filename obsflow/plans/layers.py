@@ -3,10 +3,12 @@ weekly, stage and quarantine folders, plus staging and commit logs for merges.""
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from obsflow import fs
 from obsflow.sources.tables import HARMONIZED_SCHEMA, LOAD_HISTORY_SCHEMA, RAW_SCHEMA
@@ -88,20 +90,17 @@ def with_partitions(df: DataFrame, layers: Layers, date_col: str = "data_date")
 
 
 def _partition_fields(layers: Layers):
-    from pyspark.sql import types as T
     return [T.StructField(c, T.IntegerType()) for c in layers.partition_cols]
 
 
 def save_layout(spark: SparkSession, layers: Layers) -> None:
     """Record the partition layout next to the tables, so later jobs can open them."""
-    import json
     fs.write_text(spark, f"{layers.root.rstrip('/')}/{layers.env}/_layout.json",
                   json.dumps({"series_buckets": layers.series_buckets}))
 
 
 def open_layers(spark: SparkSession, root: str, env: str = "prod") -> Layers:
     """The layers of an existing environment, with its recorded layout."""
-    import json
     text = fs.read_text(spark, f"{root.rstrip('/')}/{env}/_layout.json")
     buckets = json.loads(text)["series_buckets"] if text else 1
     return Layers(root, env, buckets)
@@ -124,7 +123,6 @@ def read_load_history(spark: SparkSession, layers: Layers) -> DataFrame:
 def read_harmonized_stored(spark: SparkSession, layers: Layers) -> DataFrame:
     """The stored harmonized table, partitioned by ``year``, with the ``_load_id`` of the
     load that last wrote each row (NULL for rows written before load tracking)."""
-    from pyspark.sql import types as T
     schema = T.StructType(list(HARMONIZED_SCHEMA.fields) + [T.StructField("_load_id", T.LongType())]
                           + _partition_fields(layers))
     return read_parquet_or_empty(spark, layers.harmonized, schema)
@@ -152,7 +150,6 @@ def seed_analytics(spark: SparkSession, layers: Layers) -> None:
 
 
 def read_analytics(spark: SparkSession, layers: Layers) -> DataFrame:
-    from pyspark.sql import types as T
     schema = T.StructType([T.StructField("series_id", T.StringType()),
                            T.StructField("data_date", T.DateType()),
                            T.StructField("value", T.DecimalType(5, 2))] + _partition_fields(layers))

@@ -28,7 +28,8 @@ from pyspark.sql import types as T
 from obsflow import SERIES_KEYS, fs
 from obsflow.operators import analytics as A
 from obsflow.operators import merge as M
-from obsflow.plans.layers import Layers, read_harmonized_stored, with_partitions
+from obsflow.functions.dates import as_timestamp_lit
+from obsflow.plans.layers import Layers, read_harmonized_stored, read_parquet_or_empty, with_partitions
 
 READY = "_READY"
 
@@ -133,7 +134,6 @@ WEEKLY_SCHEMA = T.StructType([
 
 
 def _read_weekly(spark: SparkSession, layers: Layers) -> DataFrame:
-    from obsflow.plans.layers import read_parquet_or_empty
     return read_parquet_or_empty(spark, layers.weekly, WEEKLY_SCHEMA)
 
 
@@ -215,7 +215,6 @@ def merge_pending(spark: SparkSession, layers: Layers, raw: DataFrame, load_hist
     """Merge the raw rows loaded after the last merge into the stored harmonized table,
     writing ``created_date = now``.  Returns the affected years.  ``conflicts`` is
     passed to :func:`obsflow.operators.merge.decide_changes`."""
-    from obsflow.functions.dates import as_timestamp_lit
     recover(spark, layers)
     target = read_harmonized_stored(spark, layers)
     pending = M.pending_changes(raw, load_history, target)
