@@ -5,8 +5,10 @@ window is partitioned by the series *and* a segment of the ordering (the year of
 date by default), so a hot series is spread over many tasks.  Values that cross a
 segment boundary (the previous row of a segment's first row, the next row of its last
 row, the last non-NULL value so far) come from a small table holding one head and one
-tail row per segment, joined back on (keys, segment).  That join reuses the window's
-hash partitioning, so only the small side is shuffled.
+tail row per segment, joined back on (keys, segment).  Window and join both use one struct
+column of (keys, segment): struct equality treats NULL fields as equal, so NULL keys
+keep their carries, and the join reuses the window's hash partitioning, so only the
+small side is shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SEG = "_seg"
+PK = "_pk"
 
 
 def default_segment(date_col: str = "data_date") -> Column:
@@ -37,8 +40,8 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     the whole partition.
     """
     keys = list(keys)
-    d = df.withColumn(SEG, segment)
-    w = Window.partitionBy(*keys, SEG).orderBy(*order_by)
+    d = df.withColumn(SEG, segment).withColumn(PK, F.struct(*[F.col(k) for k in keys], F.col(SEG)))
+    w = Window.partitionBy(PK).orderBy(*order_by)
     d = d.withColumn("_rn", F.row_number().over(w))
     d = d.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
     for c in prev:
@@ -59,8 +62,10 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
         edge_aggs.append(F.max_by(F.col(f"_ff_{c}"), last).alias(f"_tailff_{c}"))
     for c in nxt:
         edge_aggs.append(F.max_by(F.col(c), first).alias(f"_head_{c}"))
-    edges = d.filter(F.col("_is_last") | (F.col("_rn") == 1)).groupBy(*keys, SEG).agg(*edge_aggs)
-    ws = Window.partitionBy(*keys).orderBy(SEG)
+    edges = (d.filter(F.col("_is_last") | (F.col("_rn") == 1)).groupBy(PK).agg(*edge_aggs)
+             .select("*", *[F.col(PK).getField(k).alias(f"_e_{k}") for k in keys],
+                     F.col(PK).getField(SEG).alias("_e_seg")))
+    ws = Window.partitionBy(*[f"_e_{k}" for k in keys]).orderBy("_e_seg")
     carry_cols = []
     for c in prev:
         carry_cols.append(F.lag(f"_tail_{c}").over(ws).alias(f"_cprev_{c}"))
@@ -69,15 +74,8 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
                           .over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cff_{c}"))
     for c in nxt:
         carry_cols.append(F.lead(f"_head_{c}").over(ws).alias(f"_cnext_{c}"))
-    carry = edges.select(*keys, SEG, *carry_cols)
-
-    # A null-safe join adds no inferred filter, so both branches read the same shuffle
-    # of the input (exchange reuse) and a NULL key keeps its rows.
-    cond = [d[k].eqNullSafe(carry[k]) for k in [*keys, SEG]]
-    carry = carry.select(*[F.col(k).alias(f"_c_{k}") for k in [*keys, SEG]],
-                         *[c for c in carry.columns if c not in [*keys, SEG]])
-    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in [*keys, SEG]]
-    out = d.join(carry, on=cond, how="left")
+    carry = edges.select(PK, *carry_cols)
+    out = d.join(carry, on=PK, how="left")
     for c in prev:
         out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_cprev_{c}"))
                              .otherwise(F.col(f"_lag_{c}")))
