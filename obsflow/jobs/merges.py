@@ -284,3 +284,13 @@ WITH b AS (SELECT max(load_id) AS lid FROM load_history
 w AS (SELECT * FROM raw_observations WHERE (SELECT lid FROM b) IS NULL OR _load_id > (SELECT lid FROM b))
 SELECT count(*) > 0 AS has_data, count(*) AS pending_rows, count(DISTINCT _load_id) AS pending_loads FROM w
 """
+
+
+def _weekly_over_merge_sql() -> str:
+    from obsflow.jobs.analytics import WEEKLY_AVERAGE_SQL
+    return WEEKLY_AVERAGE_SQL.replace("FROM harmonized_observations", "FROM (" + MERGE_SQL + ") AS merged")
+
+
+WEEKLY_REFRESH_SQL = _weekly_over_merge_sql()
+
+UPDATE_TABLE_STATUS_SQL = "SELECT 1 AS status"

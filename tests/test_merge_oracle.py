@@ -15,6 +15,8 @@ CASES = [
     (J.change_rows_distinct, J.CHANGE_ROWS_DISTINCT_SQL),
     (J.pending_changes_by_series, J.PENDING_BY_SERIES_SQL),
     (J.merge_if_pending, J.MERGE_IF_PENDING_SQL),
+    (J.weekly_table_refresh, J.WEEKLY_REFRESH_SQL),
+    (J.update_table_procedure, J.UPDATE_TABLE_STATUS_SQL),
 ]
 
 
