@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import as_timestamp_lit
+from obsflow.jobs.analytics import WEEKLY_AVERAGE_SQL
 from obsflow.operators import merge as M
 from obsflow.plans import merge as PM
 from obsflow.plans.layers import (
@@ -286,11 +287,7 @@ SELECT count(*) > 0 AS has_data, count(*) AS pending_rows, count(DISTINCT _load_
 """
 
 
-def _weekly_over_merge_sql() -> str:
-    from obsflow.jobs.analytics import WEEKLY_AVERAGE_SQL
-    return WEEKLY_AVERAGE_SQL.replace("FROM harmonized_observations", "FROM (" + MERGE_SQL + ") AS merged")
-
-
-WEEKLY_REFRESH_SQL = _weekly_over_merge_sql()
+WEEKLY_REFRESH_SQL = WEEKLY_AVERAGE_SQL.replace(
+    "FROM harmonized_observations", "FROM (" + MERGE_SQL + ") AS merged")
 
 UPDATE_TABLE_STATUS_SQL = "SELECT 1 AS status"
