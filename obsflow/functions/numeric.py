@@ -77,7 +77,8 @@ def percent_change(curr, prev) -> Column:
 def percent_change_float(curr, prev) -> Column:
     """The same change in double precision, then truncated to two decimals, as a
     floating-point SQL function computes it.  It may differ from :func:`percent_change`
-    by 0.01 (0.10 to 0.12 can give 19.99)."""
+    by 0.01 (0.10 to 0.12 can give 19.99).  Truncation reads the double through its
+    15-decimal form (Spark's double-to-decimal conversion)."""
     c, p = _col(curr).cast("double"), _col(prev).cast("double")
     raw = (c - p) / p * F.lit(100.0)
     truncated = F.when(raw >= 0, F.floor(raw, 2)).otherwise(F.ceil(raw, 2)).cast("double")

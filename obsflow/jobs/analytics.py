@@ -171,13 +171,18 @@ SELECT series_id, data_date, previous_value AS initial_value, value AS final_val
 FROM p WHERE previous_value IS NOT NULL AND value IS NOT NULL AND previous_value <> 0
 """
 
+# The double is truncated as Spark does it: through its 15-decimal form.
 PERCENT_CHANGE_FLOAT_SQL = """
 WITH p AS (""" + PREVIOUS_VALUE_SQL + """), q AS (
-  SELECT series_id, data_date, value, coalesce(previous_value, 0) AS prev FROM p)
+  SELECT series_id, data_date, value, coalesce(previous_value, 0) AS prev,
+         (value::VARCHAR::DOUBLE - coalesce(previous_value, 0)::VARCHAR::DOUBLE)
+         / coalesce(previous_value, 0)::VARCHAR::DOUBLE * 100 AS r
+  FROM p)
 SELECT series_id, data_date AS date,
        CASE WHEN prev = 0 THEN 100.0
             WHEN value IS NULL THEN NULL
-            ELSE trunc((value::DOUBLE - prev::DOUBLE) / prev::DOUBLE * 100 * 100) / 100 END AS pct
+            WHEN r >= 0 THEN (floor(round(r::VARCHAR::DECIMAL(38,18), 15) * 100) / 100)::DOUBLE
+            ELSE (ceil(round(r::VARCHAR::DECIMAL(38,18), 15) * 100) / 100)::DOUBLE END AS pct
 FROM q
 """
 

@@ -14,6 +14,7 @@ CASES = [
     (J.weekly_average, J.WEEKLY_AVERAGE_SQL),
     (J.recent_profile, J.RECENT_PROFILE_SQL),
     (J.percent_change_strict, J.PERCENT_CHANGE_PAIRS_SQL),
+    (J.percent_change_float, J.PERCENT_CHANGE_FLOAT_SQL),
     (J.distinct_years, J.DISTINCT_YEARS_SQL),
     (J.date_bounds, J.DATE_BOUNDS_SQL),
     (J.dashboard_filled_series, J.FILLED_CALENDAR_SQL),
