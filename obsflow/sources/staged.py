@@ -106,14 +106,15 @@ def raw_fields(staged: DataFrame, pattern: str = RUN_FILE_PATTERN) -> DataFrame:
 def columns_by_header(staged: DataFrame, columns=("date", "value")) -> DataFrame:
     """Columns picked by header name (not position) from every data file: one row per
     later non-empty line with ``file_path, line_number`` and the named fields as text."""
-    lines = file_lines(data_files(staged), keep_empty=False)
+    lines = file_lines(data_files(staged))
     fields = F.transform(split_csv_fields("line"), lambda f: unquote(f))
-    d = lines.select("file_path", "line_number", fields.alias("_f"))
+    d = lines.select("file_path", "line_number", "line", fields.alias("_f"))
     header = (d.filter(F.col("line_number") == 1)
               .select("file_path", *[F.array_position("_f", c).alias(f"_pos_{c}") for c in columns]))
-    body = d.filter(F.col("line_number") > 1)
-    # One header row per file: a small side, joined on the file path.
-    j = body.join(header, on="file_path", how="inner")
+    body = d.filter((F.col("line_number") > 1) & (F.col("line") != ""))
+    # One header row per file: a small side, joined on the file path.  An empty header
+    # line names no column, so its file's fields are NULL.
+    j = body.join(header, on="file_path", how="left")
     picked = [F.when((F.col(f"_pos_{c}") > 0) & (F.col(f"_pos_{c}") <= F.size("_f")),
                      F.element_at("_f", F.col(f"_pos_{c}").cast("int"))).alias(c) for c in columns]
     return j.select("file_path", "line_number", *picked)

@@ -166,3 +166,11 @@ def test_load_once_plan(spark, scale):
         last = int(h.load_id.max()) if len(h) else None
         expected.append((path, not bool(done), last))
     assert_same_rows(rows_of_spark(J.staged_csv_load_once(spark, folder)), expected)
+
+
+def test_columns_by_header_with_empty_header(spark):
+    # Made-up file for the test whose first line is empty.
+    content = "\nA,2024-01-01,1.5\n"
+    staged = _stage(spark, [("stage/z.csv", dt.datetime(2024, 1, 1), len(content), content)])
+    got = [tuple(r) for r in S.columns_by_header(staged).collect()]
+    assert got == [("stage/z.csv", 2, None, None)]
