@@ -29,7 +29,7 @@ PIECES = re.compile(r" ?[^\W\d_²³¹¼½¾]+| ?[\d²³¹¼½¾]+|'(?:[stmd]|re|
 # such characters, or with the control signs that only Python counts as white space, are
 # split by the tokenizer's own pre-tokenizer.
 OTHER_CLASSES = re.compile("[\x1c-\x1f\u0558-\U0010ffff]")
-MAX_CACHED_PIECES = 1_000_000
+MAX_CACHED_PIECES = 500_000
 SHORT_PIECE = 32  # bytes; shorter pieces are merged many at a time
 CHARACTERS_AT_ONCE = 1_000_000
 
@@ -266,6 +266,19 @@ class TextCodec:
         # So marked, the ids are computed once however many columns use them.
         return encode.asNondeterministic()(text)
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """``token_ids`` and the ``decoded_text`` they stand for, from one pass over the text."""
+        spec = self.spec
+
+        @F.arrow_udf("token_ids array<int>, decoded_text string")
+        def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            codec = codec_of(spec.value)
+            for texts in batches:
+                ids = codec.encode(texts)
+                yield pa.StructArray.from_arrays([ids, codec.decode(ids)], ["token_ids", "decoded_text"])
+
+        return both.asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The text that token ids stand for; empty for NULL."""
         spec = self.spec
@@ -286,9 +299,8 @@ def encode_documents(documents: DataFrame, tokenizer_path: str | None = None, te
     rows, repeated ones included.  NULL and empty texts have no tokens and decode to
     the empty text.
     """
-    codec = TextCodec(documents.sparkSession, tokenizer_path)
-    encoded = documents.withColumn("token_ids", codec.encode(F.col(text)))
-    return encoded.withColumn("decoded_text", codec.decode(F.col("token_ids")))
+    coded = documents.withColumn("_coded", TextCodec(documents.sparkSession, tokenizer_path).encode_and_decode(F.col(text)))
+    return coded.withColumns({c: F.col(f"_coded.{c}") for c in ("token_ids", "decoded_text")}).drop("_coded")
 
 
 def token_digests(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
