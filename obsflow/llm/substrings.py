@@ -20,7 +20,9 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh64_intdigest
+from xxhash import xxh64_intdigest
+
+from obsflow.llm.hashing import gram_hashes, mix, running, word_hashes
 
 WINDOW = 35
 GRAM = 20
@@ -29,43 +31,6 @@ ROW_BITS = 27  # cells of a sketch row, as a power of two: 16 MB for each merged
 BLOCK_BITS = 20
 CELLS_HELD = 4_000_000  # cells a task gathers before it hands them on
 
-_MULTIPLIER = 0x9E3779B97F4A7C15
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
-
-
-def powers(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
-
-
-def mix(values: np.ndarray, salt: int = 0) -> np.ndarray:
-    """Spread 64-bit values over all bits, differently for each salt."""
-    values = (values ^ np.uint64(salt * 0xD6E8FEB86659FD93 % (1 << 64))) * np.uint64(0xBF58476D1CE4E5B9)
-    values ^= values >> np.uint64(32)
-    values *= np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> np.uint64(29))
-
-
-def gram_hashes(words: np.ndarray, length: int, salt: int = 0) -> np.ndarray:
-    """A 64-bit hash of every run of ``length`` consecutive word hashes."""
-    n = len(words)
-    if n < length:
-        return np.empty(0, np.uint64)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(words, salt) * powers(_MULTIPLIER, n), dtype=np.uint64)])
-    return mix((sums[length:] - sums[:-length]) * powers(_INVERSE, n - length + 1), salt + 1)
-
-
-def running(extreme: np.ufunc, values: np.ndarray, span: int) -> np.ndarray:
-    """The minimum or maximum of every ``span`` consecutive values."""
-    have = 1
-    while have < span:
-        step = min(have, span - have)
-        values = extreme(values[:-step], values[step:])
-        have += step
-    return values
-
 
 class Passages:
     """The words of a text as hashes, its windows and their anchors."""
@@ -74,7 +39,7 @@ class Passages:
         self.window = window
         self.gram = min(GRAM, window)
         self.words = (text or "").encode().split()  # splits at ASCII white space only
-        self.hashes = np.fromiter(map(xxh3_64_intdigest, self.words), np.uint64, len(self.words))
+        self.hashes = word_hashes(self.words)
         self.grams = gram_hashes(self.hashes, self.gram) if len(self.words) >= window else np.empty(0, np.uint64)
 
     def window_anchors(self) -> np.ndarray:
