@@ -135,11 +135,13 @@ def link_cells(max_bits: int, limit: int | None):
             held = np.concatenate([held, rows.column(1).to_numpy().view(np.uint64)])
             if not len(held):
                 continue
-            if full is not None or limit and held_cells[0] == held_cells[-1] and len(held) > limit:
-                end = np.searchsorted(held_cells, held_cells[0], "right") if full is None else np.searchsorted(held_cells, full, "right")
+            if limit and len(held) > limit and held_cells[0] == held_cells[-1]:
+                full = held_cells[0]
+            if full is not None:  # its rows go back, up to where the next cell begins
+                end = np.searchsorted(held_cells, full, "right")
                 yield batch(held_cells[:end], held[:end], None)
-                full = held_cells[0] if end == len(held) and full is None else full if end == len(held) else None
                 held_cells, held = held_cells[end:], held[end:]
+                full = None if len(held) else full
             if len(held):
                 last = np.searchsorted(held_cells, held_cells[-1], "left")
                 yield from linked(held_cells[:last], held[:last]) if last else ()
@@ -191,9 +193,12 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE, max_bits: int
 
 
 def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose id names their group of near-duplicates, with all their columns."""
-    kept = near_duplicates(documents, shingle, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """Drop every document but the one with the smallest id from each group of near-duplicates.
+
+    Keeps all columns.  Rows with a NULL id, and rows repeated under one id, stay.
+    """
+    dropped = near_duplicates(documents, shingle, max_bits).filter("doc_id != component_id").select("doc_id")
+    return documents.join(dropped, "doc_id", "left_anti").select(documents.columns)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
