@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import repeat
 from math import log10
 from zlib import crc32
 
@@ -34,36 +35,43 @@ SEED_TEXTS = 400  # training texts from which the first guess of the states is m
 SEGMENT = 256  # tokens; training cuts longer texts, scoring does not
 SMOOTHING = 100.0
 WORDS_HELD = 500_000
-END = ""  # the token after a text's last word; no word is empty
+END = b""  # the token after a text's last word; no word is empty
 
 
-def tokens_of(text: str | None) -> list[str]:
+def tokens_of(text: str | None) -> list[bytes]:
     """Words between ASCII white space, A-Z in lower case, and the end token."""
-    return [w.decode() for w in (text or "").encode().lower().split()] + [END]
+    words = (text or "").encode().lower().split()
+    words.append(END)
+    return words
 
 
-def ending_class(word: str) -> int:
-    return crc32(word.encode()[-2:]) % ENDINGS
+def ending_class(word: bytes) -> int:
+    return crc32(word[-2:]) % ENDINGS
 
 
 def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token counts of a partition, handed on whenever many different ones are held."""
-    counts: Counter[str] = Counter()
+    counts: Counter[bytes] = Counter()
+
+    def held() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
     for batch in batches:
         for text in batch.column(0):
             counts.update(tokens_of(text.as_py()))
             if len(counts) >= WORDS_HELD:
-                yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+                yield held()
                 counts.clear()
-    yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+    yield held()
 
 
 @dataclass
 class Vocabulary:
-    """Frequent words with their counts and symbols, and the totals of all words."""
+    """The most frequent words, by rank, with their counts and symbols, and totals of all words."""
 
-    counts: dict[str, int]
-    symbols: dict[str, int]
+    ranks: dict[bytes, int]
+    counts: np.ndarray  # one 0 more at the end, for words that have no rank
+    symbols: np.ndarray
     tokens: int
     distinct: int
     class_log_total: np.ndarray  # log10 of what a class's word probabilities are divided by
@@ -72,24 +80,30 @@ class Vocabulary:
     def n_symbols(self) -> int:
         return OWN_SYMBOLS + ENDINGS
 
-    def symbols_of(self, words: list[str]) -> np.ndarray:
-        found = self.symbols.get
-        return np.fromiter((s if (s := found(w)) is not None else OWN_SYMBOLS + ending_class(w) for w in words), np.int32, len(words))
+    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The rank (-1 for none) and the symbol of each word."""
+        ranks = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int32, len(words))
+        symbols = self.symbols[ranks]
+        others = np.flatnonzero(ranks < 0)
+        symbols[others] = [OWN_SYMBOLS + ending_class(words[k]) for k in others]
+        return ranks, symbols
 
 
 def learn_vocabulary(words: DataFrame) -> Vocabulary:
     """Totals and the most frequent of ``words`` (``word, n``, one row for each word)."""
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(r["word"], r["n"]) for r in words.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).collect()]
-    symbols = {w: k for k, (w, _) in enumerate(frequent[:OWN_SYMBOLS])}
-    ending = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % ENDINGS
+    frequent = words.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toArrow()
+    ranked, counts = frequent["word"].to_pylist(), frequent["n"].to_numpy()
+    symbols = np.arange(len(ranked) + 1, dtype=np.int32)
+    symbols[OWN_SYMBOLS:-1] = [OWN_SYMBOLS + ending_class(w) for w in ranked[OWN_SYMBOLS:]]
+    ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
     in_class = words.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
     size = np.ones(ENDINGS)  # one more for words never seen
     for row in in_class:
         size[row["ending"]] += row["n"] + row["distinct"]
-    for word, n in frequent[:OWN_SYMBOLS]:
+    for word, n in zip(ranked[:OWN_SYMBOLS], counts.tolist()):
         size[ending_class(word)] -= n + 1
-    return Vocabulary(dict(frequent), symbols, total[0], total[1], np.log10(size))
+    return Vocabulary({w: k for k, w in enumerate(ranked)}, np.append(counts, 0), symbols, total[0], total[1], np.log10(size))
 
 
 @dataclass
@@ -183,7 +197,7 @@ def partition_counts(model: Broadcast, vocabulary: Broadcast):
         total = [0, 0, 0]
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
-                texts = [vocabulary.value.symbols_of(tokens_of(t.as_py())) for t in batch.column(0)[start:start + 1000]]
+                texts = [vocabulary.value.look_up(tokens_of(t.as_py()))[1] for t in batch.column(0)[start:start + 1000]]
                 for segments, lengths in cut_segments(texts):
                     total = [a + b for a, b in zip(total, model.value.expected_counts(segments, lengths))]
         if isinstance(total[2], np.ndarray):
@@ -199,20 +213,20 @@ def train(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> Hidden
     """Fit the model to a one-column DataFrame of texts, all of them in every round."""
     spark = texts.sparkSession
     unigram = np.ones(vocabulary.n_symbols)
-    for word, symbol in vocabulary.symbols.items():
-        unigram[symbol] += vocabulary.counts[word]
+    own = vocabulary.counts[:-1][:OWN_SYMBOLS]
+    unigram[:len(own)] += own
     unigram[OWN_SYMBOLS:] += 10 ** vocabulary.class_log_total
     unigram /= unigram.sum()
     column = texts.columns[0]
     seeds = texts.orderBy(F.xxhash64(column)).limit(SEED_TEXTS).collect()
-    model = first_model([vocabulary.symbols_of(tokens_of(r[0])) for r in seeds], unigram)
+    model = first_model([vocabulary.look_up(tokens_of(r[0]))[1] for r in seeds], unigram)
     names = [f"s{k}" for k in range(STATES)]
     for _ in range(ROUNDS):
         counted = texts.mapInArrow(partition_counts(spark.sparkContext.broadcast(model), shared), ", ".join(["symbol int", *(f"{n} double" for n in names)]))
-        rows = counted.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-        if rows.empty:
+        rows = counted.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+        if not rows.num_rows:
             break
-        symbol, counts = rows["symbol"].to_numpy(), rows[names].to_numpy()
+        symbol, counts = rows["symbol"].to_numpy(), np.column_stack([rows[n].to_numpy() for n in names])
         emissions = SMOOTHING * np.tile(unigram[:, None], (1, STATES))
         emissions[symbol[symbol >= 0]] += counts[symbol >= 0]
         inner = counts[symbol < 0][np.argsort(-symbol[symbol < 0])]
@@ -224,26 +238,26 @@ def train(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> Hidden
 def score_known(text: Column, model: Broadcast, vocabulary: Broadcast) -> Column:
     """What the broadcast words tell of a text's scores, and the words left to look up."""
 
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, words array<string>")
+    @F.arrow_udf("n_tokens long, n_known long, base double, score double, words array<binary>")
     def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = vocabulary.value
         base_total = log10(known.tokens + known.distinct + 1)
+        log_counts = np.log10(known.counts + 1)
         for texts in batches:
             columns: list[list] = [[], [], [], [], []]
-            for start in range(0, len(texts), 1000):
-                symbols, inner = [], []
-                for text in texts[start:start + 1000]:
-                    words = tokens_of(text.as_py())
-                    symbols.append(known.symbols_of(words))
-                    counts = np.fromiter((known.counts.get(w, 0) for w in words), np.int64, len(words))
-                    logs = np.log10(counts + 1)
-                    shared = symbols[-1] >= OWN_SYMBOLS
-                    inner.append(logs[shared].sum() - known.class_log_total[symbols[-1][shared] - OWN_SYMBOLS].sum())
-                    for column, value in zip(columns, (len(words), int((counts > 0).sum()), logs.sum() - len(words) * base_total)):
-                        column.append(value)
-                    columns[4].append([words[k] for k in np.flatnonzero(counts == 0)])
-                columns[3] += (model.value.log_likelihoods(symbols) + np.array(inner)).tolist()
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.string())]
+            sequences = []
+            for text in texts:
+                words = tokens_of(text.as_py())
+                ranks, symbols = known.look_up(words)
+                shared = symbols >= OWN_SYMBOLS
+                within = log_counts[ranks[shared]].sum() - known.class_log_total[symbols[shared] - OWN_SYMBOLS].sum()
+                rare = [words[k] for k in np.flatnonzero(ranks < 0)]
+                base = log_counts[ranks].sum() - len(words) * base_total
+                for column, value in zip(columns, (len(words), len(words) - len(rare), base, within, rare)):
+                    column.append(value)
+                sequences.append(symbols)
+            columns[3] = (np.array(columns[3]) + model.value.log_likelihoods(sequences)).tolist()
+            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
             yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_tokens", "n_known", "base", "score", "words"])
 
     return scored.asNondeterministic()(text)
@@ -259,7 +273,7 @@ def score_texts(documents: DataFrame, is_training: Column, text: str = "text") -
     """
     spark = documents.sparkSession
     texts = documents.filter(is_training).select(text)
-    words = saved(texts.mapInArrow(count_words, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    words = saved(texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     vocabulary = learn_vocabulary(words)
     shared = spark.sparkContext.broadcast(vocabulary)
     model = spark.sparkContext.broadcast(train(texts, vocabulary, shared))
