@@ -58,11 +58,3 @@ def delete_own(spark: SparkSession, path: str) -> None:
     fs, p = _path(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
-
-
-def size_of(spark: SparkSession, path: str) -> int:
-    """Total bytes of the files under ``path`` (0 when it does not exist)."""
-    fs, p = _path(spark, path)
-    if not fs.exists(p):
-        return 0
-    return int(fs.getContentSummary(p).getLength())

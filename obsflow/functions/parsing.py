@@ -14,8 +14,9 @@ NULL_TOKENS = (".", "", "NULL", "NONE")
 # A plain decimal: optional sign, digits with an optional fraction, no exponent.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-# Splits on commas that are outside double quotes.
-CSV_SPLIT_PATTERN = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Splits on commas that are outside double quotes.  Possessive quantifiers never step back,
+# so a line with any number of quotes needs no recursion.
+CSV_SPLIT_PATTERN = ',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 MAX_ABS_VALUE = "999.99"
 
 

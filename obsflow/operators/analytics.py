@@ -20,7 +20,7 @@ from obsflow.functions.numeric import (
     VALUE_TYPE, percent_change, percent_change_float, percent_change_strict, percent_label,
     rounded_mean, truncated_mean,
 )
-from obsflow.operators.ordered import default_segment, observation_order, with_neighbours
+from obsflow.operators.ordered import observation_order, with_neighbours
 
 
 def dated(df: DataFrame, date_col: str = "data_date") -> DataFrame:
@@ -41,7 +41,7 @@ def previous_value(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, fill=0,
     with ``fill=None`` it stays NULL.
     """
     d = dated(df)
-    out = with_neighbours(d, keys, _order(d), default_segment(), prev=["value"])
+    out = with_neighbours(d, keys, _order(d), prev=["value"])
     prev = F.col("prev_value")
     if fill is not None:
         prev = F.coalesce(prev, F.lit(fill))

@@ -21,14 +21,13 @@ def filled_calendar(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
     true on days the series has a row.
 
     Filling happens before densifying: each distinct date is filled once, then expanded
-    up to the day before the next date.  No calendar table and no join are needed, and
-    the only data crossing a year boundary is one row per series and year.
+    up to the day before the next date.  No calendar table and no join are needed.
     """
     days = (df.filter(F.col(date_col).isNotNull())
             .groupBy(*keys, F.col(date_col).alias("_day"))
             # The last non-NULL value of a day in ascending value order is its greatest.
             .agg(F.max(value_col).alias("_day_value")))
-    nb = with_neighbours(days, keys, [F.col("_day").asc()], F.year("_day"),
+    nb = with_neighbours(days, keys, [F.col("_day").asc()],
                          nxt=["_day"], ffill=["_day_value"])
     until = F.coalesce(F.date_sub(F.col("next__day"), 1), F.col("_day"))
     out = nb.select(*keys, F.col("_day"), F.col("ffill__day_value").alias(value_col),

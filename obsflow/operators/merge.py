@@ -125,38 +125,33 @@ def null_date_inserts(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 
 def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
-                  keys: Sequence[str] = SERIES_KEYS, broadcast_changes: bool = False) -> DataFrame:
+                  keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Upsert decided changes into stored target rows (``series_id, data_date, value,
     created_date, _load_id``).  Every target row of a changed key takes the change's
     value and write time, even when NULL or equal; new keys are inserted; other rows,
     NULL-date rows included, stay.  NULL-date inserts are appended.
 
-    ``broadcast_changes`` (for a batch whose size was checked to be small): the target
-    is left-joined to the broadcast changes and new keys are found from the target's key
-    columns alone, so the target is read but never shuffled.  Otherwise one full outer
-    join on the key shuffles both sides, which suits large batches such as a backfill.
+    The target is left-joined to the changes, and new keys are those that no target row
+    matches.  Spark broadcasts the changes where they are small, and the target is then
+    never shuffled; otherwise it shuffles both sides by key.
     """
     on = [*keys, "data_date"]
     c = decided.select(*on, F.col("value").alias("_c_value"), F.col("_load_id").alias("_c_load"),
                        F.col("_written_at").alias("_c_when"), F.lit(True).alias("_c"))
     t = target.select(*on, F.col("value").alias("_t_value"), F.col("created_date").alias("_t_created"),
-                      F.col("_load_id").alias("_t_load"), F.lit(True).alias("_t"))
-    if broadcast_changes:
-        j = t.join(F.broadcast(c), on=on, how="left")
-    else:
-        j = t.join(c, on=on, how="full_outer")
+                      F.col("_load_id").alias("_t_load"))
+    j = t.join(c, on=on, how="left")
     applies = (F.col("_c").isNotNull()
-               & (F.col("_t").isNull() | F.col("_t_load").isNull() | (F.col("_c_load") >= F.col("_t_load"))))
+               & (F.col("_t_load").isNull() | (F.col("_c_load") >= F.col("_t_load"))))
     merged = j.select(
         *on,
         F.when(applies, F.col("_c_value")).otherwise(F.col("_t_value")).alias("value"),
         F.when(applies, F.col("_c_when")).otherwise(F.col("_t_created")).alias("created_date"),
         F.when(applies, F.col("_c_load")).otherwise(F.col("_t_load")).alias("_load_id"))
-    if broadcast_changes:
-        present = target.select(*on).join(F.broadcast(c.select(*on)), on=on, how="left_semi")
-        new_keys = decided.join(present, on=on, how="left_anti")
-        merged = merged.unionByName(
-            new_keys.select(*on, "value", F.col("_written_at").alias("created_date"), "_load_id"))
+    present = target.select(*on).join(c.select(*on), on=on, how="left_semi")
+    new_keys = decided.join(present, on=on, how="left_anti")
+    merged = merged.unionByName(
+        new_keys.select(*on, "value", F.col("_written_at").alias("created_date"), "_load_id"))
     null_rows = inserts.select(*keys, "data_date", "value", F.col("_written_at").alias("created_date"),
                                "_load_id")
     return merged.unionByName(null_rows)

@@ -1,14 +1,8 @@
-"""Order-dependent window operators that stay balanced when one series is huge.
+"""Order-dependent window columns.
 
-A plain ``Window.partitionBy(series)`` sends a whole series to one task.  Here the
-window is partitioned by the series *and* a segment of the ordering (the year of the
-date by default), so a hot series is spread over many tasks.  Values that cross a
-segment boundary (the previous row of a segment's first row, the next row of its last
-row, the last non-NULL value so far) come from a small table holding one head and one
-tail row per segment, joined back on (keys, segment).  Window and join both use one struct
-column of (keys, segment): struct equality treats NULL fields as equal, so NULL keys
-keep their carries, and the join reuses the window's hash partitioning, so only the
-small side is shuffled.
+A series of the harmonized table has a bounded number of dated rows, one for each calendar
+day and rarely a repeat, so its rows fit one window partition.  All columns of a call share
+one window: the table is read, shuffled and sorted once.
 """
 
 from __future__ import annotations
@@ -18,74 +12,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SEG = "_seg"
-PK = "_pk"
 
-
-def default_segment(date_col: str = "data_date") -> Column:
-    return F.year(F.col(date_col))
-
-
-def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column],
-                    segment: Column, prev: Sequence[str] = (), nxt: Sequence[str] = (),
-                    ffill: Sequence[str] = ()) -> DataFrame:
+def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], prev: Sequence[str] = (),
+                    nxt: Sequence[str] = (), ffill: Sequence[str] = ()) -> DataFrame:
     """Add, in ``keys`` partitions ordered by ``order_by``:
 
     * ``prev_<c>`` for ``c`` in ``prev``: the column's value on the preceding row;
     * ``next_<c>`` for ``c`` in ``nxt``: its value on the following row;
     * ``ffill_<c>`` for ``c`` in ``ffill``: the last non-NULL value up to this row.
-
-    ``segment`` must be monotone in the ordering (rows of one segment are contiguous),
-    such as the year of the leading date column.  Results equal those of a window over
-    the whole partition.
     """
-    keys = list(keys)
-    d = df.withColumn(SEG, segment).withColumn(PK, F.struct(*[F.col(k) for k in keys], F.col(SEG)))
-    w = Window.partitionBy(PK).orderBy(*order_by)
-    d = d.withColumn("_rn", F.row_number().over(w))
-    d = d.withColumn("_is_last", F.lead(F.lit(1)).over(w).isNull())
-    for c in prev:
-        d = d.withColumn(f"_lag_{c}", F.lag(F.col(c)).over(w))
-    for c in nxt:
-        d = d.withColumn(f"_lead_{c}", F.lead(F.col(c)).over(w))
-    for c in ffill:
-        d = d.withColumn(f"_ff_{c}", F.last(F.col(c), ignorenulls=True).over(
-            w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-
-    # One head and one tail row per segment: the only data that crosses segments.
-    # ``max_by`` on a 0/1 flag picks that row's value in a hash aggregation.
-    last, first = F.col("_is_last").cast("int"), (F.col("_rn") == 1).cast("int")
-    edge_aggs = []
-    for c in prev:
-        edge_aggs.append(F.max_by(F.col(c), last).alias(f"_tail_{c}"))
-    for c in ffill:
-        edge_aggs.append(F.max_by(F.col(f"_ff_{c}"), last).alias(f"_tailff_{c}"))
-    for c in nxt:
-        edge_aggs.append(F.max_by(F.col(c), first).alias(f"_head_{c}"))
-    edges = (d.filter(F.col("_is_last") | (F.col("_rn") == 1)).groupBy(PK).agg(*edge_aggs)
-             .select("*", *[F.col(PK).getField(k).alias(f"_e_{k}") for k in keys],
-                     F.col(PK).getField(SEG).alias("_e_seg")))
-    ws = Window.partitionBy(*[f"_e_{k}" for k in keys]).orderBy("_e_seg")
-    carry_cols = []
-    for c in prev:
-        carry_cols.append(F.lag(f"_tail_{c}").over(ws).alias(f"_cprev_{c}"))
-    for c in ffill:
-        carry_cols.append(F.last(f"_tailff_{c}", ignorenulls=True)
-                          .over(ws.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_cff_{c}"))
-    for c in nxt:
-        carry_cols.append(F.lead(f"_head_{c}").over(ws).alias(f"_cnext_{c}"))
-    carry = edges.select(PK, *carry_cols)
-    out = d.join(carry, on=PK, how="left")
-    for c in prev:
-        out = out.withColumn(f"prev_{c}", F.when(F.col("_rn") == 1, F.col(f"_cprev_{c}"))
-                             .otherwise(F.col(f"_lag_{c}")))
-    for c in nxt:
-        out = out.withColumn(f"next_{c}", F.when(F.col("_is_last"), F.col(f"_cnext_{c}"))
-                             .otherwise(F.col(f"_lead_{c}")))
-    for c in ffill:
-        out = out.withColumn(f"ffill_{c}", F.coalesce(F.col(f"_ff_{c}"), F.col(f"_cff_{c}")))
-    helper = [c for c in out.columns if c.startswith("_") and c not in df.columns]
-    return out.drop(*helper)
+    w = Window.partitionBy(*keys).orderBy(*order_by)
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return df.select("*", *[F.lag(c).over(w).alias(f"prev_{c}") for c in prev],
+                     *[F.lead(c).over(w).alias(f"next_{c}") for c in nxt],
+                     *[F.last(c, ignorenulls=True).over(so_far).alias(f"ffill_{c}") for c in ffill])
 
 
 def observation_order(value_col: str = "value", date_col: str = "data_date",

@@ -25,7 +25,7 @@ def date_gaps(df: DataFrame, max_days: int = 3, keys: Sequence[str] = SERIES_KEY
     date have a gap of 0.
     """
     rows = df.filter(F.col("data_date").isNotNull()).select(*keys, "data_date")
-    nb = with_neighbours(rows, keys, [F.col("data_date").asc()], F.year("data_date"), prev=["data_date"])
+    nb = with_neighbours(rows, keys, [F.col("data_date").asc()], prev=["data_date"])
     gap = F.datediff("data_date", "prev_data_date")
     return (nb.filter(gap > max_days)
             .select(*keys, "data_date", F.col("prev_data_date").alias("prev_date"),
@@ -58,12 +58,13 @@ def missing_weekdays(df: DataFrame, start, as_of, keys: Sequence[str] = SERIES_K
     """
     s, e = as_date_lit(start), as_date_lit(as_of)
     series = df.select(*keys).distinct()
+    series = series.filter(s < e)
     present = (df.filter((F.col("data_date") >= s) & (F.col("data_date") < e))
                .select(*keys, "data_date"))
     bounds = (series.select(*keys, F.date_sub(s, 1).alias("data_date"))
               .unionByName(series.select(*keys, e.alias("data_date"))))
     dates = present.unionByName(bounds).distinct()
-    nb = with_neighbours(dates, keys, [F.col("data_date").asc()], F.year("data_date"),
+    nb = with_neighbours(dates, keys, [F.col("data_date").asc()],
                          prev=["data_date"])
     gaps = nb.filter(F.datediff("data_date", "prev_data_date") > 1)
     days = gaps.select(*keys, F.explode(F.sequence(F.date_add("prev_data_date", 1),

@@ -1,10 +1,9 @@
 """Trend profiles for display: trailing moving averages, rolling volatility, yield-curve
 style inversion periods and correlation with a benchmark series.
 
-Trailing windows over calendar days are computed in (series, year) partitions.  Rows
-of the last ``days - 1`` days of a year are copied into the next year's partition as
-*halo* rows, so every frame is complete inside one partition; halo rows produce no
-output.  A hot series is thus spread over its years, with a bounded copy overhead.
+Trailing windows over calendar days are computed in (series, year) partitions.  A row is
+copied, as a *halo* row, into every later year that a trailing window holding it can reach,
+so every frame is complete inside one partition; halo rows produce no output.
 """
 
 from __future__ import annotations
@@ -19,13 +18,11 @@ from obsflow.operators.ordered import with_neighbours
 
 
 def _with_halo(df: DataFrame, days: int, date_col: str = "data_date") -> DataFrame:
-    """Each row in its own year segment, plus a halo copy in the next year's segment
-    when it lies within ``days - 1`` days of that year's start."""
-    own = df.withColumn("_seg", F.year(date_col)).withColumn("_halo", F.lit(False))
-    next_start = F.make_date(F.year(date_col) + 1, F.lit(1), F.lit(1))
-    near = F.datediff(next_start, F.col(date_col)) < days
-    halo = (df.filter(near).withColumn("_seg", F.year(date_col) + 1).withColumn("_halo", F.lit(True)))
-    return own.unionByName(halo)
+    """Each row in its own year's segment and, as a halo row, in the segment of each later
+    year within ``days - 1`` days."""
+    year = F.year(date_col)
+    reached = F.sequence(year, F.year(F.date_add(date_col, days - 1)))
+    return df.withColumn("_seg", F.explode(reached)).withColumn("_halo", F.col("_seg") != year)
 
 
 def _daily(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,7 +46,7 @@ def volatility_profile(df: DataFrame, days: int = 30, keys: Sequence[str] = SERI
     """Per observation date, the sample standard deviation of day-over-day changes
     over the trailing ``days`` calendar days, with its range of changes."""
     daily = _daily(df, keys)
-    nb = with_neighbours(daily, keys, [F.col("data_date").asc()], F.year("data_date"), prev=["value"])
+    nb = with_neighbours(daily, keys, [F.col("data_date").asc()], prev=["value"])
     changes = nb.select(*keys, "data_date", (F.col("value") - F.col("prev_value")).alias("change"))
     d = _with_halo(changes, days).withColumn("_day", F.unix_date("data_date"))
     w = Window.partitionBy(*keys, "_seg").orderBy("_day").rangeBetween(-(days - 1), 0)
@@ -74,11 +71,11 @@ def inversion_periods(df: DataFrame, min_observations: int = 20, threshold: floa
     daily = _daily(df, keys).filter(F.col("value").isNotNull())
     below = F.col("value") < F.lit(threshold)
     nb = with_neighbours(daily.withColumn("_below", below), keys, [F.col("data_date").asc()],
-                         F.year("data_date"), prev=["_below"])
+                         prev=["_below"])
     starts = nb.withColumn("_start", F.when(F.col("_below") & ~F.coalesce(F.col("prev__below"), F.lit(False)),
                                             F.col("data_date")))
     runs = with_neighbours(starts.drop("prev__below"), keys, [F.col("data_date").asc()],
-                           F.year("data_date"), ffill=["_start"])
+                           ffill=["_start"])
     periods = (runs.filter(F.col("_below"))
                .groupBy(*keys, F.col("ffill__start").alias("start_date"))
                .agg(F.max("data_date").alias("end_date"), F.count(F.lit(1)).alias("observations"),

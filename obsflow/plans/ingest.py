@@ -24,6 +24,7 @@ from obsflow.plans.layers import Layers, read_harmonized_stored, read_load_histo
 from obsflow.sources import payloads as P
 
 Transport = Callable[[DataFrame], DataFrame]
+TIME_DIGITS = 20
 
 
 def fetch_windows(catalog: DataFrame, harmonized: DataFrame, as_of, catch_up: bool = False) -> DataFrame:
@@ -44,26 +45,24 @@ def fetch_windows(catalog: DataFrame, harmonized: DataFrame, as_of, catch_up: bo
 
 
 def with_request_ids(windows: DataFrame) -> DataFrame:
-    """A deterministic request id per (series, window)."""
-    key = F.concat_ws("|", "series_id", F.col("observation_start").cast("string"),
-                      F.col("observation_end").cast("string"))
-    return windows.withColumn("request_id", F.abs(F.xxhash64(key)))
+    """A request id per (series, window), made of all three parts so that none collide."""
+    return windows.withColumn("request_id", F.concat_ws("_", "series_id", "observation_start", "observation_end"))
 
 
 def logged_transport(logged: DataFrame) -> Transport:
     """Answer requests from logged answers: every logged answer of the same series
     whose range overlaps the request, with the request's id and range."""
     answers = P.distinct_responses(logged).select(
-        "series_id", F.col("observation_start").alias("_s"), F.col("observation_end").alias("_e"),
+        F.col("request_id").cast("string").alias("_answer"), "series_id", F.col("observation_start").alias("_s"), F.col("observation_end").alias("_e"),
         "requested_at", "http_status", "body")
 
     def fetch(requests: DataFrame) -> DataFrame:
         j = requests.join(answers, on="series_id", how="inner").filter(
             (F.col("_s") <= F.col("observation_end")) & (F.col("_e") >= F.col("observation_start")))
-        # One staged file per request and logged answer.  Ids start with the answer's
-        # time, so files sort, and are loaded, in answer order: later answers win.
-        rid = (F.unix_micros(F.col("requested_at")) * F.lit(1000)
-               + F.pmod(F.xxhash64(F.col("request_id"), F.col("_s"), F.col("_e")), F.lit(1000)))
+        # One staged file per request and logged answer.  The id starts with the answer's
+        # time, which :func:`fetched_listing` reads back, and names both.
+        time = F.lpad(F.unix_micros("requested_at").cast("string"), TIME_DIGITS, "0")
+        rid = F.concat_ws("-", time, "request_id", "_answer")
         return j.select(rid.alias("request_id"), "series_id", "observation_start", "observation_end",
                         "requested_at", "http_status", "body")
     return fetch
@@ -84,6 +83,14 @@ def stage_listing(spark: SparkSession, path: str, pattern: str | None = None) ->
                         F.col("length").alias("size_bytes"), F.col("content").cast("string").alias("content"))
 
 
+def fetched_listing(spark: SparkSession, path: str) -> DataFrame:
+    """The listing of staged answers, each file as old as its answer: files of one run are
+    written in any order, and later answers must win."""
+    micros = F.regexp_extract("file_path", f"request_id=([0-9]{{{TIME_DIGITS}}})-", 1)
+    return stage_listing(spark, path).withColumn(
+        "modified_at", F.when(micros != "", F.timestamp_micros(micros.try_cast("long"))).otherwise(F.col("modified_at")))
+
+
 def answers_in_window(answers: DataFrame) -> DataFrame:
     """Keep only the elements of each answer that fall in the requested window, so a
     staged file holds what the request asked for."""
@@ -108,7 +115,7 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     status.write.mode("overwrite").parquet(f"{layers.work}/extract_status")
     status = spark.read.parquet(f"{layers.work}/extract_status")
 
-    listing = stage_listing(spark, stage_dir) if status.filter("status = 1").limit(1).count() else None
+    listing = fetched_listing(spark, stage_dir) if status.filter("status = 1").limit(1).count() else None
     if staged_before is not None:
         listing = staged_before if listing is None else staged_before.unionByName(listing)
     history = history_before.unionByName(read_load_history(spark, layers))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import as_timestamp_lit
-from obsflow.plans.layers import Layers, read_load_history
+from obsflow.plans.layers import Layers, read_load_history, read_raw
 from obsflow.sources import staged as S
 
 LOADED, PARTIAL, FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
@@ -46,20 +46,22 @@ def parse_to_work_table(spark: SparkSession, staged: DataFrame, path: str) -> Da
 
 
 def assign_load_ids(spark: SparkSession, staged: DataFrame, first_id: int, path: str) -> DataFrame:
-    """One new, rising load id per file, in path order, fixed by writing it out.
+    """One new load id per file, fixed by writing it out: ids rise with the files'
+    modification times (equal ones by path), so that of two new files the newer wins.
 
     After a global sort, ``monotonically_increasing_id`` rises across partitions; the
     ids are unique and ordered though not dense, and no single task sees all files.
     """
     files = (S.data_files(staged).select("file_path", "size_bytes", "modified_at")
-             .orderBy("file_path")
+             .orderBy("modified_at", "file_path")
              .withColumn("_load_id", F.lit(first_id) + F.monotonically_increasing_id()))
     files.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def next_load_id(history: DataFrame) -> int:
-    row = history.agg(F.max("load_id")).collect()[0][0]
+def next_load_id(used: DataFrame) -> int:
+    """The id after all of ``used`` (a column ``load_id``)."""
+    row = used.agg(F.max("load_id")).collect()[0][0]
     return (row or 0) + 1
 
 
@@ -85,7 +87,10 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
         if bad:
             b = bad[0]
             raise BadLinesError(f"bad line {b['line_number']} in {b['file_path']}: {b['reason']}")
-    history = read_load_history(spark, layers).select("load_id")
+    # A load that stopped between raw and its history rows has used its ids too.  Its rows
+    # stay without history, and so unmerged, while the retry gets ids of its own.
+    history = (read_load_history(spark, layers).select("load_id")
+               .unionByName(read_raw(spark, layers).select(F.col("_load_id").alias("load_id"))))
     if known_history is not None:
         history = history.unionByName(known_history.select("load_id"))
     files = assign_load_ids(spark, staged, next_load_id(history), f"{work}/files")

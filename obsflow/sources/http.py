@@ -20,7 +20,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 
-ANSWER_SCHEMA = ("request_id long, series_id string, observation_start date, observation_end date, "
+ANSWER_SCHEMA = ("request_id string, series_id string, observation_start date, observation_end date, "
                  "requested_at timestamp, http_status int, body string")
 
 
@@ -64,7 +64,7 @@ def _fetch_partition(urls: Callable, fetcher: Callable) -> Callable[[Iterator[pd
                 start, end = pd.Timestamp(r.observation_start).date(), pd.Timestamp(r.observation_end).date()
                 at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
                 status, body = fetcher(urls(r.series_id, start, end))
-                rows.append((r.request_id, r.series_id, start, end, at, status, body))
+                rows.append((str(r.request_id), r.series_id, start, end, at, status, body))
             yield pd.DataFrame(rows, columns=["request_id", "series_id", "observation_start", "observation_end",
                                               "requested_at", "http_status", "body"])
     return run

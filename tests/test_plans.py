@@ -34,3 +34,10 @@ def test_aggregations_are_hash_based(spark):
     for job in (analytics.yearly_average, quality.raw_revision_summary, analytics.weekly_average):
         plan = _plan(job(spark, data_dir("sf0.001")))
         assert "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("job", [analytics.current_vs_previous, quality.date_gaps], ids=lambda j: j.__name__)
+def test_order_dependent_views_scan_and_shuffle_once(spark, job):
+    plan = _plan(job(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[-1]
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning") == 1

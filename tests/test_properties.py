@@ -8,13 +8,11 @@ import numpy as np
 import pandas as pd
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import count_weekdays
 from obsflow.operators import fill as FL
 from obsflow.operators import merge as M
-from obsflow.operators.ordered import with_neighbours
 
 SETTINGS = settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
 DATES = st.dates(min_value=dt.date(1995, 1, 1), max_value=dt.date(2030, 12, 31))
@@ -49,21 +47,6 @@ def test_filled_calendar_matches_pandas(spark, rows):
     assert got == want
 
 
-@SETTINGS
-@given(SERIES)
-def test_balanced_lag_equals_plain_lag(spark, rows):
-    df = spark.createDataFrame(rows, "series_id string, data_date date, value decimal(5,2)")
-    df = df.withColumn("k", F.monotonically_increasing_id())
-    order = [F.col("data_date"), F.col("value").asc_nulls_first(), F.col("k")]
-    got = {(r.k, r.prev_value, r.next_data_date) for r in
-           with_neighbours(df, ["series_id"], order, F.year("data_date"), prev=["value"], nxt=["data_date"])
-           .collect()}
-    w = Window.partitionBy("series_id").orderBy(*order)
-    want = {(r.k, r.p, r.n) for r in df.select("k", F.lag("value").over(w).alias("p"),
-                                               F.lead("data_date").over(w).alias("n")).collect()}
-    assert got == want
-
-
 CHANGES = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.sampled_from([dt.date(2024, 1, d) for d in range(1, 8)]),
                              VALUES, st.integers(min_value=1, max_value=6)), min_size=1, max_size=40)
 
@@ -81,11 +64,11 @@ def _one_value_per_load(changes):
     return [c for c in changes if seen.setdefault((c[0], c[1], c[3]), c[2]) == c[2]]
 
 
-def _merge(spark, target, rows, now, broadcast=False):
+def _merge(spark, target, rows, now):
     ch = spark.createDataFrame(rows, "series_id string, data_date date, value decimal(5,2), _load_id long")
     ts = F.lit(now).cast("timestamp")
     return M.apply_changes(target, M.decide_changes(ch, written_at=ts), ch.limit(0).select(
-        "series_id", "data_date", "value", "_load_id", ts.alias("_written_at")), broadcast_changes=broadcast)
+        "series_id", "data_date", "value", "_load_id", ts.alias("_written_at")))
 
 
 def _values(df):
@@ -98,7 +81,7 @@ def test_merge_is_idempotent_and_batch_independent(spark, changes, cut):
     changes = _one_value_per_load(changes)
     target = _target(spark)
     once = _merge(spark, target, changes, dt.datetime(2024, 2, 1))
-    assert _values(_merge(spark, target, changes, dt.datetime(2024, 2, 1), broadcast=True)) == _values(once)
+    assert _values(_merge(spark, target, changes, dt.datetime(2024, 2, 1))) == _values(once)
     twice = _merge(spark, once, changes, dt.datetime(2024, 2, 2))
     assert _values(once) == _values(twice)
     early = [c for c in changes if c[3] <= cut]
