@@ -183,7 +183,7 @@ def first_model(texts: list[np.ndarray], unigram: np.ndarray) -> HiddenMarkovMod
     for state in range(likeness.shape[1]):
         counts = usage[likeness.argmax(axis=1) == state].sum(axis=0)
         emissions[:, state] *= 0.5
-        emissions[used, state] += 0.5 * counts / counts.sum()
+        emissions[used, state] += 0.5 * counts / max(1, counts.sum())
     emissions /= emissions.sum(axis=0)
     stay = 0.9
     return HiddenMarkovModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - stay) / STATES) + stay * np.eye(STATES), emissions)
