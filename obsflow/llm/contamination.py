@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.hashing import gram_hashes, word_hashes
@@ -26,13 +26,21 @@ FILTER_BITS = 22  # a filter of 512 KB, whatever the number of items
 
 # Letters A-Z as lower case; every other ASCII sign but digits and letters parts words.
 WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(WORD_BYTES).split()
 
 
+def word_count(text: Column) -> Column:
+    @F.arrow_udf("long")
+    def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([len(words_of(t.as_py())) for t in texts], pa.int64())
+
+    return count(text)
+
+
 def shingles_of(words: list[bytes]) -> np.ndarray:
     """Hashes of the three-word shingles; a shorter text is one shingle of all its words, and
     its words and pairs are also looked up as such in documents."""
@@ -153,8 +161,7 @@ def find_benchmark_passages(documents: DataFrame, items: DataFrame, window: int
     found = (matches.select("text_key", "words").distinct().join(windows.select("words", "item_id"), "words")
              .groupBy("text_key").agg(F.array_sort(F.collect_set("item_id")).alias("_item_ids")))
     results = hit.join(found, "text_key").withColumnRenamed("text_key", "_text_key")
-    return (keyed.join(results, "_text_key", "left")
-            .withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long"))
+    return (keyed.withColumn("n_words", word_count(F.col(text))).join(results, "_text_key", "left")
             .withColumn("n_hit", F.coalesce("_n_hit", F.lit(0)).cast("long"))
             .withColumn("item_ids", F.coalesce("_item_ids", F.array().cast("array<string>")))
             .drop("_text_key", "_n_hit", "_item_ids"))
