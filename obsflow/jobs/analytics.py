@@ -98,6 +98,11 @@ def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return A.preview(_harmonized(spark, folder), n)
 
 
+def historical_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' latest value against the distribution of its whole history."""
+    return A.historical_context(_harmonized(spark, folder))
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over tables
 # registered under their own names.  Tests compare the jobs with these statements.
 # Exact decimals are computed on whole cents; ``//`` truncates toward zero.
@@ -217,3 +222,14 @@ SELECT series_id, data_date, value FROM (
   SELECT *, row_number() OVER (PARTITION BY series_id ORDER BY data_date DESC) AS r
   FROM (""" + FILLED_CALENDAR_SQL + """)) WHERE r <= 10
 """
+
+HISTORICAL_CONTEXT_SQL = """
+WITH d AS (SELECT series_id, data_date, max(value) AS value FROM harmonized_observations
+           WHERE data_date IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT series_id, count(*) AS observations, min(value) AS min_value, quantile_disc(value, 0.25) AS lower_quartile,
+             quantile_disc(value, 0.5) AS median, quantile_disc(value, 0.75) AS upper_quartile, max(value) AS max_value,
+             max(data_date) AS latest_date, arg_max(value, data_date) AS latest_value
+      FROM d GROUP BY 1)
+SELECT s.*, (SELECT count(*) FROM d WHERE d.series_id = s.series_id AND d.value <= s.latest_value) / s.observations AS percentile
+FROM s
+"""

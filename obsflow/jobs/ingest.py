@@ -12,7 +12,7 @@ from obsflow.jobs.merges import prepare_workspace
 from obsflow.plans import ingest as I
 from obsflow.plans import loads as L
 from obsflow.plans import merge as PM
-from obsflow.plans.layers import Layers, read_harmonized_stored, read_load_history, read_raw
+from obsflow.plans.layers import Layers, read_harmonized_stored, read_load_history, read_raw, seed_raw
 from obsflow.session import apply_job_conf, new_workspace
 from obsflow.sources import payloads as P
 from obsflow.sources import staged as S
@@ -20,6 +20,9 @@ from obsflow.sources import tables
 
 DEFAULT_AS_OF = dt.date(2027, 1, 1)
 DEFAULT_RUN_AT = dt.datetime(2027, 1, 1, 23, 30, 0)
+RUN_TIME = dt.time(23, 30, tzinfo=dt.timezone.utc)
+RUN_SCHEMA = ("run_date DATE, files_loaded BIGINT, rows_loaded BIGINT, keys_merged BIGINT, "
+              "harmonized_rows BIGINT")
 
 
 def fetch_window_plan(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -71,6 +74,27 @@ def catch_up_backfill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
                     F.coalesce("fetched", F.lit(False)).alias("fetched"), "value"))
 
 
+def run_standing_environment(spark: SparkSession, layers: Layers, staged: DataFrame, first_run: dt.date,
+                             last_run: dt.date, tried_after: int | None = None) -> DataFrame:
+    """Load and merge for each weekday of ``[first_run, last_run]`` in turn, at 23:30, on an
+    existing environment; one row per run with its counts."""
+    days = [first_run + dt.timedelta(days=k) for k in range((last_run - first_run).days + 1)]
+    runs = [(day, I.load_and_merge(spark, layers, staged, dt.datetime.combine(day, RUN_TIME), tried_after))
+            for day in days if day.weekday() < 5]
+    return spark.createDataFrame([(day, *counts.values()) for day, counts in runs], RUN_SCHEMA)
+
+
+def consecutive_nightly_runs(spark: SparkSession, folder: str, first_run: dt.date = dt.date(2026, 12, 23),
+                             last_run: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
+    """Set up one environment from the folder's tables and run the nightly load and merge on it
+    for several days, each run building on the one before."""
+    layers = prepare_workspace(spark, folder, "standing")
+    history = tables.load_history(spark, folder)
+    seed_raw(spark, layers, tables.raw(spark, folder), history)
+    return run_standing_environment(spark, layers, tables.staged_files(spark, folder), first_run, last_run,
+                                    tried_after=L.next_load_id(history) - 1)
+
+
 MANIFEST_SCHEMA = "tables ARRAY<STRING>, format STRING, header BOOLEAN"
 
 

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from obsflow import fs
 from obsflow.functions.dates import as_timestamp_lit
 from obsflow.jobs.analytics import WEEKLY_AVERAGE_SQL
 from obsflow.operators import merge as M
@@ -34,12 +35,13 @@ SERIES_BUCKETS = 1
 def prepare_workspace(spark: SparkSession, folder: str, name: str, weekly: bool = False,
                       empty: bool = False, series_buckets: int | None = None) -> Layers:
     """A new environment whose harmonized table starts as the folder's harmonized table
-    (or empty), with the analytics table written from it."""
+    (or empty, also where the folder has none), with the analytics table written from it."""
     apply_job_conf(spark)
     layers = Layers(new_workspace(spark, name), series_buckets=series_buckets or SERIES_BUCKETS)
-    source = tables.harmonized(spark, folder)
-    if empty:
-        source = source.limit(0)
+    if empty or not fs.exists(spark, tables.table_path(folder, "harmonized_observations")):
+        source = spark.createDataFrame([], tables.HARMONIZED_SCHEMA)
+    else:
+        source = tables.harmonized(spark, folder)
     seed_harmonized(spark, layers, source)
     seed_analytics(spark, layers)
     if weekly:
@@ -83,20 +85,25 @@ def full_backfill_merge(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> Da
     return read_harmonized(spark, layers)
 
 
+def merge_inserts_by_series(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> tuple[DataFrame, DataFrame]:
+    """Upsert pending inserts series by series without deduplicating them.
+
+    Returns the whole harmonized table afterwards, and the series that were left as they were
+    because a date repeats or is NULL among their changes, each with such a date.
+    """
+    layers = prepare_workspace(spark, folder, "legacy-merge")
+    loads = PM.pending_loads(spark, layers, tables.load_history(spark, folder))
+    accepted, aborted = M.split_by_repeated_keys(M.changes_of(tables.raw(spark, folder), loads))
+    aborted.write.parquet(f"{layers.work}/aborted_series")
+    decided = accepted.withColumn("_written_at", as_timestamp_lit(now))
+    PM.run_merge(spark, layers, decided, decided.limit(0))
+    return read_harmonized(spark, layers), spark.read.parquet(f"{layers.work}/aborted_series")
+
+
 def legacy_insert_merge(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
-    """Upsert pending inserts without deduplication; a repeated key or a NULL date
-    among them fails the job before anything is written."""
-    apply_job_conf(spark)
-    layers = Layers(new_workspace(spark, "legacy-merge"))
-    seed_harmonized(spark, layers, tables.harmonized(spark, folder))
-    target = read_harmonized_stored(spark, layers)
-    pending = M.pending_changes(tables.raw(spark, folder), tables.load_history(spark, folder), target)
-    checked = M.legacy_changes_checked(pending)
-    ts = as_timestamp_lit(now)
-    decided = checked.select("series_id", "data_date", "value", "_load_id", ts.alias("_written_at"))
-    empty = decided.limit(0)
-    PM.run_merge(spark, layers, decided, empty)
-    return read_harmonized(spark, layers)
+    """Upsert pending inserts without deduplication, each series on its own: one whose changes
+    repeat a date or have none stays as it was, and the others are merged."""
+    return merge_inserts_by_series(spark, folder, now)[0]
 
 
 def per_load_merge_replay(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,11 +128,11 @@ def interrupted_merge_recovery(spark: SparkSession, folder: str, now=DEFAULT_NOW
     the merge again; the result equals one uninterrupted merge."""
     layers = prepare_workspace(spark, folder, "recovery", series_buckets=series_buckets)
     raw, history = tables.raw(spark, folder), tables.load_history(spark, folder)
-    target = read_harmonized_stored(spark, layers)
-    pending = M.pending_changes(raw, history, target)
+    loads = PM.pending_loads(spark, layers, history)
+    pending = M.changes_of(raw, loads)
     ts = as_timestamp_lit(now)
     staging, years = PM.stage_merge(spark, layers, M.decide_changes(pending, written_at=ts),
-                                    M.null_date_inserts(pending, written_at=ts))
+                                    M.null_date_inserts(pending, written_at=ts), loads=loads)
     try:
         PM.commit_staged(spark, layers, staging, crash_after_partitions=years[:crash_after_years])
     except RuntimeError:
@@ -220,6 +227,8 @@ def merge_if_pending(spark: SparkSession, folder: str, last_merged: int | None =
     row = check.collect()[0]
     if run_merge and row["has_data"]:
         layers = prepare_workspace(spark, folder, "merge-if-pending")
+        if last_merged is not None:
+            PM.record_merged(spark, layers, history.filter(F.col("load_id") <= bound))
         PM.merge_pending(spark, layers, raw, history, now)
     return spark.createDataFrame([tuple(row)], check.schema)
 

@@ -45,23 +45,23 @@ def extract_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return P.extract_status_summary(tables.api_responses(spark, folder))
 
 
-def _load(spark: SparkSession, folder: str, name: str, strict: bool) -> tuple[Layers, DataFrame]:
+def load_stage(spark: SparkSession, folder: str, strict: bool = False) -> L.LoadResult:
+    """Load every staged data file into raw; return the appended rows and the rejected lines."""
     apply_job_conf(spark)
-    layers = Layers(new_workspace(spark, name))
-    rows = L.load_staged(spark, layers, tables.staged_files(spark, folder), DEFAULT_LOADED_AT,
+    layers = Layers(new_workspace(spark, "strict-load" if strict else "tolerant-load"))
+    return L.load_staged(spark, layers, tables.staged_files(spark, folder), DEFAULT_LOADED_AT,
                          strict=strict, known_history=tables.load_history(spark, folder))
-    return layers, rows
 
 
 def staged_csv_tolerant_load(spark: SparkSession, folder: str) -> DataFrame:
     """Append the valid lines of every staged data file to raw; bad lines are skipped
     and quarantined.  Returns the rows appended."""
-    return _load(spark, folder, "tolerant-load", strict=False)[1]
+    return load_stage(spark, folder).rows
 
 
 def staged_csv_strict_load(spark: SparkSession, folder: str) -> DataFrame:
-    """All-or-nothing load of every staged data file; one bad line fails it."""
-    return _load(spark, folder, "strict-load", strict=True)[1]
+    """Load every staged data file all or nothing: a bad line fails its file, not the others."""
+    return load_stage(spark, folder, strict=True).rows
 
 
 def staged_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -186,3 +186,28 @@ DAY_OVER_DAY_SCHEMA = T.StructType([
     T.StructField("previous_day_value", VALUE_TYPE),
     T.StructField("percent_difference", T.StringType()),
 ])
+
+
+def historical_context(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Each series' latest value against its whole history: extremes, quartiles that are values
+    of the series, and the share of its dates with a value up to the latest one.
+
+    Dates are counted per value first, so the running counts cover a series' distinct values
+    and not its dates.  Of several values on one date the greatest counts.
+    """
+    per_date = (df.filter(F.col("data_date").isNotNull() & F.col("value").isNotNull())
+                .groupBy(*keys, "data_date").agg(F.max("value").alias("value")))
+    per_value = per_date.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"), F.max("data_date").alias("_last"))
+    series = Window.partitionBy(*keys)
+    ranked = per_value.select(*keys, "value", "_last", F.sum("_n").over(series).alias("_all"),
+                              F.sum("_n").over(series.orderBy("value")).alias("_up_to"))
+
+    def quartile(k: int):
+        return F.min(F.when(F.col("_up_to") * 4 >= F.col("_all") * k, F.col("value")))
+
+    return ranked.groupBy(*keys).agg(
+        F.max("_all").alias("observations"), F.min("value").alias("min_value"),
+        quartile(1).alias("lower_quartile"), quartile(2).alias("median"), quartile(3).alias("upper_quartile"),
+        F.max("value").alias("max_value"), F.max("_last").alias("latest_date"),
+        F.max_by("value", "_last").alias("latest_value"),
+        (F.max_by("_up_to", "_last") / F.max("_all")).alias("percentile"))

@@ -35,14 +35,22 @@ def pending_loads(load_history: DataFrame, harmonized: DataFrame) -> DataFrame:
 
 def pending_changes(raw: DataFrame, load_history: DataFrame, harmonized: DataFrame) -> DataFrame:
     """Raw rows whose load was recorded after the last merge, with the load time."""
-    loads = pending_loads(load_history, harmonized)
+    return changes_of(raw, pending_loads(load_history, harmonized))
+
+
+def changes_of(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """The raw rows of the given loads, with the load time."""
     return raw.join(loads, raw["_load_id"] == loads["load_id"], "inner").drop("load_id")
 
 
+def merged_loads(load_history: DataFrame, harmonized: DataFrame) -> DataFrame:
+    """Loads recorded no later than the last merge."""
+    return load_history.filter(F.col("loaded_at") <= merge_watermark(harmonized))
+
+
 def last_merged_load(load_history: DataFrame, harmonized: DataFrame) -> Column:
     """Scalar subquery: the greatest load recorded no later than the last merge."""
-    wm = merge_watermark(harmonized)
-    return load_history.filter(F.col("loaded_at") <= wm).select(F.max("load_id")).scalar()
+    return merged_loads(load_history, harmonized).select(F.max("load_id")).scalar()
 
 
 def inserts_only(changes: DataFrame, action_col: str = "_action") -> DataFrame:
@@ -129,7 +137,8 @@ def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
     """Upsert decided changes into stored target rows (``series_id, data_date, value,
     created_date, _load_id``).  Every target row of a changed key takes the change's
     value and write time, even when NULL or equal; new keys are inserted; other rows,
-    NULL-date rows included, stay.  NULL-date inserts are appended.
+    NULL-date rows included, stay.  NULL-date inserts are appended unless the target has the
+    row from the same load, as when a load arrives in parts.
 
     The target is left-joined to the changes, and new keys are those that no target row
     matches.  Spark broadcasts the changes where they are small, and the target is then
@@ -154,16 +163,25 @@ def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
         new_keys.select(*on, "value", F.col("_written_at").alias("created_date"), "_load_id"))
     null_rows = inserts.select(*keys, "data_date", "value", F.col("_written_at").alias("created_date"),
                                "_load_id")
+    stored = (target.filter(F.col("data_date").isNull() & F.col("_load_id").isNotNull())
+              .select(*[F.col(k).alias(f"_s_{k}") for k in keys], F.col("value").alias("_s_value"),
+                      F.col("_load_id").alias("_s_load")))
+    same = [F.col(k) == F.col(f"_s_{k}") for k in keys] + [F.col("value").eqNullSafe(F.col("_s_value")),
+                                                           F.col("_load_id") == F.col("_s_load")]
+    null_rows = null_rows.join(stored, same, "left_anti")
     return merged.unionByName(null_rows)
 
 
-def legacy_changes_checked(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
-    """Insert changes taken as they are, without deduplication: a repeated
-    ``(keys, data_date)`` (exact repeats included) or a NULL date fails the job."""
+def split_by_repeated_keys(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> tuple[DataFrame, DataFrame]:
+    """Insert changes taken as they are, without deduplication, split by series.
+
+    A series that repeats a date (exact repeats included) or has a NULL date cannot be merged
+    at all.  Returns the changes of the other series, and one row per aborted series with the
+    first date at fault and its number of rows.
+    """
     counts = changes.groupBy(*keys, "data_date").agg(
-        F.count(F.lit(1)).alias("_n"), F.first("value").alias("value"),
-        F.max("_load_id").alias("_load_id"), F.max("loaded_at").alias("loaded_at"))
-    bad = F.col("data_date").isNull() | (F.col("_n") > 1)
-    message = F.lit("repeated source key or NULL date among the changes")
-    return counts.select(*keys, F.when(bad, F.raise_error(message).cast("date")).otherwise(F.col("data_date"))
-                         .alias("data_date"), "value", "_load_id", "loaded_at")
+        F.count(F.lit(1)).alias("source_rows"), F.first("value").alias("value"), F.max("_load_id").alias("_load_id"))
+    at_fault = counts.filter(F.col("data_date").isNull() | (F.col("source_rows") > 1))
+    first = F.min(F.struct("data_date", "source_rows"))
+    aborted = at_fault.groupBy(*keys).agg(first.alias("_first")).select(*keys, "_first.data_date", "_first.source_rows")
+    return counts.drop("source_rows").join(aborted.select(*keys), list(keys), "left_anti"), aborted

@@ -123,14 +123,13 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     if listing is not None:
         plan = L.files_to_load(listing, history)
         todo = listing.join(plan.filter("to_load").select("file_path"), "file_path", "left_semi")
-        rows = L.load_staged(spark, layers, todo, run_at, forced=False, known_history=history_before)
-        loaded = rows.count()
+        loaded = L.load_staged(spark, layers, todo, run_at, forced=False, known_history=history_before).rows.count()
 
     raw = raw_before.unionByName(read_raw(spark, layers))
     history = history_before.unionByName(read_load_history(spark, layers))
     # An unattended run does not stop on a load holding two values for one key: the
     # greatest value is merged and the keys are counted for follow-up.
-    conflicts = M.conflicting_keys(M.pending_changes(raw, history, read_harmonized_stored(spark, layers))).count()
+    conflicts = M.conflicting_keys(M.changes_of(raw, PM.pending_loads(spark, layers, history))).count()
     years = PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1), conflicts="greatest")
     steps = [
         ("series_planned", windows.count()),
@@ -144,6 +143,26 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     return spark.createDataFrame(steps, "step STRING, row_count BIGINT")
 
 
+def load_and_merge(spark: SparkSession, layers: Layers, staged: DataFrame, run_at: dt.datetime,
+                   tried_after: int | None = None) -> dict[str, int]:
+    """One run on a standing environment: load the files staged by ``run_at`` that its load
+    history lacks, then merge every raw row not merged yet.  A run that finds neither writes
+    nothing.  Of several values for one key in a load the greatest is merged."""
+    PM.recover(spark, layers)
+    present = staged.filter(F.col("modified_at") <= F.lit(run_at))
+    plan = L.files_to_load(present, read_load_history(spark, layers), tried_after).filter("to_load")
+    todo = present.join(plan.select("file_path"), "file_path", "left_semi")
+    files = todo.count()
+    rows = L.load_staged(spark, layers, todo, run_at, forced=False).rows.count() if files else 0
+    history = read_load_history(spark, layers)
+    waiting = M.changes_of(read_raw(spark, layers), PM.pending_loads(spark, layers, history)).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("series_id", "data_date").alias("keys")).first()
+    if waiting["rows"]:
+        PM.merge_pending(spark, layers, read_raw(spark, layers), history, run_at, conflicts="greatest")
+    return {"files_loaded": files, "rows_loaded": rows, "keys_merged": waiting["keys"],
+            "harmonized_rows": read_harmonized_stored(spark, layers).count()}
+
+
 def missed_weekdays(harmonized: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
     """Per active series with stored rows, each weekday after its last stored date up
     to the run day: one row per day to fetch."""

@@ -72,6 +72,10 @@ class Layers:
     def merge_commits(self) -> str:
         return self._p("_merge_commits")
 
+    @property
+    def merged_loads(self) -> str:
+        return self._p("_merged_loads")
+
     @property
     def stream_checkpoints(self) -> str:
         return self._p("_stream_checkpoints")
@@ -120,12 +124,13 @@ def read_load_history(spark: SparkSession, layers: Layers) -> DataFrame:
     return read_parquet_or_empty(spark, layers.load_history, LOAD_HISTORY_SCHEMA)
 
 
-def read_harmonized_stored(spark: SparkSession, layers: Layers) -> DataFrame:
-    """The stored harmonized table, partitioned by ``year``, with the ``_load_id`` of the
-    load that last wrote each row (NULL for rows written before load tracking)."""
+def read_harmonized_stored(spark: SparkSession, layers: Layers, path: str | None = None) -> DataFrame:
+    """The stored harmonized table (or a copy of its layout in ``path``), partitioned by
+    ``year``, with the ``_load_id`` of the load that last wrote each row (NULL for rows
+    written before load tracking)."""
     schema = T.StructType(list(HARMONIZED_SCHEMA.fields) + [T.StructField("_load_id", T.LongType())]
                           + _partition_fields(layers))
-    return read_parquet_or_empty(spark, layers.harmonized, schema)
+    return read_parquet_or_empty(spark, path or layers.harmonized, schema)
 
 
 def read_harmonized(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -142,6 +147,12 @@ def seed_harmonized(spark: SparkSession, layers: Layers, source: DataFrame) -> N
      .partitionBy(*layers.partition_cols).parquet(layers.harmonized))
 
 
+def seed_raw(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame) -> None:
+    """Create the raw table and its load history from existing ones."""
+    raw.select(*RAW_SCHEMA.names).write.parquet(layers.raw)
+    load_history.select(*LOAD_HISTORY_SCHEMA.names).write.parquet(layers.load_history)
+
+
 def seed_analytics(spark: SparkSession, layers: Layers) -> None:
     """Write the analytics table (the daily projection) from the stored harmonized table."""
     (read_harmonized_stored(spark, layers).select("series_id", "data_date", "value", *layers.partition_cols)

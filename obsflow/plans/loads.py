@@ -9,6 +9,7 @@ the returned rows are all read from it instead of re-parsing the files.
 from __future__ import annotations
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +21,23 @@ from obsflow.sources import staged as S
 LOADED, PARTIAL, FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
 
 
-class BadLinesError(ValueError):
-    """A strict load found lines it cannot load."""
+class LoadResult(NamedTuple):
+    """The rows a load appended and the lines it rejected, both read from the parsed lines."""
 
+    rows: DataFrame
+    rejects: DataFrame
 
-def files_to_load(staged: DataFrame, history: DataFrame) -> DataFrame:
+
+def files_to_load(staged: DataFrame, history: DataFrame, tried_after: int | None = None) -> DataFrame:
     """Per staged data file: ``to_load`` unless a load that did not fail already took the
     same path, size and modification time; ``last_load_id`` is the latest load of the
-    path whatever its outcome."""
+    path whatever its outcome.  Loads with an id above ``tried_after`` count even if they failed,
+    so that successive runs try a bad file once."""
     files = S.data_files(staged).select("file_path", "size_bytes", "modified_at")
-    done = (history.filter(F.col("status") != FAILED)
+    counts = F.col("status") != FAILED
+    if tried_after is not None:
+        counts = counts | (F.col("load_id") > tried_after)
+    done = (history.filter(counts)
             .select("file_path", F.col("file_size").alias("size_bytes"),
                     F.col("file_modified_at").alias("modified_at"))
             .distinct().withColumn("_done", F.lit(True)))
@@ -67,26 +75,23 @@ def next_load_id(used: DataFrame) -> int:
 
 def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_at=None,
                 strict: bool = False, forced: bool = True, work: str | None = None,
-                quarantine: bool = True, known_history: DataFrame | None = None) -> DataFrame:
+                quarantine: bool = True, known_history: DataFrame | None = None) -> LoadResult:
     """Load staged data files into raw.
 
     Tolerant (default): valid lines are appended and bad lines are skipped and written
-    to the quarantine folder.  Strict: every line is validated before anything is
-    written, and one bad line fails the whole load with an error naming it.
+    to the quarantine folder.  Strict: each file is all or nothing.  Every line is validated
+    before anything is written; a file with a bad line appends nothing and is recorded as
+    failed with 0 rows, and the other files load in full.
 
     New load ids follow the greatest id of the environment's load history and of
     ``known_history`` (loads recorded elsewhere), so the newest load always wins.
 
-    Returns the loaded rows: ``file_path, line_number, series_id, data_date, value``.
+    Returns the loaded rows (``file_path, line_number, series_id, data_date, value``) and the
+    rejected lines (``file_path, line_number, line, reason``), which name each failed file.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = work or f"{layers.work}/load-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     parsed = parse_to_work_table(spark, staged, f"{work}/parsed")
-    if strict:
-        bad = parsed.filter(~F.col("valid")).select("file_path", "line_number", "reason").limit(1).collect()
-        if bad:
-            b = bad[0]
-            raise BadLinesError(f"bad line {b['line_number']} in {b['file_path']}: {b['reason']}")
     # A load that stopped between raw and its history rows has used its ids too.  Its rows
     # stay without history, and so unmerged, while the retry gets ids of its own.
     history = (read_load_history(spark, layers).select("load_id")
@@ -95,7 +100,9 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
         history = history.unionByName(known_history.select("load_id"))
     files = assign_load_ids(spark, staged, next_load_id(history), f"{work}/files")
 
-    rows = S.valid_rows(parsed)
+    rows, rejects = S.valid_rows(parsed), S.rejected_lines(parsed)
+    if strict:
+        rows = rows.join(rejects.select("file_path").distinct(), "file_path", "left_anti")
     (rows.join(files.select("file_path", "_load_id"), on="file_path", how="inner")
      .select("series_id", "data_date", "value", "_load_id")
      .write.mode("append").parquet(layers.raw))
@@ -103,6 +110,8 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
     per_file = parsed.groupBy("file_path").agg(
         F.count(F.when(F.col("valid"), 1)).alias("rows_loaded"),
         F.count(F.when(~F.col("valid"), 1)).alias("errors_seen"))
+    if strict:
+        per_file = per_file.withColumn("rows_loaded", F.when(F.col("errors_seen") == 0, F.col("rows_loaded")).otherwise(0))
     status = (F.when(F.col("errors_seen") == 0, LOADED)
               .when(F.col("rows_loaded") > 0, PARTIAL).otherwise(FAILED))
     (files.join(per_file, on="file_path", how="left")
@@ -114,6 +123,6 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
              F.lit(forced).alias("forced"))
      .write.mode("append").parquet(layers.load_history))
 
-    if quarantine and not strict:
-        S.rejected_lines(parsed).write.mode("append").parquet(layers.quarantine)
-    return rows
+    if quarantine:
+        rejects.write.mode("append").parquet(layers.quarantine)
+    return LoadResult(rows, rejects)

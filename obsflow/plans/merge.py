@@ -51,8 +51,10 @@ def _partition_filter(cols: list[str], parts) -> "F.Column":
 
 
 def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
-                batch_id: str | None = None, weekly: bool = False) -> tuple[str, list]:
-    """Step 1: write the merged partitions holding changes to staging.
+                batch_id: str | None = None, weekly: bool = False,
+                loads: DataFrame | None = None) -> tuple[str, list]:
+    """Step 1: write the merged partitions holding changes to staging, with the ids of the
+    ``loads`` they come from.
 
     Returns the staging folder and the affected partitions.  The decided changes are
     first written to the staging folder, which cuts their lineage and lets the affected
@@ -78,6 +80,8 @@ def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts
      .partitionBy(*cols).parquet(f"{staging}/data"))
     if weekly:
         _stage_weekly(spark, layers, staging, keyed)
+    if loads is not None:
+        loads.select("load_id").write.mode("overwrite").parquet(f"{staging}/loads")
     fs.write_text(spark, f"{staging}/{READY}", json.dumps({"parts": parts, "weekly": weekly}))
     return staging, parts
 
@@ -88,7 +92,7 @@ def _stage_weekly(spark: SparkSession, layers: Layers, staging: str, keyed: Data
     weeks = keyed.select(*SERIES_KEYS, F.trunc("data_date", "week").alias("week_start")).distinct()
     weeks.write.mode("overwrite").parquet(f"{staging}/weeks")
     weeks = spark.read.parquet(f"{staging}/weeks")
-    staged = spark.read.parquet(f"{staging}/data")
+    staged = read_harmonized_stored(spark, layers, f"{staging}/data")
     # Only the years a changed week touches are read (a week spans at most two years);
     # the list is bounded by the calendar.
     touched = weeks.select(F.explode(F.array(F.year("week_start"), F.year(F.date_add("week_start", 6))))
@@ -139,7 +143,7 @@ def commit_staged(spark: SparkSession, layers: Layers, staging: str, crash_after
     analytics (and weekly) tables from it, then record the commit."""
     marker = json.loads(fs.read_text(spark, f"{staging}/{READY}") or "{}")
     if fs.exists(spark, f"{staging}/data"):
-        staged = spark.read.parquet(f"{staging}/data")
+        staged = read_harmonized_stored(spark, layers, f"{staging}/data")
         cols = layers.partition_cols
         if crash_after_partitions is not None:
             # Testing hook: overwrite only some partitions, then stop as a crash would.
@@ -155,6 +159,9 @@ def commit_staged(spark: SparkSession, layers: Layers, staging: str, crash_after
     if marker.get("weekly") and fs.exists(spark, f"{staging}/weekly"):
         (spark.read.parquet(f"{staging}/weekly").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("wyear").parquet(layers.weekly))
+    if fs.exists(spark, f"{staging}/loads"):
+        # A replay may record a load twice, which changes nothing.
+        spark.read.parquet(f"{staging}/loads").write.mode("append").parquet(layers.merged_loads)
     batch = staging.rstrip("/").split("/")[-1]
     fs.write_text(spark, f"{layers.merge_commits}/{batch}", json.dumps(marker))
 
@@ -177,7 +184,8 @@ def recover(spark: SparkSession, layers: Layers) -> list[str]:
 
 
 def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
-              batch_id: str | None = None, weekly: bool = False, keep_staging: bool = False) -> list:
+              batch_id: str | None = None, weekly: bool = False, keep_staging: bool = False,
+              loads: DataFrame | None = None) -> list:
     """Stage, commit and clean one merge; returns the affected partitions."""
     batch_id = batch_id or uuid.uuid4().hex
     if is_committed(spark, layers, batch_id):
@@ -187,7 +195,7 @@ def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts:
         # Staged by an earlier, interrupted run: replay it and leave its folder.
         commit_staged(spark, layers, staging)
         return json.loads(fs.read_text(spark, f"{staging}/{READY}"))["parts"]
-    staging, parts = stage_merge(spark, layers, decided, inserts, batch_id, weekly)
+    staging, parts = stage_merge(spark, layers, decided, inserts, batch_id, weekly, loads)
     if parts:
         commit_staged(spark, layers, staging)
     if not keep_staging:
@@ -196,15 +204,33 @@ def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts:
     return parts
 
 
+def record_merged(spark: SparkSession, layers: Layers, loads: DataFrame) -> None:
+    """Set the record of merged loads of an environment to the given ones."""
+    loads.select("load_id").write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(layers.merged_loads)
+
+
+def pending_loads(spark: SparkSession, layers: Layers, load_history: DataFrame) -> DataFrame:
+    """Loads that no merge of this environment has applied: ``load_id, loaded_at``.
+
+    Merged loads are recorded one by one, so neither run times nor the order of load times
+    decide what is pending.  An environment without that record takes the loads recorded up
+    to its last merge as merged, and keeps them.
+    """
+    if not fs.exists(spark, f"{layers.merged_loads}/_SUCCESS"):
+        record_merged(spark, layers, M.merged_loads(load_history, read_harmonized_stored(spark, layers)))
+    merged = spark.read.schema("load_id BIGINT").parquet(layers.merged_loads)
+    return load_history.select("load_id", "loaded_at").join(merged, "load_id", "left_anti")
+
+
 def merge_pending(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame,
                   now, weekly: bool = False, batch_id: str | None = None, conflicts: str = "top") -> list:
-    """Merge the raw rows loaded after the last merge into the stored harmonized table,
+    """Merge the raw rows of loads not merged yet into the stored harmonized table,
     writing ``created_date = now``.  Returns the affected years.  ``conflicts`` is
     passed to :func:`obsflow.operators.merge.decide_changes`."""
     recover(spark, layers)
-    target = read_harmonized_stored(spark, layers)
-    pending = M.pending_changes(raw, load_history, target)
+    loads = pending_loads(spark, layers, load_history)
+    pending = M.changes_of(raw, loads)
     ts = as_timestamp_lit(now)
     decided = M.decide_changes(pending, written_at=ts, conflicts=conflicts)
     inserts = M.null_date_inserts(pending, written_at=ts)
-    return run_merge(spark, layers, decided, inserts, batch_id=batch_id, weekly=weekly)
+    return run_merge(spark, layers, decided, inserts, batch_id=batch_id, weekly=weekly, loads=loads)

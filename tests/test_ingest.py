@@ -68,7 +68,7 @@ def test_new_loads_follow_recorded_loads(spark, tmp_path):
     folder = data_dir("sf0.001")
     layers = Layers(str(tmp_path / "env"))
     history = tables.load_history(spark, folder)
-    L.load_staged(spark, layers, tables.staged_files(spark, folder), known_history=history).count()
+    L.load_staged(spark, layers, tables.staged_files(spark, folder), known_history=history).rows.count()
     top = history.agg({"load_id": "max"}).collect()[0][0]
     new = read_load_history(spark, layers)
     assert new.agg({"load_id": "min"}).collect()[0][0] > top

@@ -105,9 +105,13 @@ def test_rejected_lines(spark, scale):
     assert_same_rows(got, bad)
 
 
-def test_strict_load_names_a_bad_line(spark):
-    with pytest.raises(Exception, match="bad line"):
-        J.staged_csv_strict_load(spark, data_dir("sf0.001"))
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_strict_load_takes_whole_files(spark, scale):
+    good, bad = py_parse(data_dir(scale))
+    failed = {r[0] for r in bad}
+    loaded = J.load_stage(spark, data_dir(scale), strict=True)
+    assert_same_rows(rows_of_spark(loaded.rows), [r for r in good if r[0] not in failed])
+    assert {r.file_path for r in loaded.rejects.collect()} == failed
 
 
 def _stage(spark, rows):
