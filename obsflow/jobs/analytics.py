@@ -78,8 +78,8 @@ def date_bounds(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_drill_down(spark: SparkSession, folder: str, year: int = 2024) -> DataFrame:
     """Monthly averages of one year, as the dashboard's drill-down shows them."""
     h = _harmonized(spark, folder)
-    # Filter before aggregating so that only that year's rows are read and grouped.
-    return A.monthly_average(h.filter(F.year("data_date") == year))
+    # A range of dates, unlike their year, is a filter that the scan can apply.
+    return A.monthly_average(h.filter(F.col("data_date").between(dt.date(year, 1, 1), dt.date(year, 12, 31))))
 
 
 def dashboard_filled_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,8 +89,7 @@ def dashboard_filled_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_n_filled(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
     """The last ``n`` days of each series' filled calendar."""
-    filled = FL.filled_calendar(_harmonized(spark, folder))
-    return A.latest_n(filled, n).select("series_id", "data_date", "value")
+    return FL.latest_filled(_harmonized(spark, folder), n).select("series_id", "data_date", "value")
 
 
 def preview_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:

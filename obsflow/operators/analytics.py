@@ -164,22 +164,6 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-def latest_n(df: DataFrame, n: int = 10, keys: Sequence[str] = SERIES_KEYS,
-             date_col: str = "data_date") -> DataFrame:
-    """The ``n`` rows with the greatest dates of each series (dates unique per series).
-
-    A top-n per series is found without a full sort of the series: each year's rows are
-    ranked in their own (series, year) window, then only the last ``n`` of every year
-    compete in a second ranking, which holds at most ``n`` rows per year.
-    """
-    seg = F.year(F.col(date_col))
-    w1 = Window.partitionBy(*keys, seg).orderBy(F.col(date_col).desc())
-    local = df.withColumn("_r1", F.row_number().over(w1)).filter(F.col("_r1") <= n)
-    w2 = Window.partitionBy(*keys).orderBy(F.col(date_col).desc())
-    return (local.withColumn("_r2", F.row_number().over(w2)).filter(F.col("_r2") <= n)
-            .drop("_r1", "_r2"))
-
-
 DAY_OVER_DAY_SCHEMA = T.StructType([
     T.StructField("date", T.DateType()),
     T.StructField("current_value", VALUE_TYPE),

@@ -34,3 +34,21 @@ def filled_calendar(df: DataFrame, keys: Sequence[str] = SERIES_KEYS,
                     F.explode(F.sequence(F.col("_day"), until)).alias(date_col))
     return out.select(*keys, date_col, value_col,
                       (F.col(date_col) == F.col("_day")).alias("observed"))
+
+
+def latest_filled(df: DataFrame, n: int = 10, keys: Sequence[str] = SERIES_KEYS,
+                  date_col: str = "data_date", value_col: str = "value") -> DataFrame:
+    """The last ``n`` days of each series' filled calendar, without filling the days before.
+
+    All earlier rows of a series are first reduced to one, on the day before these ``n``,
+    that holds their last non-NULL value.
+    """
+    dated = df.filter(F.col(date_col).isNotNull()).select(*keys, date_col, value_col)
+    tail = dated.groupBy(*keys).agg(F.date_sub(F.max(date_col), n).alias("_before"))
+    # Later dates rank higher, and greater values within a date; NULL values have no rank.
+    rank = F.unix_date(date_col).cast("decimal(12,2)") * 10_000 + F.col(value_col)
+    recent = (dated.join(tail, list(keys))
+              .groupBy(*keys, "_before", F.greatest(date_col, "_before").alias(date_col))
+              .agg(F.max_by(value_col, rank).alias(value_col)))
+    filled = filled_calendar(recent, [*keys, "_before"], date_col, value_col)
+    return filled.filter(F.col(date_col) > F.col("_before")).drop("_before")

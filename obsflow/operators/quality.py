@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow import SERIES_KEYS
@@ -121,23 +121,22 @@ def raw_revision_summary(raw: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
     whether it was revised, and the first and latest value.  When one load holds
     several values for a date, its greatest non-NULL value is taken.
 
-    Rows are shuffled once, by (series, date); every later aggregation and the final
-    join group by a superset of those columns and run inside that partitioning.  A
-    (series, date) holds at most one row per delivery, so no task gets a hot series.
+    Raw is read once and shuffled once, by (series, date): every later step groups by a
+    superset of those columns and runs inside that partitioning.  A (series, date) holds
+    at most one row per delivery, so no task gets a hot series.
     """
-    v = F.col("value")
-    d = raw.filter(F.col("data_date").isNotNull()).repartition(*keys, "data_date")
-    per_load = (d.groupBy(*keys, "data_date", "_load_id")
-                .agg(F.count(F.lit(1)).alias("_n"), F.max(v).alias("_top")))
-    loads = per_load.groupBy(*keys, "data_date").agg(
-        F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("loads"),
+    day = [*keys, "data_date"]
+    counted = (raw.filter(F.col("data_date").isNotNull()).repartition(*day)
+               .groupBy(*day, "value", "_load_id").agg(F.count(F.lit(1)).alias("_n")))
+    # Each value counts as new in the first load that holds it.
+    by_load = Window.partitionBy(*day, "value").orderBy("_load_id")
+    per_load = (counted.withColumn("_new", (F.row_number().over(by_load) == 1).cast("long"))
+                .groupBy(*day, "_load_id")
+                .agg(F.sum("_n").alias("_n"), F.sum("_new").alias("_new"), F.max("value").alias("_top")))
+    return per_load.groupBy(*day).agg(
+        F.sum("_n").alias("deliveries"), F.count(F.lit(1)).alias("loads"), F.sum("_new").alias("distinct_values"),
+        (F.sum("_new") > 1).alias("revised"),
         F.min_by("_top", "_load_id").alias("first_value"), F.max_by("_top", "_load_id").alias("latest_value"))
-    values = (d.groupBy(*keys, "data_date", "value").agg(F.lit(1).alias("_one"))
-              .groupBy(*keys, "data_date").agg(F.count(F.lit(1)).alias("distinct_values")))
-    g = loads.join(values, on=[*keys, "data_date"], how="inner")
-    return g.select(*keys, "data_date", F.col("deliveries").cast("long").alias("deliveries"), "loads",
-                    F.col("distinct_values").cast("long").alias("distinct_values"),
-                    (F.col("distinct_values") > 1).alias("revised"), "first_value", "latest_value")
 
 
 def stale_file_reloads(load_history: DataFrame, raw: DataFrame) -> DataFrame:

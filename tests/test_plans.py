@@ -36,7 +36,13 @@ def test_aggregations_are_hash_based(spark):
         assert "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("job", [analytics.current_vs_previous, quality.date_gaps], ids=lambda j: j.__name__)
+def test_drill_down_filters_dates_in_the_scan(spark):
+    plan = _plan(analytics.monthly_drill_down(spark, data_dir("sf0.001"), 2024))
+    assert "GreaterThanOrEqual(data_date,2024-01-01)" in plan
+
+
+@pytest.mark.parametrize("job", [analytics.current_vs_previous, quality.date_gaps, quality.raw_revision_summary],
+                         ids=lambda j: j.__name__)
 def test_order_dependent_views_scan_and_shuffle_once(spark, job):
     plan = _plan(job(spark, data_dir("sf0.001"))).split("== Initial Plan ==")[-1]
     assert plan.count("FileScan") == 1
