@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from obsflow import SERIES_KEYS
 from obsflow.functions.dates import as_date_lit, month_abbrev, week_start
@@ -164,14 +163,6 @@ def preview(df: DataFrame, n: int = 5) -> DataFrame:
     return df.limit(n)
 
 
-DAY_OVER_DAY_SCHEMA = T.StructType([
-    T.StructField("date", T.DateType()),
-    T.StructField("current_value", VALUE_TYPE),
-    T.StructField("previous_day_value", VALUE_TYPE),
-    T.StructField("percent_difference", T.StringType()),
-])
-
-
 def historical_context(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Each series' latest value against its whole history: extremes, quartiles that are values
     of the series, and the share of its dates with a value up to the latest one.
