@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.llm.contamination import find_benchmark_passages
-from obsflow.llm.language import UNKNOWN, learn_languages
+from obsflow.llm.language import UNKNOWN, has_letter, learn_languages
 from obsflow.llm.simhash import keep_one_of_each
 from obsflow.llm.storage import saved
 from obsflow.llm.substrings import remove_repeated_passages
@@ -18,8 +18,12 @@ from obsflow.llm.tokens import encode_documents
 
 
 def with_a_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: those without a letter."""
-    judged = docs.withColumn("_found", learn_languages(docs).predict(F.col("text")))
+    """Drop documents that are in no language: those without a letter.  Without labels to learn
+    languages from, all others are kept too."""
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.filter(has_letter(F.col("text")))
+    judged = docs.withColumn("_found", model.predict(F.col("text")))
     return judged.filter(F.col("_found.language") != UNKNOWN).select(docs.columns)
 
 

@@ -130,6 +130,16 @@ def learn_languages(labelled: DataFrame, text: str = "text", language: str = "la
     return LanguageModel([row["language"] for row in sums], vectors / np.maximum(1, np.linalg.norm(vectors, axis=1, keepdims=True)))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for NULL."""
+
+    @F.arrow_udf("boolean")
+    def found(texts: pa.Array) -> pa.Array:
+        return pa.array([any(map(str.isalpha, t.as_py() or "")) for t in texts], pa.bool_())
+
+    return found(text)
+
+
 def hash_part(key: str, parts: int) -> Column:
     """A fixed division of rows into parts by the CRC-32 of a key's text."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % parts

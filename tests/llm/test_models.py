@@ -6,6 +6,7 @@ import os
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from obsflow.llm import chats, language, licenses, scoring, search, urls
 
 
@@ -27,6 +28,12 @@ def test_language_without_labels(spark):
     assert none.select(language.learn_languages(none).predict(F.col("text")).alias("p")).first().p.language == "und"
 
 
+def test_documents_without_labels_are_kept(spark):
+    rows = [(1, "some text", None), (2, "漢字", None), (3, "12 !?", None), (4, "", None), (5, None, None)]
+    kept = corpus_pipeline.with_a_language(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 2]
+
+
 def test_scores_beat_the_unigram_model_and_sum_to_the_likelihood(spark):
     scored = scoring.score_texts(documents(spark).withColumn("new", language.hash_part("doc_id", 7) == 2), ~F.col("new"))
     held_out = scored.filter("new").agg(F.sum("score"), F.sum("base_score")).first()
