@@ -104,3 +104,25 @@ def test_licences_are_inherited_from_the_nearest_directory(spark):
     found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string"))
     assert {r.path: r.license for r in found.collect()} == {
         "LICENSE": "MIT", "a/b.py": "MIT", "a/c/LICENSE.txt": "CC-BY-NC-4.0", "a/c/d/e.py": "CC-BY-NC-4.0", "a/c/f.py": "Apache-2.0", None: None}
+
+
+def test_licence_files_are_known_by_their_full_text(spark):
+    texts = {name: f"{name} License\n\nCopyright (c) 2020 Some One\n\n{text}" for name, text in licenses.license_texts()}
+    files = [(f"{name}/LICENSE", text) for name, text in texts.items()] + [(f"{name}/src/a.py", "code") for name in texts]
+    found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string")).collect()
+    assert len(found) == 2 * len(texts) > 60
+    assert all(r.license == r.path.split("/")[0] and r.licensed_by == f"{r.license}/LICENSE" for r in found)
+
+
+def test_licence_versions_in_headers_and_unrecognised_licence_files(spark):
+    header = """# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation; either version 2 of the License, or
+# (at your option) any later version."""
+    files = [("LICENSE", "Released under the MIT License."), ("a.c", "GNU General Public License, version 2"), ("b.c", header),
+             ("own/LICENSE", "You may look at this but not use it."), ("own/c.c", "code"), ("own/deep/d.c", None),
+             ("tool/license.py", "code"), ("tool/e.c", "code")]
+    found = licenses.find_licenses(spark.createDataFrame(files, "path string, text string"))
+    assert {r.path: (r.license, r.licensed_by) for r in found.collect()} == {
+        "LICENSE": ("MIT", "LICENSE"), "a.c": ("GPL-2.0", "a.c"), "b.c": ("GPL-2.0", "b.c"),
+        "own/LICENSE": (None, None), "own/c.c": (None, None), "own/deep/d.c": (None, None),
+        "tool/license.py": ("MIT", "LICENSE"), "tool/e.c": ("MIT", "LICENSE")}
