@@ -31,9 +31,9 @@ ROUNDS = 2
 OWN_SYMBOLS = 20_000
 BROADCAST_WORDS = 200_000
 ENDINGS = 256
-SEED_TEXTS = 400  # training texts from which the first guess of the states is made
 SEGMENT = 256  # tokens; training cuts longer texts, scoring does not
 SMOOTHING = 100.0
+STATE_NAMES = [f"s{k}" for k in range(STATES)]
 WORDS_HELD = 500_000
 END = b""  # the token after a text's last word; no word is empty
 
@@ -170,20 +170,31 @@ def cut_segments(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield padded, lengths
 
 
-def first_model(texts: list[np.ndarray], unigram: np.ndarray) -> HiddenMarkovModel:
-    """States that each prefer the symbols of some texts, the seeds of which are unlike each other."""
-    used = np.unique(np.concatenate([*texts, np.zeros(1, np.int32)]))
-    usage = np.array([np.bincount(np.searchsorted(used, t), minlength=len(used)) for t in texts]).reshape(len(texts), len(used))
-    unit = np.sqrt(usage / np.maximum(1, usage.sum(axis=1, keepdims=True)))
-    likeness = np.zeros((len(texts), 0))
-    while likeness.shape[1] < min(STATES, len(texts)):
-        seed = int(likeness.max(axis=1).argmin()) if likeness.shape[1] else int(usage.sum(axis=1).argmax())
-        likeness = np.column_stack([likeness, unit @ unit[seed]])
-    emissions = np.tile(unigram[:, None], (1, STATES))
-    for state in range(likeness.shape[1]):
-        counts = usage[likeness.argmax(axis=1) == state].sum(axis=0)
-        emissions[:, state] *= 0.5
-        emissions[used, state] += 0.5 * counts / max(1, counts.sum())
+def first_state(words: list[bytes]) -> int:
+    """The state a text is dealt to at first, by the word of lowest hash: texts that share many
+    words often share that one, and copies always do."""
+    return min(map(crc32, words[:-1]), default=0) % STATES
+
+
+def dealt_counts(vocabulary: Broadcast):
+    """How often each symbol occurs in the texts of a partition dealt to each state."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((vocabulary.value.n_symbols, STATES))
+        for batch in batches:
+            for text in batch.column(0):
+                words = tokens_of(text.as_py())
+                np.add.at(counts[:, first_state(words)], vocabulary.value.look_up(words)[1], 1)
+        symbols = np.flatnonzero(counts.sum(axis=1)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays([pa.array(symbols), *map(pa.array, counts[symbols].T)], ["symbol", *STATE_NAMES])
+
+    return run
+
+
+def first_model(symbols: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> HiddenMarkovModel:
+    """States that each prefer the symbols of the texts dealt to them."""
+    emissions = np.tile(unigram[:, None], (1, STATES)) / 2
+    emissions[symbols] += counts / np.maximum(1, counts.sum(axis=0)) / 2
     emissions /= emissions.sum(axis=0)
     stay = 0.9
     return HiddenMarkovModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - stay) / STATES) + stay * np.eye(STATES), emissions)
@@ -204,7 +215,7 @@ def partition_counts(model: Broadcast, vocabulary: Broadcast):
             emitted = np.flatnonzero(total[2].sum(axis=1))
             symbol = np.concatenate([emitted, -1 - np.arange(STATES + 1)]).astype(np.int32)
             counts = np.concatenate([total[2][emitted], total[1], total[0][None]])
-            yield pa.RecordBatch.from_arrays([pa.array(symbol), *map(pa.array, counts.T)], ["symbol", *(f"s{k}" for k in range(STATES))])
+            yield pa.RecordBatch.from_arrays([pa.array(symbol), *map(pa.array, counts.T)], ["symbol", *STATE_NAMES])
 
     return run
 
@@ -217,16 +228,17 @@ def train(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> Hidden
     unigram[:len(own)] += own
     unigram[OWN_SYMBOLS:] += 10 ** vocabulary.class_log_total
     unigram /= unigram.sum()
-    column = texts.columns[0]
-    seeds = texts.orderBy(F.xxhash64(column)).limit(SEED_TEXTS).collect()
-    model = first_model([vocabulary.look_up(tokens_of(r[0]))[1] for r in seeds], unigram)
-    names = [f"s{k}" for k in range(STATES)]
+    schema = ", ".join(["symbol int", *(f"{n} double" for n in STATE_NAMES)])
+
+    def summed(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        rows = counted.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in STATE_NAMES]).toArrow()
+        return rows["symbol"].to_numpy(), np.column_stack([rows[n].to_numpy() for n in STATE_NAMES])
+
+    model = first_model(*summed(texts.mapInArrow(dealt_counts(shared), schema)), unigram)
     for _ in range(ROUNDS):
-        counted = texts.mapInArrow(partition_counts(spark.sparkContext.broadcast(model), shared), ", ".join(["symbol int", *(f"{n} double" for n in names)]))
-        rows = counted.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
-        if not rows.num_rows:
+        symbol, counts = summed(texts.mapInArrow(partition_counts(spark.sparkContext.broadcast(model), shared), schema))
+        if not len(symbol):
             break
-        symbol, counts = rows["symbol"].to_numpy(), np.column_stack([rows[n].to_numpy() for n in names])
         emissions = SMOOTHING * np.tile(unigram[:, None], (1, STATES))
         emissions[symbol[symbol >= 0]] += counts[symbol >= 0]
         inner = counts[symbol < 0][np.argsort(-symbol[symbol < 0])]

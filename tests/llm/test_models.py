@@ -126,3 +126,15 @@ def test_licence_versions_in_headers_and_unrecognised_licence_files(spark):
         "LICENSE": ("MIT", "LICENSE"), "a.c": ("GPL-2.0", "a.c"), "b.c": ("GPL-2.0", "b.c"),
         "own/LICENSE": (None, None), "own/c.c": (None, None), "own/deep/d.c": (None, None),
         "tool/license.py": ("MIT", "LICENSE"), "tool/e.c": ("MIT", "LICENSE")}
+
+
+def test_copies_of_one_text_leave_the_states_apart(spark):
+    rng = np.random.default_rng(3)
+    texts = spark.createDataFrame([(" ".join(f"w{k}" for k in rng.integers(0, 300, 30)),) for _ in range(200)], "text string")
+    lowest = texts.orderBy(F.xxhash64("text")).limit(1)
+    texts = texts.union(lowest.crossJoin(spark.range(1000)).select("text"))
+    words = texts.mapInArrow(scoring.count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    vocabulary = scoring.learn_vocabulary(words)
+    model = scoring.train(texts, vocabulary, spark.sparkContext.broadcast(vocabulary))
+    gaps = [abs(model.emissions[:, a] - model.emissions[:, b]).sum() for a in range(scoring.STATES) for b in range(a)]
+    assert min(gaps) > 0.01
