@@ -1,25 +1,22 @@
 """Language-model scores of texts with a hidden Markov model.
 
-The model emits symbols: each of the most frequent words has its own, and all others share
-one for each class of word endings.  Baum-Welch counts, summed over the partitions of the
-training texts, train it; the scaled forward recursion then gives a text's exact likelihood.
-A word that shares its symbol adds its own probability within the class, from its exact
-count in the whole corpus.  Counts of frequent words are broadcast (a fixed number of them);
-those of all other words are joined.
+The model emits words, each with its own probability in every state.  The table of words
+grows with the corpus and is never held whole: texts are packed into blocks, and each
+block is joined with the rows of the words that occur in it.  Baum-Welch counts, summed by
+word over all blocks, train the model; the scaled forward recursion then gives a text's
+exact likelihood.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
-from math import log10
+from itertools import count
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +25,10 @@ from obsflow.llm.storage import saved
 
 STATES = 8
 ROUNDS = 2
-OWN_SYMBOLS = 20_000
-BROADCAST_WORDS = 200_000
-ENDINGS = 256
 SEGMENT = 256  # tokens; training cuts longer texts, scoring does not
 SMOOTHING = 100.0
 STATE_NAMES = [f"s{k}" for k in range(STATES)]
-WORDS_HELD = 500_000
+BLOCK_TOKENS = 4_000_000
 END = b""  # the token after a text's last word; no word is empty
 
 
@@ -45,72 +39,58 @@ def tokens_of(text: str | None) -> list[bytes]:
     return words
 
 
-def ending_class(word: bytes) -> int:
-    return crc32(word[-2:]) % ENDINGS
+def first_state(words: list[bytes]) -> int:
+    """The state a text is dealt to at first, by the word of lowest hash: texts that share many
+    words often share that one, and copies always do."""
+    return min(map(crc32, words[:-1]), default=0) % STATES
 
 
-def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Token counts of a partition, handed on whenever many different ones are held."""
-    counts: Counter[bytes] = Counter()
+BLOCK_SCHEMA = ("block long, rows array<long>, trains array<boolean>, lengths array<int>, tokens array<int>, words array<binary>, "
+                + ", ".join(f"{s} array<int>" for s in STATE_NAMES))
 
-    def held() -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
-    for batch in batches:
-        for text in batch.column(0):
-            counts.update(tokens_of(text.as_py()))
-            if len(counts) >= WORDS_HELD:
-                yield held()
-                counts.clear()
-    yield held()
+def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts (``_row, _trains, text``) in blocks, named by their first row: for each text its row,
+    whether it trains, and its length; all tokens as places in the block's list of words; and
+    how often each word occurs in the training texts dealt to each state."""
+    rows: list[int] = []
+    trains: list[bool] = []
+    texts: list[np.ndarray] = []
+    dealt: list[int] = []
+    places: dict[bytes, int] = defaultdict(count().__next__)
+    held = 0
 
+    def block() -> pa.RecordBatch:
+        counts = np.zeros((STATES, len(places)), np.int32)
+        for text, trained, state in zip(texts, trains, dealt):
+            if trained:
+                np.add.at(counts[state], text, 1)
+        columns = [rows, trains, [len(t) for t in texts], np.concatenate(texts), list(places), *counts]
+        kinds = [pa.int64(), pa.bool_(), pa.int32(), pa.int32(), pa.binary(), *[pa.int32()] * STATES]
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c, k)) for c, k in zip(columns, kinds)]
+        return pa.RecordBatch.from_arrays([pa.array(rows[:1], pa.int64()), *lists], ["block", "rows", "trains", "lengths", "tokens", "words", *STATE_NAMES])
 
-@dataclass
-class Vocabulary:
-    """The most frequent words, by rank, with their counts and symbols, and totals of all words."""
-
-    ranks: dict[bytes, int]
-    counts: np.ndarray  # one 0 more at the end, for words that have no rank
-    symbols: np.ndarray
-    tokens: int
-    distinct: int
-    class_log_total: np.ndarray  # log10 of what a class's word probabilities are divided by
-
-    @property
-    def n_symbols(self) -> int:
-        return OWN_SYMBOLS + ENDINGS
-
-    def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The rank (-1 for none) and the symbol of each word."""
-        ranks = np.fromiter(map(self.ranks.get, words, repeat(-1)), np.int32, len(words))
-        symbols = self.symbols[ranks]
-        others = np.flatnonzero(ranks < 0)
-        symbols[others] = [OWN_SYMBOLS + ending_class(words[k]) for k in others]
-        return ranks, symbols
-
-
-def learn_vocabulary(words: DataFrame) -> Vocabulary:
-    """Totals and the most frequent of ``words`` (``word, n``, one row for each word)."""
-    total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.orderBy(F.desc("n"), "word").limit(BROADCAST_WORDS).toArrow()
-    ranked, counts = frequent["word"].to_pylist(), frequent["n"].to_numpy()
-    symbols = np.arange(len(ranked) + 1, dtype=np.int32)
-    symbols[OWN_SYMBOLS:-1] = [OWN_SYMBOLS + ending_class(w) for w in ranked[OWN_SYMBOLS:]]
-    ending = F.crc32(F.substring("word", -2, 2)) % ENDINGS
-    in_class = words.groupBy(ending.alias("ending")).agg(F.sum("n").alias("n"), F.count("*").alias("distinct")).collect()
-    size = np.ones(ENDINGS)  # one more for words never seen
-    for row in in_class:
-        size[row["ending"]] += row["n"] + row["distinct"]
-    for word, n in zip(ranked[:OWN_SYMBOLS], counts.tolist()):
-        size[ending_class(word)] -= n + 1
-    return Vocabulary({w: k for k, w in enumerate(ranked)}, np.append(counts, 0), symbols, total[0], total[1], np.log10(size))
+    for batch in batches:
+        for row, trained, text in zip(*batch.columns):
+            words = tokens_of(text.as_py())
+            rows.append(row.as_py())
+            trains.append(bool(trained.as_py()))
+            texts.append(np.fromiter(map(places.__getitem__, words), np.int32, len(words)))
+            dealt.append(first_state(words))
+            held += len(words)
+            if held >= BLOCK_TOKENS:
+                yield block()
+                rows, trains, texts, dealt, held = [], [], [], [], 0
+                places = defaultdict(count().__next__)
+    if rows:
+        yield block()
 
 
 @dataclass
 class HiddenMarkovModel:
     start: np.ndarray  # by state
     moves: np.ndarray  # from state, to state
-    emissions: np.ndarray  # by symbol, state
+    emissions: np.ndarray  # by word of a block, state
 
     def log_likelihoods(self, texts: list[np.ndarray]) -> np.ndarray:
         """log10 of each symbol sequence's probability, by the scaled forward recursion over
@@ -170,109 +150,111 @@ def cut_segments(texts: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarr
         yield padded, lengths
 
 
-def first_state(words: list[bytes]) -> int:
-    """The state a text is dealt to at first, by the word of lowest hash: texts that share many
-    words often share that one, and copies always do."""
-    return min(map(crc32, words[:-1]), default=0) % STATES
+@dataclass
+class Parameters:
+    """What all blocks share of a model: a few numbers for each state, and totals of training."""
+
+    start: np.ndarray
+    moves: np.ndarray
+    totals: np.ndarray  # expected tokens by state
+    tokens: int
+    distinct: int
+
+    def of_block(self, words: pa.Table, size: int) -> tuple[HiddenMarkovModel, np.ndarray, np.ndarray]:
+        """The model for the ``size`` words of a block, with their training counts and unigram
+        probabilities.  A state's counts are smoothed by a share of one for each word and one
+        unknown word, and by the unigram probabilities."""
+        place, n, counts = words["place"].to_numpy(), np.zeros(size), np.zeros((size, STATES))
+        n[place] = words["n"].to_numpy()
+        for state, name in enumerate(STATE_NAMES):
+            counts[place, state] = words[name].to_numpy()
+        unigram = (n + 1) / (self.tokens + self.distinct + 1)
+        emissions = counts + 1 / STATES + SMOOTHING * unigram[:, None]
+        return HiddenMarkovModel(self.start, self.moves, emissions / (self.totals + (self.distinct + 1) / STATES + SMOOTHING)), n, unigram
+
+
+def listed(block: pa.Table, name: str) -> pa.Array:
+    """The elements of a list column of a block's one row."""
+    return block[name].combine_chunks().flatten()
+
 
+def texts_of(block: pa.Table) -> list[np.ndarray]:
+    lengths = listed(block, "lengths").to_numpy()
+    return np.split(listed(block, "tokens").to_numpy(), np.cumsum(lengths)[:-1])
 
-def dealt_counts(vocabulary: Broadcast):
-    """How often each symbol occurs in the texts of a partition dealt to each state."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((vocabulary.value.n_symbols, STATES))
-        for batch in batches:
-            for text in batch.column(0):
-                words = tokens_of(text.as_py())
-                np.add.at(counts[:, first_state(words)], vocabulary.value.look_up(words)[1], 1)
-        symbols = np.flatnonzero(counts.sum(axis=1)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays([pa.array(symbols), *map(pa.array, counts[symbols].T)], ["symbol", *STATE_NAMES])
+COUNT_SCHEMA = "word binary, part int, " + ", ".join(f"{s} float" for s in STATE_NAMES)
+
+
+def count_block(parameters: Parameters):
+    """The Baum-Welch counts of a block's training texts: a row for each word, and without a word
+    one for the moves from each state and a last one for the first states."""
+
+    def run(block: pa.Table, words: pa.Table) -> pa.Table:
+        names = listed(block, "words")
+        model = parameters.of_block(words, len(names))[0]
+        texts = [t for t, trained in zip(texts_of(block), listed(block, "trains").to_pylist()) if trained]
+        start, moves, emitted = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((len(names), STATES))
+        for segments, lengths in cut_segments(texts):
+            for total, more in zip((start, moves, emitted), model.expected_counts(segments, lengths)):
+                total += more
+        used = np.flatnonzero(emitted.sum(axis=1))
+        word = pa.concat_arrays([names.take(pa.array(used)), pa.nulls(STATES + 1, pa.binary())])
+        part = np.concatenate([np.zeros(len(used), np.int32), np.arange(STATES + 1, dtype=np.int32)])
+        counts = np.concatenate([emitted[used], moves, start[None]])
+        return pa.table([word, pa.array(part), *map(pa.array, counts.T.astype(np.float32))], ["word", "part", *STATE_NAMES])
 
     return run
 
 
-def first_model(symbols: np.ndarray, counts: np.ndarray, unigram: np.ndarray) -> HiddenMarkovModel:
-    """States that each prefer the symbols of the texts dealt to them."""
-    emissions = np.tile(unigram[:, None], (1, STATES)) / 2
-    emissions[symbols] += counts / np.maximum(1, counts.sum(axis=0)) / 2
-    emissions /= emissions.sum(axis=0)
-    stay = 0.9
-    return HiddenMarkovModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - stay) / STATES) + stay * np.eye(STATES), emissions)
-
-
-def partition_counts(model: Broadcast, vocabulary: Broadcast):
-    """The Baum-Welch counts of a partition: one row for each symbol it emits, each state's
-    moves (symbols -1 - state) and the first states (-1 - STATES)."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = [0, 0, 0]
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                texts = [vocabulary.value.look_up(tokens_of(t.as_py()))[1] for t in batch.column(0)[start:start + 1000]]
-                for segments, lengths in cut_segments(texts):
-                    total = [a + b for a, b in zip(total, model.value.expected_counts(segments, lengths))]
-        if isinstance(total[2], np.ndarray):
-            emitted = np.flatnonzero(total[2].sum(axis=1))
-            symbol = np.concatenate([emitted, -1 - np.arange(STATES + 1)]).astype(np.int32)
-            counts = np.concatenate([total[2][emitted], total[1], total[0][None]])
-            yield pa.RecordBatch.from_arrays([pa.array(symbol), *map(pa.array, counts.T)], ["symbol", *STATE_NAMES])
+SCORE_SCHEMA = "_row long, n_tokens long, n_known long, base_score double, score double"
+
+
+def score_block(parameters: Parameters):
+    """The scores of all texts of a block."""
+
+    def run(block: pa.Table, words: pa.Table) -> pa.Table:
+        model, n, unigram = parameters.of_block(words, len(listed(block, "words")))
+        texts = texts_of(block)
+        logs = np.log10(unigram)
+        return pa.table([listed(block, "rows"), pa.array([len(t) for t in texts], pa.int64()),
+                         pa.array([int(np.count_nonzero(n[t])) for t in texts], pa.int64()), pa.array([float(logs[t].sum()) for t in texts]),
+                         pa.array(model.log_likelihoods(texts))], ["_row", "n_tokens", "n_known", "base_score", "score"])
 
     return run
 
 
-def train(texts: DataFrame, vocabulary: Vocabulary, shared: Broadcast) -> HiddenMarkovModel:
-    """Fit the model to a one-column DataFrame of texts, all of them in every round."""
-    spark = texts.sparkSession
-    unigram = np.ones(vocabulary.n_symbols)
-    own = vocabulary.counts[:-1][:OWN_SYMBOLS]
-    unigram[:len(own)] += own
-    unigram[OWN_SYMBOLS:] += 10 ** vocabulary.class_log_total
-    unigram /= unigram.sum()
-    schema = ", ".join(["symbol int", *(f"{n} double" for n in STATE_NAMES)])
-
-    def summed(counted: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        rows = counted.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in STATE_NAMES]).toArrow()
-        return rows["symbol"].to_numpy(), np.column_stack([rows[n].to_numpy() for n in STATE_NAMES])
-
-    model = first_model(*summed(texts.mapInArrow(dealt_counts(shared), schema)), unigram)
-    for _ in range(ROUNDS):
-        symbol, counts = summed(texts.mapInArrow(partition_counts(spark.sparkContext.broadcast(model), shared), schema))
-        if not len(symbol):
-            break
-        emissions = SMOOTHING * np.tile(unigram[:, None], (1, STATES))
-        emissions[symbol[symbol >= 0]] += counts[symbol >= 0]
-        inner = counts[symbol < 0][np.argsort(-symbol[symbol < 0])]
-        moves, start = inner[:STATES] + 1 / STATES, inner[STATES] + 1 / STATES
-        model = HiddenMarkovModel(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emissions / emissions.sum(axis=0))
-    return model
-
-
-def score_known(text: Column, model: Broadcast, vocabulary: Broadcast) -> Column:
-    """What the broadcast words tell of a text's scores, and the words left to look up."""
-
-    @F.arrow_udf("n_tokens long, n_known long, base double, score double, words array<binary>")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = vocabulary.value
-        base_total = log10(known.tokens + known.distinct + 1)
-        log_counts = np.log10(known.counts + 1)
-        for texts in batches:
-            columns: list[list] = [[], [], [], [], []]
-            sequences = []
-            for text in texts:
-                words = tokens_of(text.as_py())
-                ranks, symbols = known.look_up(words)
-                shared = symbols >= OWN_SYMBOLS
-                within = log_counts[ranks[shared]].sum() - known.class_log_total[symbols[shared] - OWN_SYMBOLS].sum()
-                rare = [words[k] for k in np.flatnonzero(ranks < 0)]
-                base = log_counts[ranks].sum() - len(words) * base_total
-                for column, value in zip(columns, (len(words), len(words) - len(rare), base, within, rare)):
-                    column.append(value)
-                sequences.append(symbols)
-            columns[3] = (np.array(columns[3]) + model.value.log_likelihoods(sequences)).tolist()
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.binary())]
-            yield pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["n_tokens", "n_known", "base", "score", "words"])
-
-    return scored.asNondeterministic()(text)
+def with_words(blocks: DataFrame, table: DataFrame, run, schema: str) -> DataFrame:
+    """Apply a function to each block and the rows of ``table`` for its words."""
+    table = table.select("word", "n", *[F.col(s).cast("float") for s in STATE_NAMES])
+    needed = blocks.select(F.col("block").alias("holder"), F.posexplode("words").alias("place", "word")).join(table, "word").drop("word")
+    return (blocks.select("block", "rows", "trains", "lengths", "tokens", "words").groupBy("block")
+            .cogroup(needed.groupBy("holder")).applyInArrow(run, schema))
+
+
+def train(blocks: DataFrame) -> tuple[Parameters, DataFrame]:
+    """Fit the model to the training texts of all blocks.  Returns what the states share and the
+    table of words: ``word``, its count ``n`` and its expected count in each state."""
+    dealt = (blocks.select(F.explode(F.arrays_zip("words", *STATE_NAMES)).alias("w")).select("w.*").withColumnRenamed("words", "word")
+             .groupBy("word").agg(*[F.sum(s).alias(s) for s in STATE_NAMES]).withColumn("n", sum(F.col(s) for s in STATE_NAMES)).filter("n > 0"))
+    # Half of a word's count goes to the states its texts were dealt to, half to all alike.
+    table = saved(dealt.select("word", "n", *[(F.col(s) / 2 + F.col("n") / (2 * STATES)).alias(s) for s in STATE_NAMES]), "words")
+    counts = table.select("word", "n")
+
+    def totals(of: DataFrame) -> np.ndarray:
+        return np.array(of.agg(*[F.coalesce(F.sum(s), F.lit(0.0)) for s in STATE_NAMES]).first(), np.float64)
+
+    tokens, distinct = table.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    stay = 0.9
+    parameters = Parameters(np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - stay) / STATES) + stay * np.eye(STATES), totals(table), tokens, distinct)
+    for _ in range(ROUNDS if tokens else 0):
+        counted = with_words(blocks, table, count_block(parameters), COUNT_SCHEMA)
+        summed = saved(counted.groupBy("word", "part").agg(*[F.sum(s).alias(s) for s in STATE_NAMES]), "word-counts")
+        inner = np.array([r[2:] for r in summed.filter("word IS NULL").orderBy("part").collect()]) + 1 / STATES
+        emitted = summed.filter("word IS NOT NULL").drop("part")
+        table = emitted.join(counts, "word")
+        parameters = Parameters(inner[STATES] / inner[STATES].sum(), inner[:STATES] / inner[:STATES].sum(axis=1, keepdims=True), totals(emitted), tokens, distinct)
+    return parameters, table
 
 
 def score_texts(documents: DataFrame, is_training: Column, text: str = "text") -> DataFrame:
@@ -283,22 +265,12 @@ def score_texts(documents: DataFrame, is_training: Column, text: str = "text") -
     in place of ``text`` and of columns so named, and keeps all rows.  A NULL or empty text is its end token
     alone.  Without training texts every token is unknown.
     """
-    spark = documents.sparkSession
-    texts = documents.filter(is_training).select(text)
-    words = saved(texts.mapInArrow(count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    vocabulary = learn_vocabulary(words)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    model = spark.sparkContext.broadcast(train(texts, vocabulary, shared))
-
-    scored = saved(documents.withColumn("_known", score_known(F.col(text), model, shared)).drop(text)
-                   .withColumn("_row", F.monotonically_increasing_id()), "scores")
-    rare = (scored.select("_row", F.explode("_known.words").alias("word")).join(words, "word")
-            .groupBy("_row").agg(F.count("*").alias("_n"), F.sum(F.log10(F.col("n") + 1)).alias("_log")))
-    more = F.coalesce("_log", F.lit(0.0))
-    return scored.join(rare, "_row", "left").withColumns({
-        "n_tokens": F.col("_known.n_tokens"), "n_known": F.col("_known.n_known") + F.coalesce("_n", F.lit(0)),
-        "train_tokens": F.lit(vocabulary.tokens).cast("long"),
-        "base_score": F.col("_known.base") + more, "score": F.col("_known.score") + more}).drop("_known", "_row", "_n", "_log")
+    numbered = saved(documents.withColumns({"_trains": is_training, "_row": F.monotonically_increasing_id()}), "texts")
+    blocks = saved(numbered.select("_row", "_trains", text).mapInArrow(pack_blocks, BLOCK_SCHEMA), "blocks")
+    parameters, table = train(blocks)
+    scores = with_words(blocks, table, score_block(parameters), SCORE_SCHEMA).withColumn("train_tokens", F.lit(parameters.tokens).cast("long"))
+    new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
+    return numbered.drop(text, "_trains", *new).join(scores.select("_row", *new), "_row").drop("_row")
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,8 +133,21 @@ def test_copies_of_one_text_leave_the_states_apart(spark):
     texts = spark.createDataFrame([(" ".join(f"w{k}" for k in rng.integers(0, 300, 30)),) for _ in range(200)], "text string")
     lowest = texts.orderBy(F.xxhash64("text")).limit(1)
     texts = texts.union(lowest.crossJoin(spark.range(1000)).select("text"))
-    words = texts.mapInArrow(scoring.count_words, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    vocabulary = scoring.learn_vocabulary(words)
-    model = scoring.train(texts, vocabulary, spark.sparkContext.broadcast(vocabulary))
-    gaps = [abs(model.emissions[:, a] - model.emissions[:, b]).sum() for a in range(scoring.STATES) for b in range(a)]
+    blocks = texts.select(F.monotonically_increasing_id(), F.lit(True), "text").mapInArrow(scoring.pack_blocks, scoring.BLOCK_SCHEMA)
+    parameters, table = scoring.train(blocks)
+    chances = np.array(table.select(*scoring.STATE_NAMES).collect()) / parameters.totals
+    gaps = [abs(chances[:, a] - chances[:, b]).sum() for a in range(scoring.STATES) for b in range(a)]
     assert min(gaps) > 0.01
+
+
+def test_states_tell_rare_words_apart(spark):
+    # Two made-up vocabularies, alike in counts and endings, rarer than 20,500 other words.
+    rng = np.random.default_rng(4)
+    first, second = [[f"{name}{k}xx" for k in range(200)] for name in "ab"]
+    common = [f"c{k}" for k in range(20_500)]
+    rows = [(" ".join(rng.permutation(words)), True) for words in (first, second) for _ in range(3)]
+    rows += [(" ".join(common[k:k + 100]), True) for k in range(0, 20_500, 100) for _ in range(4)]
+    rows += [(" ".join(first[:40]), False), (" ".join(x for pair in zip(first[:20], second[:20]) for x in pair), False)]
+    texts = spark.createDataFrame([(k, *row) for k, row in enumerate(rows)], "id int, text string, trains boolean")
+    alike, mixed = scoring.score_texts(texts, F.col("trains")).filter("not trains").orderBy("id").collect()
+    assert np.isclose(alike.base_score, mixed.base_score) and alike.score > mixed.score + 1
