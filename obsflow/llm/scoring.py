@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
 from zlib import crc32
@@ -232,6 +233,19 @@ def with_words(blocks: DataFrame, table: DataFrame, run, schema: str) -> DataFra
             .cogroup(needed.groupBy("holder")).applyInArrow(run, schema))
 
 
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete each query's shuffle files when it ends, not at some later garbage
+    collection: every round shuffles more than the size of the texts."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def train(blocks: DataFrame) -> tuple[Parameters, DataFrame]:
     """Fit the model to the training texts of all blocks.  Returns what the states share and the
     table of words: ``word``, its count ``n`` and its expected count in each state."""
@@ -249,7 +263,7 @@ def train(blocks: DataFrame) -> tuple[Parameters, DataFrame]:
     parameters = Parameters(np.full(STATES, 1 / STATES), np.full((STATES, STATES), (1 - stay) / STATES) + stay * np.eye(STATES), totals(table), tokens, distinct)
     for _ in range(ROUNDS if tokens else 0):
         counted = with_words(blocks, table, count_block(parameters), COUNT_SCHEMA)
-        summed = saved(counted.groupBy("word", "part").agg(*[F.sum(s).alias(s) for s in STATE_NAMES]), "word-counts")
+        summed = saved(counted.groupBy("word", "part").agg(*[F.sum(s).cast("float").alias(s) for s in STATE_NAMES]), "word-counts")
         inner = np.array([r[2:] for r in summed.filter("word IS NULL").orderBy("part").collect()]) + 1 / STATES
         emitted = summed.filter("word IS NOT NULL").drop("part")
         table = emitted.join(counts, "word")
@@ -265,9 +279,10 @@ def score_texts(documents: DataFrame, is_training: Column, text: str = "text") -
     in place of ``text`` and of columns so named, and keeps all rows.  A NULL or empty text is its end token
     alone.  Without training texts every token is unknown.
     """
-    numbered = saved(documents.withColumns({"_trains": is_training, "_row": F.monotonically_increasing_id()}), "texts")
-    blocks = saved(numbered.select("_row", "_trains", text).mapInArrow(pack_blocks, BLOCK_SCHEMA), "blocks")
-    parameters, table = train(blocks)
+    with shuffles_dropped(documents.sparkSession):
+        numbered = saved(documents.withColumns({"_trains": is_training, "_row": F.monotonically_increasing_id()}), "texts")
+        blocks = saved(numbered.select("_row", "_trains", text).mapInArrow(pack_blocks, BLOCK_SCHEMA), "blocks")
+        parameters, table = train(blocks)
     scores = with_words(blocks, table, score_block(parameters), SCORE_SCHEMA).withColumn("train_tokens", F.lit(parameters.tokens).cast("long"))
     new = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     return numbered.drop(text, "_trains", *new).join(scores.select("_row", *new), "_row").drop("_row")
