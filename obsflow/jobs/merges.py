@@ -18,6 +18,7 @@ from obsflow.functions.dates import as_timestamp_lit
 from obsflow.jobs.analytics import WEEKLY_AVERAGE_SQL
 from obsflow.operators import merge as M
 from obsflow.plans import merge as PM
+from obsflow.plans.loads import PARTIAL
 from obsflow.plans.layers import (
     Layers, open_layers, read_analytics, read_harmonized, read_harmonized_stored, seed_analytics, seed_harmonized,
 )
@@ -26,6 +27,7 @@ from obsflow.sources import tables
 
 # Default run time of a merge: just after the last nightly run of the tables.
 DEFAULT_NOW = dt.datetime(2027, 1, 2, 0, 0, 0)
+SECOND_NOW = DEFAULT_NOW + dt.timedelta(days=1)
 
 
 # Series buckets of the year partitions written by these jobs (1: by year only).
@@ -133,15 +135,44 @@ def interrupted_merge_recovery(spark: SparkSession, folder: str, now=DEFAULT_NOW
     ts = as_timestamp_lit(now)
     staging, years = PM.stage_merge(spark, layers, M.decide_changes(pending, written_at=ts),
                                     M.null_date_inserts(pending, written_at=ts), loads=loads)
-    try:
-        PM.commit_staged(spark, layers, staging, crash_after_partitions=years[:crash_after_years])
-    except RuntimeError:
-        pass
+    PM.replace_partitions(layers, PM.staged_part(spark, layers, staging, years[:crash_after_years]))
     PM.recover(spark, layers)
     PM.merge_pending(spark, layers, raw, history, now)
     return read_harmonized(spark, layers)
 
 
+def overlapping_merge_recovery(spark: SparkSession, folder: str, split_load: int | None = None, first_now=DEFAULT_NOW,
+                               second_now=SECOND_NOW, crash_after_years: int = 1) -> DataFrame:
+    """A merge of the pending loads up to ``split_load`` (by default the middle one) stops after
+    it has overwritten some years; the next merge finishes it before it merges the other loads.
+    The result equals both merges in turn."""
+    layers = prepare_workspace(spark, folder, "overlapping-merges")
+    raw, history = tables.raw(spark, folder), tables.load_history(spark, folder)
+    loads = PM.pending_loads(spark, layers, history)
+    pending = M.changes_of(raw, loads)
+    if split_load is None:
+        middle = F.expr("percentile_disc(0.5) within group (order by _load_id)").cast("long")
+        split_load = pending.select("_load_id").distinct().agg(middle).first()[0]
+    early, ts = pending.filter(F.col("_load_id") <= split_load), as_timestamp_lit(first_now)
+    staging, years = PM.stage_merge(spark, layers, M.decide_changes(early, written_at=ts, conflicts="greatest"), M.null_date_inserts(early, written_at=ts),
+                                    loads=loads.filter(F.col("load_id") <= split_load), conflicts="greatest")
+    if years:
+        PM.replace_partitions(layers, PM.staged_part(spark, layers, staging, years[:crash_after_years]))
+    PM.merge_pending(spark, layers, raw, history, second_now, conflicts="greatest")
+    return read_harmonized(spark, layers)
+
+
+def bad_load_rollback(spark: SparkSession, folder: str, withdrawn: DataFrame | None = None, now=DEFAULT_NOW) -> DataFrame:
+    """Take back merged loads (``load_id``; by default those loaded only in part) and return the
+    harmonized table, with the dates that they decided at their last good value."""
+    layers = prepare_workspace(spark, folder, "rollback")
+    history = tables.load_history(spark, folder)
+    if withdrawn is None:
+        withdrawn = history.filter(F.col("status") == PARTIAL)
+    PM.withdraw_loads(spark, layers, tables.raw(spark, folder), history, withdrawn, now)
+    return read_harmonized(spark, layers)
+
+
 def update_table(spark: SparkSession, target_name: str, source_name: str, now=DEFAULT_NOW) -> DataFrame:
     """Merge the change table ``source_name`` into the harmonized table ``target_name``
     (both resolved in the catalog) and return one row with status 1 once the write has
@@ -277,6 +308,29 @@ PER_LOAD_REPLAY_SQL = "WITH " + _MERGE_BODY.replace(
     "        FROM (SELECT DISTINCT series_id, value, _load_id, loaded_at FROM p WHERE data_date IS NULL))"
 ).format(changes=PENDING_SQL, written="d.loaded_at", target="harmonized_observations")
 
+_SPLIT_LOAD = "(SELECT quantile_disc(_load_id, 0.5) FROM (SELECT DISTINCT _load_id FROM (" + PENDING_SQL + ")))"
+
+OVERLAPPING_MERGES_SQL = "WITH first_merge AS (WITH " + _MERGE_BODY.format(
+    changes=f"SELECT * FROM ({PENDING_SQL}) WHERE _load_id <= {_SPLIT_LOAD}", written=_NOW_SQL, null_written=_NOW_SQL,
+    target="harmonized_observations") + "), " + _MERGE_BODY.format(
+    changes=f"SELECT * FROM ({PENDING_SQL}) WHERE _load_id > {_SPLIT_LOAD}", written="TIMESTAMPTZ '2027-01-03 00:00:00+00'",
+    null_written="TIMESTAMPTZ '2027-01-03 00:00:00+00'", target="first_merge")
+
+BAD_LOAD_ROLLBACK_SQL = """
+WITH merged AS (SELECT load_id, status = 'PARTIALLY_LOADED' AS bad FROM load_history
+                WHERE loaded_at <= (SELECT max(created_date) FROM harmonized_observations)),
+r AS (SELECT series_id, data_date, value, _load_id, bad FROM raw_observations JOIN merged ON _load_id = load_id
+      WHERE data_date IS NOT NULL),
+top AS (SELECT series_id, data_date, arg_max(bad, _load_id) AS bad, max(_load_id) FILTER (NOT bad) AS good FROM r GROUP BY 1, 2),
+fix AS (SELECT t.series_id, t.data_date, t.good, max(r.value) AS value FROM top t
+        LEFT JOIN r ON r.series_id = t.series_id AND r.data_date = t.data_date AND r._load_id = t.good
+        WHERE t.bad GROUP BY 1, 2, 3)
+SELECT h.series_id, h.data_date, CASE WHEN f.series_id IS NULL THEN h.value ELSE f.value END AS value,
+       CASE WHEN f.series_id IS NULL THEN h.created_date ELSE """ + _NOW_SQL + """ END AS created_date
+FROM harmonized_observations h LEFT JOIN fix f ON f.series_id = h.series_id AND f.data_date = h.data_date
+WHERE f.series_id IS NULL OR f.good IS NOT NULL
+"""
+
 CHANGE_ROWS_DISTINCT_SQL = """
 SELECT DISTINCT series_id, data_date, value, 'INSERT' AS _action FROM (""" + PENDING_SQL + """)
 """

@@ -39,7 +39,10 @@ def pending_changes(raw: DataFrame, load_history: DataFrame, harmonized: DataFra
 
 
 def changes_of(raw: DataFrame, loads: DataFrame) -> DataFrame:
-    """The raw rows of the given loads, with the load time."""
+    """The raw rows of the given loads, with the load time.  The least and greatest of their ids
+    reach the scan, which skips the row groups of other loads."""
+    ends = [loads.select(end("load_id")).scalar() for end in (F.min, F.max)]
+    raw = raw.filter(F.col("_load_id").between(*ends))
     return raw.join(loads, raw["_load_id"] == loads["load_id"], "inner").drop("load_id")
 
 
@@ -133,13 +136,17 @@ def null_date_inserts(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS,
 
 
 def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
-                  keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+                  keys: Sequence[str] = SERIES_KEYS, conflicts: str = "top") -> DataFrame:
     """Upsert decided changes into stored target rows (``series_id, data_date, value,
     created_date, _load_id``).  Every target row of a changed key takes the change's
     value and write time, even when NULL or equal; new keys are inserted; other rows,
     NULL-date rows included, stay.  NULL-date inserts are appended unless the target has the
     row from the same load, as when a load arrives in parts.
 
+    Where an earlier part of the same load gave a key another value, the merge fails, or takes
+    the greatest non-NULL value if ``conflicts`` is ``"greatest"``: parts give what the whole
+    load would.
+
     The target is left-joined to the changes, and new keys are those that no target row
     matches.  Spark broadcasts the changes where they are small, and the target is then
     never shuffled; otherwise it shuffles both sides by key.
@@ -152,9 +159,15 @@ def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
     j = t.join(c, on=on, how="left")
     applies = (F.col("_c").isNotNull()
                & (F.col("_t_load").isNull() | (F.col("_c_load") >= F.col("_t_load"))))
+    same_load = F.coalesce(F.col("_c_load") == F.col("_t_load"), F.lit(False))
+    if conflicts == "greatest":
+        value = F.when(same_load, F.greatest("_c_value", "_t_value")).otherwise(F.col("_c_value"))
+    else:
+        value = (F.when(same_load & ~F.col("_c_value").eqNullSafe(F.col("_t_value")), F.raise_error(F.lit(CONFLICT_MESSAGE)).cast("decimal(5,2)"))
+                 .otherwise(F.col("_c_value")))
     merged = j.select(
         *on,
-        F.when(applies, F.col("_c_value")).otherwise(F.col("_t_value")).alias("value"),
+        F.when(applies, value).otherwise(F.col("_t_value")).alias("value"),
         F.when(applies, F.col("_c_when")).otherwise(F.col("_t_created")).alias("created_date"),
         F.when(applies, F.col("_c_load")).otherwise(F.col("_t_load")).alias("_load_id"))
     present = target.select(*on).join(c.select(*on), on=on, how="left_semi")
@@ -172,6 +185,16 @@ def apply_changes(target: DataFrame, decided: DataFrame, inserts: DataFrame,
     return merged.unionByName(null_rows)
 
 
+def restore_values(target: DataFrame, decided: DataFrame, written_at: Column, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Give stored rows the decided values of their keys; rows whose key was decided without a
+    load go.  All columns and other rows stay, and nothing is inserted."""
+    on = [*keys, "data_date"]
+    c = decided.select(*on, F.col("value").alias("_c_value"), F.col("_load_id").alias("_c_load"), F.lit(True).alias("_c"))
+    changed = {"value": F.col("_c_value"), "created_date": written_at, "_load_id": F.col("_c_load")}
+    kept = target.join(c, on, "left").filter("_c is null or _c_load is not null")
+    return kept.select(*[F.when(F.col("_c"), changed[n]).otherwise(F.col(n)).alias(n) if n in changed else F.col(n) for n in target.columns])
+
+
 def split_by_repeated_keys(changes: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> tuple[DataFrame, DataFrame]:
     """Insert changes taken as they are, without deduplication, split by series.
 

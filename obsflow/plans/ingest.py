@@ -109,7 +109,9 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     windows.write.mode("overwrite").parquet(f"{layers.work}/windows")
     windows = spark.read.parquet(f"{layers.work}/windows")
 
-    answers = answers_in_window(transport(windows))
+    # Each request is sent once: what is staged and what is reported come from the same answers.
+    transport(windows).write.mode("overwrite").parquet(f"{layers.work}/answers")
+    answers = answers_in_window(spark.read.parquet(f"{layers.work}/answers"))
     stage_dir = f"{layers.stage}/obs/run_date={dt.date.fromisoformat(str(as_of)[:10]).isoformat()}"
     status = P.stage_payloads(answers, stage_dir)
     status.write.mode("overwrite").parquet(f"{layers.work}/extract_status")
@@ -155,10 +157,12 @@ def load_and_merge(spark: SparkSession, layers: Layers, staged: DataFrame, run_a
     files = todo.count()
     rows = L.load_staged(spark, layers, todo, run_at, forced=False).rows.count() if files else 0
     history = read_load_history(spark, layers)
-    waiting = M.changes_of(read_raw(spark, layers), PM.pending_loads(spark, layers, history)).agg(
+    loads = PM.pending_loads(spark, layers, history)
+    raw = read_raw(spark, layers, loads)
+    waiting = M.changes_of(raw, loads).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("series_id", "data_date").alias("keys")).first()
     if waiting["rows"]:
-        PM.merge_pending(spark, layers, read_raw(spark, layers), history, run_at, conflicts="greatest")
+        PM.merge_pending(spark, layers, raw, history, run_at, conflicts="greatest")
     return {"files_loaded": files, "rows_loaded": rows, "keys_merged": waiting["keys"],
             "harmonized_rows": read_harmonized_stored(spark, layers).count()}
 

@@ -14,6 +14,10 @@ from obsflow import fs
 from obsflow.sources.tables import HARMONIZED_SCHEMA, LOAD_HISTORY_SCHEMA, RAW_SCHEMA
 
 
+# Load ids in one partition of the raw table, a few nights' worth.
+LOADS_PER_RANGE = 4096
+
+
 @dataclass(frozen=True)
 class Layers:
     """Paths of one environment.  ``series_buckets > 1`` partitions the harmonized and
@@ -76,6 +80,14 @@ class Layers:
     def merged_loads(self) -> str:
         return self._p("_merged_loads")
 
+    @property
+    def withdrawn_loads(self) -> str:
+        return self._p("_withdrawn_loads")
+
+    @property
+    def reserved_load_ids(self) -> str:
+        return self._p("_reserved_load_ids")
+
     @property
     def stream_checkpoints(self) -> str:
         return self._p("_stream_checkpoints")
@@ -116,8 +128,25 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def read_raw(spark: SparkSession, layers: Layers) -> DataFrame:
-    return read_parquet_or_empty(spark, layers.raw, RAW_SCHEMA)
+def read_raw(spark: SparkSession, layers: Layers, loads: DataFrame | None = None) -> DataFrame:
+    """The raw table, or with ``loads`` only the ranges of loads that hold them: the others
+    are not read.  Rows stored without a range are always read."""
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("load_range", T.LongType())])
+    raw = read_parquet_or_empty(spark, layers.raw, schema)
+    if loads is not None:
+        ends = [_load_range(loads.select(end("load_id")).scalar()) for end in (F.min, F.max)]
+        raw = raw.filter(F.col("load_range").isNull() | F.col("load_range").between(*ends))
+    return raw.select(*RAW_SCHEMA.names)
+
+
+def _load_range(load_id) -> "F.Column":
+    return F.floor(load_id / LOADS_PER_RANGE).cast("long")
+
+
+def append_raw(layers: Layers, rows: DataFrame) -> None:
+    """Append rows to the raw table, partitioned by ranges of load ids."""
+    (rows.select(*RAW_SCHEMA.names, _load_range(F.col("_load_id")).alias("load_range"))
+     .write.mode("append").partitionBy("load_range").parquet(layers.raw))
 
 
 def read_load_history(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -149,7 +178,7 @@ def seed_harmonized(spark: SparkSession, layers: Layers, source: DataFrame) -> N
 
 def seed_raw(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame) -> None:
     """Create the raw table and its load history from existing ones."""
-    raw.select(*RAW_SCHEMA.names).write.parquet(layers.raw)
+    append_raw(layers, raw.repartitionByRange("_load_id"))
     load_history.select(*LOAD_HISTORY_SCHEMA.names).write.parquet(layers.load_history)
 
 
@@ -173,7 +202,7 @@ def _table_specs(layers: Layers) -> list[tuple[str, str, str, str, list[str]]]:
     part_ddl = ", ".join(f"{c} INT" for c in parts)
     return [
         (f"{env}_raw", "raw_observations", layers.raw,
-         "series_id STRING, data_date DATE, value DECIMAL(5,2), _load_id BIGINT", []),
+         "series_id STRING, data_date DATE, value DECIMAL(5,2), _load_id BIGINT, load_range BIGINT", ["load_range"]),
         (f"{env}_raw", "load_history", layers.load_history,
          "load_id BIGINT, file_path STRING, file_size BIGINT, file_modified_at TIMESTAMP, loaded_at TIMESTAMP, "
          "rows_loaded BIGINT, errors_seen BIGINT, status STRING, forced BOOLEAN", []),

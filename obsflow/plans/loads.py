@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.functions.dates import as_timestamp_lit
-from obsflow.plans.layers import Layers, read_load_history, read_raw
+from obsflow import fs
+from obsflow.plans.layers import Layers, append_raw, read_load_history, read_raw
 from obsflow.sources import staged as S
 
 LOADED, PARTIAL, FAILED = "LOADED", "PARTIALLY_LOADED", "LOAD_FAILED"
@@ -73,6 +74,20 @@ def next_load_id(used: DataFrame) -> int:
     return (row or 0) + 1
 
 
+def reserve_load_ids(spark: SparkSession, layers: Layers, staged: DataFrame, history: DataFrame, path: str) -> DataFrame:
+    """New load ids after all of ``history`` (a column ``load_id``), reserved before raw is
+    written: a load that stops before its history rows has used its ids too.  Its rows stay
+    without history, and so unmerged, while the retry gets ids of its own."""
+    reserved = [int(name) for name in fs.list_names(spark, layers.reserved_load_ids)]
+    if not reserved:  # an environment from before ids were reserved
+        history = history.unionByName(read_raw(spark, layers).select(F.col("_load_id").alias("load_id")))
+    files = assign_load_ids(spark, staged, max(next_load_id(history), *[i + 1 for i in reserved], 1), path)
+    last = files.agg(F.max("_load_id")).first()[0]
+    if last is not None:
+        fs.write_text(spark, f"{layers.reserved_load_ids}/{last}", "")
+    return files
+
+
 def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_at=None,
                 strict: bool = False, forced: bool = True, work: str | None = None,
                 quarantine: bool = True, known_history: DataFrame | None = None) -> LoadResult:
@@ -92,20 +107,15 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = work or f"{layers.work}/load-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
     parsed = parse_to_work_table(spark, staged, f"{work}/parsed")
-    # A load that stopped between raw and its history rows has used its ids too.  Its rows
-    # stay without history, and so unmerged, while the retry gets ids of its own.
-    history = (read_load_history(spark, layers).select("load_id")
-               .unionByName(read_raw(spark, layers).select(F.col("_load_id").alias("load_id"))))
+    history = read_load_history(spark, layers).select("load_id")
     if known_history is not None:
         history = history.unionByName(known_history.select("load_id"))
-    files = assign_load_ids(spark, staged, next_load_id(history), f"{work}/files")
+    files = reserve_load_ids(spark, layers, staged, history, f"{work}/files")
 
     rows, rejects = S.valid_rows(parsed), S.rejected_lines(parsed)
     if strict:
         rows = rows.join(rejects.select("file_path").distinct(), "file_path", "left_anti")
-    (rows.join(files.select("file_path", "_load_id"), on="file_path", how="inner")
-     .select("series_id", "data_date", "value", "_load_id")
-     .write.mode("append").parquet(layers.raw))
+    append_raw(layers, rows.join(files.select("file_path", "_load_id"), on="file_path", how="inner"))
 
     per_file = parsed.groupBy("file_path").agg(
         F.count(F.when(F.col("valid"), 1)).alias("rows_loaded"),

@@ -14,6 +14,9 @@ A crash before ``_READY`` leaves the target untouched, so the merge is simply ru
 again.  A crash after it is repaired by :func:`recover`, which replays step 2 from the
 staged copy; every affected partition is rewritten whole, so none is left empty or
 half written.
+
+Merges are numbered in the order they begin, and none is staged while an older one is
+open: it is finished first, so a late replay never undoes a newer merge.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from obsflow import SERIES_KEYS, fs
 from obsflow.operators import analytics as A
 from obsflow.operators import merge as M
 from obsflow.functions.dates import as_timestamp_lit
-from obsflow.plans.layers import Layers, read_harmonized_stored, read_parquet_or_empty, with_partitions
+from obsflow.plans.layers import Layers, read_analytics, read_harmonized_stored, read_parquet_or_empty, with_partitions
 
 READY = "_READY"
 
@@ -52,15 +55,16 @@ def _partition_filter(cols: list[str], parts) -> "F.Column":
 
 def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
                 batch_id: str | None = None, weekly: bool = False,
-                loads: DataFrame | None = None) -> tuple[str, list]:
+                loads: DataFrame | None = None, conflicts: str = "top") -> tuple[str, list]:
     """Step 1: write the merged partitions holding changes to staging, with the ids of the
-    ``loads`` they come from.
+    ``loads`` they come from.  Merges that are still open are finished before.
 
     Returns the staging folder and the affected partitions.  The decided changes are
     first written to the staging folder, which cuts their lineage and lets the affected
     partitions be listed from a small, bounded result (at most one value per calendar
     year and series bucket).
     """
+    recover(spark, layers)
     batch_id = batch_id or uuid.uuid4().hex
     staging = f"{layers.merge_staging}/{batch_id}"
     cols = layers.partition_cols
@@ -73,19 +77,29 @@ def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts
     target = read_harmonized_stored(spark, layers).filter(_partition_filter(cols, parts))
     keyed = changes.filter(F.col("data_date").isNotNull()).drop(*cols)
     new_null = changes.filter(F.col("data_date").isNull()).drop(*cols)
-    merged = with_partitions(M.apply_changes(target.drop(*cols), keyed, new_null), layers)
-    # Range partitioning on (partition, series) gives each task a contiguous slice, so
-    # a large year is written by many tasks and each task writes few files.
-    (merged.repartitionByRange(*cols, *SERIES_KEYS, "data_date").write.mode("overwrite")
-     .partitionBy(*cols).parquet(f"{staging}/data"))
+    merged = with_partitions(M.apply_changes(target.drop(*cols), keyed, new_null, conflicts=conflicts), layers)
+    _stage_rows(merged, cols, staging)
     if weekly:
         _stage_weekly(spark, layers, staging, keyed)
     if loads is not None:
         loads.select("load_id").write.mode("overwrite").parquet(f"{staging}/loads")
-    fs.write_text(spark, f"{staging}/{READY}", json.dumps({"parts": parts, "weekly": weekly}))
+    _mark_ready(spark, layers, staging, parts=parts, weekly=weekly)
     return staging, parts
 
 
+def _stage_rows(rows: DataFrame, cols: list[str], staging: str) -> None:
+    # Range partitioning on (partition, series) gives each task a contiguous slice, so
+    # a large year is written by many tasks and each task writes few files.
+    (rows.repartitionByRange(*cols, *SERIES_KEYS, "data_date").write.mode("overwrite")
+     .partitionBy(*cols).parquet(f"{staging}/data"))
+
+
+def _mark_ready(spark: SparkSession, layers: Layers, staging: str, **content) -> None:
+    """Complete the staging of a merge, numbered after all merges before it."""
+    order = len(fs.list_names(spark, layers.merge_commits)) + 1
+    fs.write_text(spark, f"{staging}/{READY}", json.dumps({**content, "order": order}))
+
+
 def _stage_weekly(spark: SparkSession, layers: Layers, staging: str, keyed: DataFrame) -> None:
     """Recompute the weeks that received changes from the merged rows and stage the
     weekly partitions (by year of the week start) that hold them."""
@@ -138,27 +152,43 @@ def seed_weekly(spark: SparkSession, layers: Layers) -> None:
      .partitionBy("wyear").parquet(layers.weekly))
 
 
-def commit_staged(spark: SparkSession, layers: Layers, staging: str, crash_after_partitions=None) -> None:
+def replace_partitions(layers: Layers, staged: DataFrame) -> None:
+    """Overwrite the harmonized partitions that ``staged`` holds rows of."""
+    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*layers.partition_cols).parquet(layers.harmonized))
+
+
+def staged_part(spark: SparkSession, layers: Layers, staging: str, parts: list) -> DataFrame:
+    """The staged rows of some partitions."""
+    return read_harmonized_stored(spark, layers, f"{staging}/data").filter(_partition_filter(layers.partition_cols, parts))
+
+
+def _empty_partitions(spark: SparkSession, layers: Layers, parts: list) -> None:
+    """Leave partitions without rows, which an overwrite by partitions would not touch."""
+    for part in parts:
+        folder = "/".join(f"{c}={v}" for c, v in zip(layers.partition_cols, part))
+        for table, rows in ((layers.harmonized, read_harmonized_stored(spark, layers)), (layers.analytics, read_analytics(spark, layers))):
+            none = spark.createDataFrame([], rows.drop(*layers.partition_cols).schema)
+            none.write.mode("overwrite").parquet(f"{table}/{folder}")
+
+
+def commit_staged(spark: SparkSession, layers: Layers, staging: str) -> None:
     """Step 2: replace the affected partitions from the staged copy and refresh the
     analytics (and weekly) tables from it, then record the commit."""
     marker = json.loads(fs.read_text(spark, f"{staging}/{READY}") or "{}")
     if fs.exists(spark, f"{staging}/data"):
         staged = read_harmonized_stored(spark, layers, f"{staging}/data")
         cols = layers.partition_cols
-        if crash_after_partitions is not None:
-            # Testing hook: overwrite only some partitions, then stop as a crash would.
-            part = staged.filter(_partition_filter(cols, crash_after_partitions))
-            part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-                .partitionBy(*cols).parquet(layers.harmonized)
-            raise RuntimeError("merge interrupted during the overwrite")
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*cols).parquet(layers.harmonized))
+        replace_partitions(layers, staged)
         (staged.select("series_id", "data_date", "value", *cols)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*cols).parquet(layers.analytics))
     if marker.get("weekly") and fs.exists(spark, f"{staging}/weekly"):
         (spark.read.parquet(f"{staging}/weekly").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("wyear").parquet(layers.weekly))
+    _empty_partitions(spark, layers, marker.get("emptied", []))
+    if fs.exists(spark, f"{staging}/withdrawn"):
+        spark.read.parquet(f"{staging}/withdrawn").write.mode("append").parquet(layers.withdrawn_loads)
     if fs.exists(spark, f"{staging}/loads"):
         # A replay may record a load twice, which changes nothing.
         spark.read.parquet(f"{staging}/loads").write.mode("append").parquet(layers.merged_loads)
@@ -171,31 +201,34 @@ def is_committed(spark: SparkSession, layers: Layers, batch_id: str) -> bool:
 
 
 def recover(spark: SparkSession, layers: Layers) -> list[str]:
-    """Replay every staged merge that is complete but not committed.  Returns the
-    batches replayed.  Incomplete staging (no ``_READY``) is ignored: its merge never
+    """Replay every staged merge that is complete but not committed, oldest first.  Returns
+    the batches replayed.  Incomplete staging (no ``_READY``) is ignored: its merge never
     touched the target and is run again from the changes."""
-    replayed = []
+    committed = set(fs.list_names(spark, layers.merge_commits))
+    open_merges = []
     for batch in fs.list_names(spark, layers.merge_staging):
-        staging = f"{layers.merge_staging}/{batch}"
-        if fs.exists(spark, f"{staging}/{READY}") and not is_committed(spark, layers, batch):
-            commit_staged(spark, layers, staging)
-            replayed.append(batch)
-    return replayed
+        marker = None if batch in committed else fs.read_text(spark, f"{layers.merge_staging}/{batch}/{READY}")
+        if marker:
+            open_merges.append((json.loads(marker).get("order", 0), batch))
+    for _, batch in sorted(open_merges):
+        commit_staged(spark, layers, f"{layers.merge_staging}/{batch}")
+    return [batch for _, batch in sorted(open_merges)]
 
 
 def run_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts: DataFrame,
               batch_id: str | None = None, weekly: bool = False, keep_staging: bool = False,
-              loads: DataFrame | None = None) -> list:
-    """Stage, commit and clean one merge; returns the affected partitions."""
+              loads: DataFrame | None = None, conflicts: str = "top") -> list:
+    """Stage, commit and clean one merge; returns the affected partitions.  ``conflicts`` is
+    passed to :func:`obsflow.operators.merge.apply_changes`."""
     batch_id = batch_id or uuid.uuid4().hex
     if is_committed(spark, layers, batch_id):
         return []
     staging = f"{layers.merge_staging}/{batch_id}"
     if fs.exists(spark, f"{staging}/{READY}"):
         # Staged by an earlier, interrupted run: replay it and leave its folder.
-        commit_staged(spark, layers, staging)
+        recover(spark, layers)
         return json.loads(fs.read_text(spark, f"{staging}/{READY}"))["parts"]
-    staging, parts = stage_merge(spark, layers, decided, inserts, batch_id, weekly, loads)
+    staging, parts = stage_merge(spark, layers, decided, inserts, batch_id, weekly, loads, conflicts)
     if parts:
         commit_staged(spark, layers, staging)
     if not keep_staging:
@@ -219,7 +252,12 @@ def pending_loads(spark: SparkSession, layers: Layers, load_history: DataFrame)
     if not fs.exists(spark, f"{layers.merged_loads}/_SUCCESS"):
         record_merged(spark, layers, M.merged_loads(load_history, read_harmonized_stored(spark, layers)))
     merged = spark.read.schema("load_id BIGINT").parquet(layers.merged_loads)
-    return load_history.select("load_id", "loaded_at").join(merged, "load_id", "left_anti")
+    return load_history.select("load_id", "loaded_at").join(merged.union(withdrawn_loads(spark, layers)), "load_id", "left_anti")
+
+
+def withdrawn_loads(spark: SparkSession, layers: Layers) -> DataFrame:
+    """Loads taken back, which no merge applies again: ``load_id``."""
+    return read_parquet_or_empty(spark, layers.withdrawn_loads, T.StructType([T.StructField("load_id", T.LongType())]))
 
 
 def merge_pending(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame,
@@ -233,4 +271,44 @@ def merge_pending(spark: SparkSession, layers: Layers, raw: DataFrame, load_hist
     ts = as_timestamp_lit(now)
     decided = M.decide_changes(pending, written_at=ts, conflicts=conflicts)
     inserts = M.null_date_inserts(pending, written_at=ts)
-    return run_merge(spark, layers, decided, inserts, batch_id=batch_id, weekly=weekly, loads=loads)
+    return run_merge(spark, layers, decided, inserts, batch_id=batch_id, weekly=weekly, loads=loads, conflicts=conflicts)
+
+
+def withdraw_loads(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame, withdrawn: DataFrame, now) -> list:
+    """Take bad loads (``load_id``) back and return the affected partitions.
+
+    Every series and date that a withdrawn load decided returns to the value of the best
+    merged load that remains, of several values in it the greatest, and its rows go if there
+    is none.  Nothing is inserted, and rows of other loads or without a date stay.  The loads
+    are recorded as withdrawn, so no later merge applies them.  Only raw rows of the dates at
+    fault and only the partitions that hold them are read further.  Like a merge, this is
+    staged first and finished after a crash.
+    """
+    recover(spark, layers)
+    waiting = pending_loads(spark, layers, load_history)
+    withdrawn = withdrawn.select("load_id").distinct()
+    merged = load_history.select("load_id", "loaded_at").join(waiting, "load_id", "left_anti").join(withdrawn_loads(spark, layers), "load_id", "left_anti")
+    on = [*SERIES_KEYS, "data_date"]
+    staging = f"{layers.merge_staging}/{uuid.uuid4().hex}"
+    cols = layers.partition_cols
+
+    bad = M.changes_of(raw, merged.join(withdrawn, "load_id", "left_semi")).filter("data_date is not null")
+    bad = bad.groupBy(*on).agg(F.max("_load_id").alias("_bad_load"))
+    good = M.changes_of(raw, merged.join(withdrawn, "load_id", "left_anti")).join(bad.select(*on), on, "left_semi")
+    good = M.decide_changes(good, conflicts="greatest").drop("_written_at")
+    decided = bad.join(good, on, "left").filter("_load_id is null or _load_id < _bad_load").drop("_bad_load")
+    with_partitions(decided, layers).write.parquet(f"{staging}/changes")
+    changes = spark.read.parquet(f"{staging}/changes")
+    parts = [tuple(r) for r in changes.select(*cols).distinct().collect()]  # at most one for each year and bucket
+
+    emptied = []
+    if parts:
+        target = read_harmonized_stored(spark, layers).filter(_partition_filter(cols, parts))
+        _stage_rows(M.restore_values(target, changes.drop(*cols), as_timestamp_lit(now)), cols, staging)
+        left = {tuple(r) for r in read_harmonized_stored(spark, layers, f"{staging}/data").select(*cols).distinct().collect()}
+        held = {tuple(r) for r in target.select(*cols).distinct().collect()}
+        emptied = sorted(held - left)
+    withdrawn.write.parquet(f"{staging}/withdrawn")
+    _mark_ready(spark, layers, staging, parts=parts, emptied=emptied)
+    commit_staged(spark, layers, staging)
+    return parts

@@ -109,7 +109,7 @@ def stage_payloads(responses: DataFrame, stage_path: str) -> DataFrame:
      .sortWithinPartitions("request_id", "position")
      .select("request_id", "series_id", F.col("obs_date").alias("date"), F.col("obs_value").alias("value"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_id")
-     .option("header", True)
+     .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").option("nullValue", "")
      .csv(stage_path))
     return extract_status(responses)
