@@ -2,8 +2,11 @@
 made up for the tests."""
 
 import os
+import re
+from collections import Counter
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -55,7 +58,50 @@ def test_forward_recursion_equals_sum_over_paths():
         for k, state in enumerate(path):
             p *= model.emissions[text[k], state] * (model.moves[path[k - 1], state] if k else 1)
         total += p
-    assert np.allclose(model.log_likelihoods([np.array(text), np.array([1])])[0], np.log10(total))
+    assert np.allclose(model.log_likelihoods(np.array([1, *text]), np.array([1, 4]))[1], np.log10(total))
+
+
+def test_expected_counts_equal_sums_over_paths():
+    rng = np.random.default_rng(5)
+    unit = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)
+    model = scoring.HiddenMarkovModel(unit(2), unit(2, 2), unit(2, 3).T)
+    start, moves, emitted, likelihood = np.zeros(2), np.zeros((2, 2)), np.zeros((3, 2)), 0.0
+    texts = [[2], [0, 2, 1, 1, 0], [1, 1], [0, 1]]
+    for text in texts:
+        chances = {}
+        for path in np.ndindex(*[2] * len(text)):
+            p = model.start[path[0]]
+            for k, state in enumerate(path):
+                p *= model.emissions[text[k], state] * (model.moves[path[k - 1], state] if k else 1)
+            chances[path] = p
+        total = sum(chances.values())
+        likelihood += np.log10(total)
+        for path, p in chances.items():
+            start[path[0]] += p / total
+            for k, state in enumerate(path):
+                emitted[text[k], state] += p / total
+                if k:
+                    moves[path[k - 1], state] += p / total
+    found = model.expected_counts(np.concatenate(texts), np.array([len(t) for t in texts]))
+    assert all(np.allclose(a, b) for a, b in zip(found, (start, moves, emitted, likelihood)))
+
+
+@pytest.mark.parametrize("small", [False, True])
+def test_base_scores_and_known_tokens(spark, monkeypatch, small):
+    if small:  # many blocks and parts; the tasks get these sizes with the function that they run
+        monkeypatch.setattr(scoring, "PART_WORDS", 5)
+    rng = np.random.default_rng(6)
+    texts = [None, "", " \n", "A a\x0bÀ", "only here", *[" ".join(f"W{k}" for k in rng.integers(0, 60, 40) ** 2) for _ in range(30)]]
+    rows = [(k, t, k % 3 != 0, "x", {"a": k}) for k, t in enumerate(texts)]
+    scored = scoring.score_texts(spark.createDataFrame(rows, "id int, text string, trains boolean, score string, more struct<a: int>").repartition(5), F.col("trains")).collect()
+    words = [re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")) + ["\n"] for t in texts]
+    counts = Counter(w for row, some in zip(rows, words) if row[2] for w in some)
+    assert len(scored) == len(rows)
+    for r in scored:
+        some = words[r.id]
+        base = sum(np.log10((counts[w] + 1) / (counts.total() + len(counts) + 1)) for w in some)
+        assert (r.n_tokens, r.n_known, r.train_tokens, r.more.a) == (len(some), sum(w in counts for w in some), counts.total(), r.id)
+        assert np.isclose(r.base_score, base)
 
 
 def test_search_equals_brute_force(spark):
@@ -133,9 +179,8 @@ def test_copies_of_one_text_leave_the_states_apart(spark):
     texts = spark.createDataFrame([(" ".join(f"w{k}" for k in rng.integers(0, 300, 30)),) for _ in range(200)], "text string")
     lowest = texts.orderBy(F.xxhash64("text")).limit(1)
     texts = texts.union(lowest.crossJoin(spark.range(1000)).select("text"))
-    blocks = texts.select(F.monotonically_increasing_id(), F.lit(True), "text").mapInArrow(scoring.pack_blocks, scoring.BLOCK_SCHEMA)
-    parameters, table = scoring.train(blocks)
-    chances = np.array(table.select(*scoring.STATE_NAMES).collect()) / parameters.totals
+    parameters, parts = scoring.train(scoring.packed_texts(texts, F.lit(True), "text"))
+    chances = np.concatenate([scoring.unpacked_counts(r.counts) for r in parts.collect()]) / parameters.totals
     gaps = [abs(chances[:, a] - chances[:, b]).sum() for a in range(scoring.STATES) for b in range(a)]
     assert min(gaps) > 0.01
 
