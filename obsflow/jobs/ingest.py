@@ -60,7 +60,7 @@ def catch_up_backfill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     status = P.stage_payloads(answers, stage_dir)
     if status.filter("status = 1").limit(1).count():
         L.load_staged(spark, layers, I.fetched_listing(spark, stage_dir), run_at, forced=False,
-                      known_history=tables.load_history(spark, folder))
+                      known_history=tables.load_history(spark, folder), stage_dir=stage_dir)
     raw = tables.raw(spark, folder).unionByName(read_raw(spark, layers))
     history = tables.load_history(spark, folder).unionByName(read_load_history(spark, layers))
     PM.merge_pending(spark, layers, raw, history, run_at + dt.timedelta(minutes=1), conflicts="greatest")

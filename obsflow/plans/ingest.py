@@ -85,9 +85,10 @@ def stage_listing(spark: SparkSession, path: str, pattern: str | None = None) ->
 
 def fetched_listing(spark: SparkSession, path: str) -> DataFrame:
     """The listing of staged answers, each file as old as its answer: files of one run are
-    written in any order, and later answers must win."""
+    written in any order, and later answers must win.  Their content is left to the load, which reads large
+    files in splits."""
     micros = F.regexp_extract("file_path", f"request_id=([0-9]{{{TIME_DIGITS}}})-", 1)
-    return stage_listing(spark, path).withColumn(
+    return stage_listing(spark, path).withColumn("content", F.lit(None).cast("string")).withColumn(
         "modified_at", F.when(micros != "", F.timestamp_micros(micros.try_cast("long"))).otherwise(F.col("modified_at")))
 
 
@@ -117,7 +118,8 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     status.write.mode("overwrite").parquet(f"{layers.work}/extract_status")
     status = spark.read.parquet(f"{layers.work}/extract_status")
 
-    listing = fetched_listing(spark, stage_dir) if status.filter("status = 1").limit(1).count() else None
+    staged_now = status.filter("status = 1").limit(1).count() > 0
+    listing = fetched_listing(spark, stage_dir) if staged_now else None
     if staged_before is not None:
         listing = staged_before if listing is None else staged_before.unionByName(listing)
     history = history_before.unionByName(read_load_history(spark, layers))
@@ -125,7 +127,7 @@ def nightly_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transpo
     if listing is not None:
         plan = L.files_to_load(listing, history)
         todo = listing.join(plan.filter("to_load").select("file_path"), "file_path", "left_semi")
-        loaded = L.load_staged(spark, layers, todo, run_at, forced=False, known_history=history_before).rows.count()
+        loaded = L.load_staged(spark, layers, todo, run_at, forced=False, known_history=history_before, stage_dir=stage_dir if staged_now else None).rows.count()
 
     raw = raw_before.unionByName(read_raw(spark, layers))
     history = history_before.unionByName(read_load_history(spark, layers))

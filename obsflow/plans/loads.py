@@ -48,9 +48,9 @@ def files_to_load(staged: DataFrame, history: DataFrame, tried_after: int | None
             .select("file_path", F.col("_done").isNull().alias("to_load"), "last_load_id"))
 
 
-def parse_to_work_table(spark: SparkSession, staged: DataFrame, path: str) -> DataFrame:
-    """Parse every line of every data file once and keep the result as a table."""
-    S.parsed_lines(staged).write.mode("overwrite").parquet(path)
+def parse_to_work_table(spark: SparkSession, lines: DataFrame, path: str) -> DataFrame:
+    """Parse every line once and keep the result as a table."""
+    S.parse_lines(lines).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -90,8 +90,9 @@ def reserve_load_ids(spark: SparkSession, layers: Layers, staged: DataFrame, his
 
 def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_at=None,
                 strict: bool = False, forced: bool = True, work: str | None = None,
-                quarantine: bool = True, known_history: DataFrame | None = None) -> LoadResult:
-    """Load staged data files into raw.
+                quarantine: bool = True, known_history: DataFrame | None = None, stage_dir: str | None = None) -> LoadResult:
+    """Load staged data files into raw.  Those listed without their ``content`` are read from
+    the folder ``stage_dir``, large ones in splits.
 
     Tolerant (default): valid lines are appended and bad lines are skipped and written
     to the quarantine folder.  Strict: each file is all or nothing.  Every line is validated
@@ -106,7 +107,11 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = work or f"{layers.work}/load-{dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
-    parsed = parse_to_work_table(spark, staged, f"{work}/parsed")
+    lines = S.file_lines(S.data_files(staged))
+    if stage_dir is not None:
+        unread = S.data_files(staged).filter("content is null").select("file_path")
+        lines = lines.unionByName(S.folder_lines(spark, stage_dir, f"{work}/lines").join(unread, "file_path", "left_semi"))
+    parsed = parse_to_work_table(spark, lines, f"{work}/parsed")
     history = read_load_history(spark, layers).select("load_id")
     if known_history is not None:
         history = history.unionByName(known_history.select("load_id"))

@@ -1,6 +1,7 @@
 """Staged CSV files: listing, line splitting, field parsing and validation.
 
-The stage listing is a table of ``(file_path, modified_at, size_bytes, content)``.
+The stage listing is a table of ``(file_path, modified_at, size_bytes, content)``; the lines
+of files in a real folder come from :func:`folder_lines`, which reads large files in splits.
 Lines are exploded on the JVM (``split`` + ``posexplode``) and fields are split with a
 quote-aware regular expression, so no Python runs per line.  Each line is validated
 independently; the verdict is a column, so tolerant loads, strict loads and reject
@@ -9,7 +10,7 @@ lists are filters over one parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow.functions.parsing import (
@@ -52,19 +53,44 @@ def file_lines(files: DataFrame, keep_empty: bool = True) -> DataFrame:
     return out.drop("_n", "_pos")
 
 
+def folder_lines(spark: SparkSession, path: str, work: str) -> DataFrame:
+    """The lines of all CSV files below a folder, as :func:`file_lines` gives them, with many
+    tasks for a large file.
+
+    A task that reads a block of a file does not know how many lines come before it.  So the
+    lines are written once to the folder ``work`` with their block and order, and each block's
+    first line number is the sum of the counts of the blocks before it.
+    """
+    block = F.col("_metadata.file_block_start")
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv").option("lineSep", "\n").text(path)
+     .select(file_path.alias("file_path"), block.alias("block"), F.monotonically_increasing_id().alias("row"), "value").write.parquet(work))
+    lines = spark.read.parquet(work)
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("file_path", "block").agg(F.min("row").alias("first"), F.count("*").alias("n"))
+              .select("file_path", "block", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    number = (F.col("before") + F.col("row") - F.col("first") + 1).cast("int")
+    text = F.regexp_replace(F.when(number == 1, strip_bom("value")).otherwise(F.col("value")), "\r$", "")
+    return lines.join(blocks, ["file_path", "block"]).select("file_path", number.alias("line_number"), text.alias("line"))
+
+
 def _is_header(line: Column) -> Column:
     return F.regexp_replace(line, '"', "") == F.lit(HEADER)
 
 
 def parsed_lines(staged: DataFrame) -> DataFrame:
-    """Every data line of every data file with its parse and verdict.
+    """Every data line of every data file in a listing, parsed by :func:`parse_lines`."""
+    return parse_lines(file_lines(data_files(staged)))
+
+
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Every line but a header in the first one with its parse and verdict.
 
     Columns: ``file_path, line_number, line, field_count, series_id, data_date, value,
     valid, reason``.  A line is valid when it has three fields, a non-empty trimmed
     series id, a ``yyyy-MM-dd`` calendar date and a value that is a null token or a
     plain decimal within +-999.99 after rounding half up to two places.
     """
-    lines = file_lines(data_files(staged))
     lines = lines.filter(~((F.col("line_number") == 1) & _is_header(F.col("line"))))
     fields = split_csv_fields("line")
     d = lines.select("file_path", "line_number", "line", fields.alias("_f"))

@@ -3,8 +3,11 @@
 import datetime as dt
 import json
 
+from pyspark.sql import datasource as D
+
 from obsflow.plans.ingest import with_request_ids
 from obsflow.sources import payloads as P
+from obsflow.sources.datasource import ObservationsReader, read_observations
 from obsflow.sources.http import FileFetcher, RequestUrls, http_transport
 
 
@@ -28,21 +31,41 @@ def test_file_transport_answers_and_scans(spark, tmp_path):
         (dt.date(2024, 1, 1), None), (dt.date(2024, 1, 2), "0.10")]
 
 
-def test_observations_data_source(spark, tmp_path):
-    from obsflow.sources.datasource import read_observations
-    # Made-up saved answers for the test: one good, one cut off.
+def saved_answers(spark, folder):
+    """Made-up saved answers for the test, one good and one cut off, and the requests for them."""
     body = {"observations": [{"date": "2024-01-01", "value": "."}, {"date": "2024-01-02", "value": "0.125"}]}
-    (tmp_path / "AAA_2024-01-01_2024-01-02.json").write_text(json.dumps(body))
-    (tmp_path / "BBB_2024-01-01_2024-01-01.json").write_text('{"observations": [{"date": "2024-01-0')
-    requests = [{"request_id": 1, "series_id": "AAA", "observation_start": dt.date(2024, 1, 1),
-                 "observation_end": dt.date(2024, 1, 2)},
-                {"request_id": 2, "series_id": "BBB", "observation_start": dt.date(2024, 1, 1),
-                 "observation_end": dt.date(2024, 1, 1)},
-                {"request_id": 3, "series_id": "CCC", "observation_start": dt.date(2024, 1, 1),
-                 "observation_end": dt.date(2024, 1, 1)}]
-    df = read_observations(spark, requests, folder=str(tmp_path))
-    assert df.rdd.getNumPartitions() == 3
+    (folder / "AAA_2024-01-01_2024-01-02.json").write_text(json.dumps(body))
+    (folder / "AAA_2024-01-02_2024-01-02.json").write_text(json.dumps({"observations": body["observations"][1:]}))
+    (folder / "BBB_2024-01-01_2024-01-01.json").write_text('{"observations": [{"date": "2024-01-0')
+    rows = [("1", "AAA", "2024-01-01", "2024-01-02"), ("2", "BBB", "2024-01-01", "2024-01-01"), ("3", "CCC", "2024-01-01", "2024-01-01")]
+    return spark.createDataFrame(rows, "request_id string, series_id string, observation_start string, observation_end string")
+
+
+def test_observations_data_source(spark, tmp_path):
+    df = read_observations(spark, saved_answers(spark, tmp_path).repartition(3, "request_id"), folder=str(tmp_path))
     rows = sorted((r.request_id, r.position, r.obs_date, r.obs_value, r.http_status) for r in df.collect())
-    assert rows == [(1, 0, "2024-01-01", ".", 200), (1, 1, "2024-01-02", "0.125", 200)]
+    assert rows == [("1", 0, "2024-01-01", ".", 200), ("1", 1, "2024-01-02", "0.125", 200)]
     typed = sorted((r.data_date, str(r.value)) for r in P.typed_observations(df).collect())
     assert typed == [(dt.date(2024, 1, 1), "None"), (dt.date(2024, 1, 2), "0.13")]
+
+
+def test_filters_decide_which_requests_are_sent(spark, tmp_path):
+    requests = saved_answers(spark, tmp_path)
+    df = read_observations(spark, requests, folder=str(tmp_path))
+    # The answer for the narrower range is a file of its own, so the rows show what was asked for.
+    later = df.filter("series_id in ('AAA', 'CCC') and obs_date > '2024-01-01' and obs_date >= '2024-01-02'")
+    (tmp_path / "AAA_2024-01-01_2024-01-02.json").unlink()
+    assert [(r.position, r.obs_value) for r in later.filter("obs_date = '2024-01-02'").collect()] == [(0, "0.125")]
+
+    path = str(tmp_path / "plan")
+    requests.selectExpr("request_id", "series_id", "date(observation_start) observation_start", "date(observation_end) observation_end").write.parquet(path)
+    day = dt.date(2024, 1, 1)
+    for filters, sent in [([], [("1", "AAA", day, dt.date(2024, 1, 2)), ("2", "BBB", day, day), ("3", "CCC", day, day)]),
+                          ([D.EqualTo(("series_id",), "BBB")], [("2", "BBB", day, day)]),
+                          ([D.In(("series_id",), ("AAA", "BBB")), D.EqualTo(("request_id",), "1"), D.LessThan(("obs_date",), "2024-01-01")], [("1", "AAA", day, day)]),
+                          ([D.GreaterThan(("obs_date",), "2024-01-03")], []),
+                          ([D.LessThan(("obs_date",), "20231231"), D.Not(D.EqualTo(("series_id",), "AAA"))], None)]:
+        reader = ObservationsReader({"requests": f"file://{path}"})
+        left = list(reader.pushFilters(filters))
+        found = sorted(r for part in reader.partitions() for r in reader.needed(part.value))
+        assert found == sent if sent is not None else (len(found) == 3 and left == filters)

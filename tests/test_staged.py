@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from obsflow.jobs import staging as J
+from obsflow.plans.ingest import stage_listing
 from obsflow.sources import staged as S
 from tests.helpers import assert_same_rows, data_dir, rows_of_spark
 
@@ -178,3 +179,21 @@ def test_columns_by_header_with_empty_header(spark):
     staged = _stage(spark, [("stage/z.csv", dt.datetime(2024, 1, 1), len(content), content)])
     got = [tuple(r) for r in S.columns_by_header(staged).collect()]
     assert got == [("stage/z.csv", 2, None, None)]
+
+
+def test_large_files_are_read_in_splits_with_the_same_line_numbers(spark, tmp_path):
+    # Made-up staged files: Windows line ends, a byte-order mark, empty lines and no last line end.
+    lines = [f"S{k % 7},2024-01-{k % 28 + 1:02},{k % 90}.5" for k in range(4000)]
+    (tmp_path / "a b+%41").mkdir()
+    (tmp_path / "a b+%41" / "large.csv").write_bytes(("\ufeffseries_id,date,value\r\n" + "\r\n".join(lines) + "\r\n").encode())
+    (tmp_path / "small.csv").write_bytes("é\n\n\nlast".encode())
+    (tmp_path / "empty.csv").write_bytes(b"")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = S.folder_lines(spark, str(tmp_path), str(tmp_path / "work")).collect()
+        blocks = spark.read.parquet(str(tmp_path / "work")).select("file_path", "block").distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    whole = S.file_lines(stage_listing(spark, str(tmp_path))).collect()
+    assert blocks > 5 and len(found) == 4005
+    assert_same_rows([tuple(r) for r in found], [tuple(r) for r in whole])
