@@ -47,8 +47,13 @@ def truncated_mean(value, out_type: T.DataType = VALUE_TYPE) -> Column:
     combined map-side before the shuffle.
     """
     v = _col(value)
-    n = F.count(v)
-    hundredths = int_div(F.sum(v) * F.lit(100), F.when(n > 0, n))
+    return mean_of_total(F.sum(v), F.count(v), out_type)
+
+
+def mean_of_total(total, n, out_type: T.DataType = VALUE_TYPE) -> Column:
+    """The same mean from the values' sum and number."""
+    n = _col(n)
+    hundredths = int_div(_col(total) * F.lit(100), F.when(n > 0, n))
     return (hundredths.cast(T.DecimalType(20, 0)) * _cent()).cast(out_type)
 
 

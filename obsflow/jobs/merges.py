@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from obsflow import fs
 from obsflow.functions.dates import as_timestamp_lit
-from obsflow.jobs.analytics import WEEKLY_AVERAGE_SQL
+from obsflow.jobs.analytics import DAY_OVER_DAY_SQL, MONTHLY_AVERAGE_SQL, WEEKLY_AVERAGE_SQL, YEARLY_AVERAGE_SQL
 from obsflow.operators import merge as M
+from obsflow.plans import derived
 from obsflow.plans import merge as PM
 from obsflow.plans.loads import PARTIAL
 from obsflow.plans.layers import (
@@ -173,6 +174,24 @@ def bad_load_rollback(spark: SparkSession, folder: str, withdrawn: DataFrame | N
     return read_harmonized(spark, layers)
 
 
+def restated_averages(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+    """Keep the stored monthly and yearly averages current in a merge of the pending loads, and
+    return every average that it added or changed."""
+    layers = prepare_workspace(spark, folder, "averages")
+    derived.seed_averages(spark, layers, read_harmonized_stored(spark, layers))
+    PM.merge_pending(spark, layers, tables.raw(spark, folder), tables.load_history(spark, folder), now, batch_id="nightly", conflicts="greatest")
+    return derived.read_restated(spark, layers, "nightly")
+
+
+def day_over_day_table_refresh(spark: SparkSession, folder: str, now=DEFAULT_NOW) -> DataFrame:
+    """Merge the pending loads, then return the stored day-over-day table, in which only changed
+    observations and the ones that follow them were computed again."""
+    layers = prepare_workspace(spark, folder, "day-over-day")
+    derived.seed_day_over_day(spark, layers, read_harmonized_stored(spark, layers))
+    PM.merge_pending(spark, layers, tables.raw(spark, folder), tables.load_history(spark, folder), now, conflicts="greatest")
+    return derived.read_day_over_day(spark, layers)
+
+
 def update_table(spark: SparkSession, target_name: str, source_name: str, now=DEFAULT_NOW) -> DataFrame:
     """Merge the change table ``source_name`` into the harmonized table ``target_name``
     (both resolved in the catalog) and return one row with status 1 once the write has
@@ -353,4 +372,17 @@ SELECT count(*) > 0 AS has_data, count(*) AS pending_rows, count(DISTINCT _load_
 WEEKLY_REFRESH_SQL = WEEKLY_AVERAGE_SQL.replace(
     "FROM harmonized_observations", "FROM (" + MERGE_SQL + ") AS merged")
 
+DAY_OVER_DAY_REFRESH_SQL = DAY_OVER_DAY_SQL.replace("FROM harmonized_observations", "FROM (" + MERGE_SQL + ") AS merged")
+
+_AVERAGES_SQL = f"SELECT * FROM ({MONTHLY_AVERAGE_SQL}) UNION ALL BY NAME SELECT * FROM ({YEARLY_AVERAGE_SQL})"
+
+RESTATED_AVERAGES_SQL = f"""
+WITH old AS ({_AVERAGES_SQL}),
+merged AS ({MERGE_SQL}),
+new AS ({_AVERAGES_SQL.replace("FROM harmonized_observations", "FROM merged")})
+SELECT n.series_id, n.year, n.month, o.series_id IS NULL AS is_new, o.average_value AS old_average, n.average_value AS new_average
+FROM new n LEFT JOIN old o ON o.series_id = n.series_id AND o.year = n.year AND o.month IS NOT DISTINCT FROM n.month
+WHERE o.series_id IS NULL OR o.average_value IS DISTINCT FROM n.average_value
+"""
+
 UPDATE_TABLE_STATUS_SQL = "SELECT 1 AS status"

@@ -47,12 +47,13 @@ def previous_value(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, fill=0,
     return out.withColumn(out_col, prev.cast(VALUE_TYPE)).drop("prev_value")
 
 
-def current_vs_previous(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+def current_vs_previous(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, more: Sequence[str] = ()) -> DataFrame:
     """Day-over-day view: ``date, current_value, previous_day_value, percent_difference``.
 
     ``previous_day_value`` is the preceding row's value, 0.00 when there is none or it
     is NULL.  ``percent_difference`` is the exact percent change truncated to two
-    decimals as a label (``6.45 %``), ``100 %`` when the previous value is 0.
+    decimals as a label (``6.45 %``), ``100 %`` when the previous value is 0.  Columns named
+    in ``more`` are kept.
     """
     d = previous_value(df, keys, fill=0, out_col="previous_day_value")
     return d.select(
@@ -61,6 +62,7 @@ def current_vs_previous(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Dat
         F.col("value").alias("current_value"),
         F.col("previous_day_value"),
         percent_label(percent_change("value", "previous_day_value")).alias("percent_difference"),
+        *more,
     )
 
 

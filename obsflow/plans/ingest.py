@@ -50,8 +50,8 @@ def with_request_ids(windows: DataFrame) -> DataFrame:
 
 
 def logged_transport(logged: DataFrame) -> Transport:
-    """Answer requests from logged answers: every logged answer of the same series
-    whose range overlaps the request, with the request's id and range."""
+    """Answer requests from logged answers: every logged answer of the same series whose range
+    overlaps the request, for the dates that both ask for.  Ids rise with the answers' times."""
     answers = P.distinct_responses(logged).select(
         F.col("request_id").cast("string").alias("_answer"), "series_id", F.col("observation_start").alias("_s"), F.col("observation_end").alias("_e"),
         "requested_at", "http_status", "body")
@@ -62,8 +62,9 @@ def logged_transport(logged: DataFrame) -> Transport:
         # One staged file per request and logged answer.  The id starts with the answer's
         # time, which :func:`fetched_listing` reads back, and names both.
         time = F.lpad(F.unix_micros("requested_at").cast("string"), TIME_DIGITS, "0")
-        rid = F.concat_ws("-", time, "request_id", "_answer")
-        return j.select(rid.alias("request_id"), "series_id", "observation_start", "observation_end",
+        rid = F.concat_ws("-", time, "request_id", F.lpad("_answer", TIME_DIGITS, "0"))
+        return j.select(rid.alias("request_id"), "series_id", F.greatest("observation_start", "_s").alias("observation_start"),
+                        F.least("observation_end", "_e").alias("observation_end"),
                         "requested_at", "http_status", "body")
     return fetch
 

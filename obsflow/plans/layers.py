@@ -56,6 +56,18 @@ class Layers:
     def weekly(self) -> str:
         return self._p("weekly_averages")
 
+    @property
+    def averages(self) -> str:
+        return self._p("period_averages")
+
+    @property
+    def restated_averages(self) -> str:
+        return self._p("restated_averages")
+
+    @property
+    def day_over_day(self) -> str:
+        return self._p("day_over_day")
+
     @property
     def stage(self) -> str:
         return self._p("stage")

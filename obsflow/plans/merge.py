@@ -32,6 +32,7 @@ from obsflow import SERIES_KEYS, fs
 from obsflow.operators import analytics as A
 from obsflow.operators import merge as M
 from obsflow.functions.dates import as_timestamp_lit
+from obsflow.plans.derived import commit_derived, stage_derived
 from obsflow.plans.layers import Layers, read_analytics, read_harmonized_stored, read_parquet_or_empty, with_partitions
 
 READY = "_READY"
@@ -81,12 +82,19 @@ def stage_merge(spark: SparkSession, layers: Layers, decided: DataFrame, inserts
     _stage_rows(merged, cols, staging)
     if weekly:
         _stage_weekly(spark, layers, staging, keyed)
+    _stage_derived(spark, layers, staging, keyed, parts)
     if loads is not None:
         loads.select("load_id").write.mode("overwrite").parquet(f"{staging}/loads")
     _mark_ready(spark, layers, staging, parts=parts, weekly=weekly)
     return staging, parts
 
 
+def _stage_derived(spark: SparkSession, layers: Layers, staging: str, keys: DataFrame, parts: list) -> None:
+    stored, rewritten = read_harmonized_stored(spark, layers), _partition_filter(layers.partition_cols, parts)
+    after = read_harmonized_stored(spark, layers, f"{staging}/data")
+    stage_derived(spark, layers, staging, keys, stored.filter(rewritten), after, stored.filter(~F.coalesce(rewritten, F.lit(False))))
+
+
 def _stage_rows(rows: DataFrame, cols: list[str], staging: str) -> None:
     # Range partitioning on (partition, series) gives each task a contiguous slice, so
     # a large year is written by many tasks and each task writes few files.
@@ -186,6 +194,7 @@ def commit_staged(spark: SparkSession, layers: Layers, staging: str) -> None:
     if marker.get("weekly") and fs.exists(spark, f"{staging}/weekly"):
         (spark.read.parquet(f"{staging}/weekly").write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("wyear").parquet(layers.weekly))
+    commit_derived(spark, layers, staging)
     _empty_partitions(spark, layers, marker.get("emptied", []))
     if fs.exists(spark, f"{staging}/withdrawn"):
         spark.read.parquet(f"{staging}/withdrawn").write.mode("append").parquet(layers.withdrawn_loads)
@@ -308,6 +317,7 @@ def withdraw_loads(spark: SparkSession, layers: Layers, raw: DataFrame, load_his
         left = {tuple(r) for r in read_harmonized_stored(spark, layers, f"{staging}/data").select(*cols).distinct().collect()}
         held = {tuple(r) for r in target.select(*cols).distinct().collect()}
         emptied = sorted(held - left)
+        _stage_derived(spark, layers, staging, changes, parts)
     withdrawn.write.parquet(f"{staging}/withdrawn")
     _mark_ready(spark, layers, staging, parts=parts, emptied=emptied)
     commit_staged(spark, layers, staging)

@@ -69,6 +69,10 @@ def api_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "api_responses")
 
 
+def run_day_responses(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "run_day_responses")
+
+
 def staged_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "staged_files")
 
