@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from obsflow import fs
 from obsflow.jobs import analytics as AJ
 from obsflow.operators import analytics as A
 from obsflow.plans import exports as E
@@ -92,7 +93,11 @@ def publish_views(spark: SparkSession, analytics_path: str, env: str = "PROD") -
     db = f"{env.lower()}_analytics"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db}")
     spark.sql(f"DROP TABLE IF EXISTS {db}.analytics_observations")
-    spark.sql(f"CREATE TABLE {db}.analytics_observations USING parquet LOCATION '{analytics_path}'")
+    # A table without rows yet has no file to take the columns from.
+    partitions = [p.split("=")[0] for p in fs.list_names(spark, analytics_path) if "=" in p]
+    columns = "" if partitions else "(series_id STRING, data_date DATE, value DECIMAL(5,2), year INT)"
+    by_year = "" if partitions else "PARTITIONED BY (year)"
+    spark.sql(f"CREATE TABLE {db}.analytics_observations {columns} USING parquet {by_year} LOCATION '{analytics_path}'")
     spark.sql(f"ALTER TABLE {db}.analytics_observations RECOVER PARTITIONS")
     rows = []
     for name, sql in VIEW_SQL.items():

@@ -240,7 +240,7 @@ def register_catalog(spark: SparkSession, layers: Layers, replace: bool = False)
             spark.sql(f"DROP TABLE IF EXISTS {name}")
         partitioned = f" PARTITIONED BY ({', '.join(parts)})" if parts else ""
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{partitioned} LOCATION '{path}'")
-        if parts:
+        if parts and fs.exists(spark, path):
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         names.append(name)
     return names

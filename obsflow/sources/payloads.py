@@ -68,6 +68,13 @@ def typed_observations(flat: DataFrame) -> DataFrame:
             .drop("_ok"))
 
 
+def valid_elements(answers: DataFrame) -> DataFrame:
+    """The answers with only those elements that :func:`typed_observations` accepts, as received."""
+    obs = observations_array("body")
+    kept = F.filter(obs, lambda o: parse_iso_date(o.getField("date")).isNotNull() & parse_value(o.getField("value"), null_tokens=(".",))[1])
+    return answers.withColumn("body", F.when(obs.isNotNull(), F.to_json(F.struct(kept.alias("observations")))))
+
+
 def observation_scan(responses: DataFrame) -> DataFrame:
     """Observations of each request within its inclusive ``[observation_start,
     observation_end]`` range, as typed rows keyed by ``(request_id, position)``."""
