@@ -13,7 +13,7 @@ import argparse
 import datetime as dt
 import importlib
 
-MODULES = ("analytics", "quality", "merges", "staging", "streams", "exports", "ingest", "trends")
+MODULES = ("analytics", "quality", "merges", "staging", "streams", "exports", "ingest", "trends", "monitoring", "bootstrap")
 
 
 def find_job(name: str):
