@@ -31,6 +31,12 @@ def previous_value_unfilled(spark: SparkSession, folder: str) -> DataFrame:
     return d.select("series_id", "data_date", "value", "previous_value")
 
 
+def year_ago_change(spark: SparkSession, folder: str, max_age: int = 7) -> DataFrame:
+    """Each observation against the value one year earlier."""
+    apply_job_conf(spark)
+    return A.year_ago_change(harmonized(spark, folder), max_age)
+
+
 def yearly_average(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly view, published as ``year_wise_analytics``."""
     out = A.yearly_average(_harmonized(spark, folder))
@@ -106,6 +112,19 @@ def historical_context(spark: SparkSession, folder: str) -> DataFrame:
 # registered under their own names.  Tests compare the jobs with these statements.
 # Exact decimals are computed on whole cents; ``//`` truncates toward zero.
 
+YEAR_AGO_SQL = """
+WITH v AS (SELECT series_id, data_date, max(value) AS value, (data_date - INTERVAL 1 YEAR)::DATE AS target
+           FROM harmonized_observations WHERE data_date IS NOT NULL AND value IS NOT NULL GROUP BY 1, 2),
+pairs AS (SELECT a.series_id, a.data_date, a.value, b.data_date AS year_ago_date, b.value AS year_ago_value,
+                 (a.value * 100)::BIGINT AS vc, (b.value * 100)::BIGINT AS pc
+          FROM v a ASOF JOIN v b ON a.series_id = b.series_id AND a.target >= b.data_date
+          WHERE a.target - b.data_date <= 7)
+SELECT series_id, data_date, value, year_ago_date, year_ago_value, (value - year_ago_value)::DECIMAL(6,2) AS change,
+       CASE WHEN pc = 0 THEN '100 %'
+            ELSE rtrim(rtrim(((((vc - pc) * 10000) // pc) * 0.01)::VARCHAR, '0'), '.') || ' %' END AS percent_difference
+FROM pairs
+"""
+
 DAY_OVER_DAY_SQL = """
 WITH ordered AS (
   SELECT series_id, data_date, value,

@@ -66,6 +66,26 @@ def current_vs_previous(df: DataFrame, keys: Sequence[str] = SERIES_KEYS, more:
     )
 
 
+def year_ago_change(df: DataFrame, max_age: int = 7, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Each observation with the value one year earlier, its change and percent change.
+
+    The earlier value is the last one on or before the same calendar day (28 February for the
+    29th), up to ``max_age`` days old; observations without one are left out.  NULL values do
+    not count, and of several values for a date the greatest does.  Observations and the days
+    that are looked up share one order, so each series is sorted once and never joined.
+    """
+    values = dated(df).filter("value is not null").groupBy(*keys, "data_date").agg(F.max("value").alias("value"))
+    target = F.add_months("data_date", -12)
+    places = F.explode(F.array(F.struct(F.col("data_date").alias("day"), F.lit(False).alias("looks_up")), F.struct(target.alias("day"), F.lit(True).alias("looks_up"))))
+    placed = values.select(*keys, "data_date", "value", places.alias("at")).select(*keys, "data_date", "value", "at.*")
+    placed = placed.withColumn("held", F.when(~F.col("looks_up"), F.struct("data_date", "value")))
+    found = with_neighbours(placed, keys, [F.col("day"), F.col("looks_up")], ffill=["held"])
+    found = found.filter(F.col("looks_up") & (F.date_diff("day", "ffill_held.data_date") <= max_age))
+    earlier = F.col("ffill_held.value")
+    return found.select(*keys, "data_date", "value", F.col("ffill_held.data_date").alias("year_ago_date"), earlier.alias("year_ago_value"),
+                        (F.col("value") - earlier).cast("decimal(6,2)").alias("change"), percent_label(percent_change(F.col("value"), earlier)).alias("percent_difference"))
+
+
 def percent_change_float_view(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Day-over-day change computed in floating point then truncated: ``date, pct``."""
     d = previous_value(df, keys, fill=0, out_col="prev")

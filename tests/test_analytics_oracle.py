@@ -19,6 +19,7 @@ CASES = [
     (J.date_bounds, J.DATE_BOUNDS_SQL),
     (J.dashboard_filled_series, J.FILLED_CALENDAR_SQL),
     (J.latest_n_filled, J.LATEST_FILLED_SQL),
+    (J.year_ago_change, J.YEAR_AGO_SQL),
 ]
 
 
