@@ -3,6 +3,7 @@ weekly, stage and quarantine folders, plus staging and commit logs for merges.""
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from dataclasses import dataclass
 
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from obsflow import fs
+from obsflow.functions.dates import as_timestamp_lit
+from obsflow.operators.vintages import known_at
 from obsflow.sources.tables import HARMONIZED_SCHEMA, LOAD_HISTORY_SCHEMA, RAW_SCHEMA
 
 
@@ -68,6 +71,10 @@ class Layers:
     def day_over_day(self) -> str:
         return self._p("day_over_day")
 
+    @property
+    def vintages(self) -> str:
+        return self._p("vintages")
+
     @property
     def stage(self) -> str:
         return self._p("stage")
@@ -208,6 +215,24 @@ def read_analytics(spark: SparkSession, layers: Layers) -> DataFrame:
     return read_parquet_or_empty(spark, layers.analytics, schema)
 
 
+VINTAGE_SCHEMA = "series_id STRING, data_date DATE, version INT, value DECIMAL(5,2), valid_from TIMESTAMP, valid_to TIMESTAMP"
+
+
+def write_vintages(layers: Layers, history: DataFrame) -> None:
+    """Write a vintage history, partitioned by the year in which each value became known, so that
+    a query for a past moment does not read what was learnt in later years."""
+    (history.withColumn("known_year", F.year("valid_from")).repartitionByRange("known_year", "valid_from", "series_id", "data_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("known_year").parquet(layers.vintages))
+
+
+def read_vintages(spark: SparkSession, layers: Layers, moment: dt.datetime | None = None) -> DataFrame:
+    """The stored vintage history, or the observations as they were known at one ``moment`` (UTC)."""
+    history = read_parquet_or_empty(spark, layers.vintages, f"{VINTAGE_SCHEMA}, known_year INT")
+    if moment is not None:
+        history = known_at(history.filter(F.col("known_year") <= moment.year), as_timestamp_lit(moment))
+    return history.drop("known_year")
+
+
 def _table_specs(layers: Layers) -> list[tuple[str, str, str, str, list[str]]]:
     env = layers.env.lower()
     parts = layers.partition_cols
