@@ -8,7 +8,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from obsflow.jobs.merges import prepare_workspace
+from obsflow.jobs.exports import publish_views
+from obsflow.jobs.merges import PENDING_SQL, merge_sql, prepare_workspace
 from obsflow.plans import ingest as I
 from obsflow.plans import loads as L
 from obsflow.plans import merge as PM
@@ -95,6 +96,17 @@ def consecutive_nightly_runs(spark: SparkSession, folder: str, first_run: dt.dat
                                     tried_after=L.next_load_id(history) - 1)
 
 
+def live_standing_run(spark: SparkSession, folder: str, run_day: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Set up one environment from the folder's tables, run one day on it as a live source would answer,
+    failures included, and publish its views.  Returns one row per active series."""
+    layers = prepare_workspace(spark, folder, "live")
+    seed_raw(spark, layers, tables.raw(spark, folder), tables.load_history(spark, folder))
+    report = I.live_run(spark, layers, tables.series_catalog(spark, folder), I.replayed_transport(tables.run_day_responses(spark, folder)),
+                        run_day, dt.datetime.combine(run_day, RUN_TIME))
+    publish_views(spark, layers.analytics, layers.env)
+    return report
+
+
 MANIFEST_SCHEMA = "tables ARRAY<STRING>, format STRING, header BOOLEAN"
 
 
@@ -157,3 +169,22 @@ SELECT c.series_id,
        DATE '2027-01-01' AS observation_end
 FROM series_catalog c LEFT JOIN s ON s.series_id = c.series_id WHERE c.active
 """
+
+LIVE_RUN_SQL = "WITH w AS (" + FETCH_WINDOW_SQL + """),
+a AS (SELECT DISTINCT ON (request_id) r.*, CAST(json_extract(CASE WHEN json_valid(body) THEN body END, '$.observations') AS JSON[]) AS obs
+      FROM run_day_responses r JOIN w USING (series_id, observation_start, observation_end)),
+n AS (SELECT *, coalesce(len(obs) > 0, false) AS good, row_number() OVER (PARTITION BY series_id ORDER BY requested_at, request_id) AS attempt FROM a),
+f AS (SELECT series_id, min(attempt) FILTER (good) AS used, coalesce(used, count(*)) AS attempts FROM n GROUP BY 1),
+e AS (SELECT series_id, observation_start, observation_end, unnest(obs) AS o FROM n JOIN f USING (series_id) WHERE attempt = used),
+t AS (SELECT series_id, try_cast(o ->> 'date' AS DATE) AS data_date, trim(o ->> 'value') AS v,
+             CASE WHEN regexp_full_match(v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN round(try_cast(v AS DECIMAL(30, 10)), 2) END AS number
+      FROM e WHERE regexp_full_match(o ->> 'date', '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND data_date BETWEEN observation_start AND observation_end),
+fetched AS (SELECT series_id, data_date, CAST(number AS DECIMAL(5, 2)) AS value FROM t WHERE v = '.' OR abs(number) <= 999.99),
+h AS (""" + merge_sql("SELECT series_id, data_date, value, _load_id, loaded_at FROM (" + PENDING_SQL + """) UNION ALL
+      SELECT *, 9223372036854775807, NULL FROM fetched""") + """),
+l AS (SELECT series_id, count(*) AS harmonized_rows, max(data_date) AS latest_date FROM h GROUP BY 1)
+SELECT w.series_id, coalesce(attempts, 0) AS attempts, (used IS NOT NULL)::INT AS status,
+       (SELECT count(*) FROM fetched WHERE fetched.series_id = w.series_id) AS rows_loaded, coalesce(harmonized_rows, 0) AS harmonized_rows, latest_date,
+       (SELECT max(value) FROM h WHERE h.series_id = w.series_id AND h.data_date = latest_date) AS latest_value
+FROM w LEFT JOIN f USING (series_id) LEFT JOIN l USING (series_id)
+"""

@@ -311,8 +311,13 @@ SELECT * FROM upd UNION ALL SELECT * FROM ins UNION ALL SELECT * FROM nul
 
 _NOW_SQL = "TIMESTAMPTZ '2027-01-02 00:00:00+00'"
 
-MERGE_SQL = "WITH " + _MERGE_BODY.format(
-    changes=PENDING_SQL, written=_NOW_SQL, null_written=_NOW_SQL, target="harmonized_observations")
+
+def merge_sql(changes: str) -> str:
+    """SQL of harmonized after one merge of the given changes."""
+    return "WITH " + _MERGE_BODY.format(changes=changes, written=_NOW_SQL, null_written=_NOW_SQL, target="harmonized_observations")
+
+
+MERGE_SQL = merge_sql(PENDING_SQL)
 
 ANALYTICS_REFRESH_SQL = "SELECT series_id, data_date, value FROM (" + MERGE_SQL + ")"
 

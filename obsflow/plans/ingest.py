@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from obsflow import fs
 from obsflow.functions.dates import as_date_lit, date_range, is_weekday
 from obsflow.operators import merge as M
 from obsflow.plans import loads as L
@@ -69,6 +71,43 @@ def logged_transport(logged: DataFrame) -> Transport:
     return fetch
 
 
+def replayed_transport(logged: DataFrame) -> Transport:
+    """Answer each further ``attempt`` at a request with the next logged answer for exactly its series
+    and window, in the order they were given; there is none after the last."""
+    window = ["series_id", "observation_start", "observation_end"]
+    in_turn = Window.partitionBy(*window).orderBy("requested_at", "request_id")
+    answers = P.distinct_responses(logged).withColumn("attempt", F.row_number().over(in_turn)).drop("request_id")
+    return lambda requests: requests.join(answers, [*window, "attempt"]).select("request_id", *window, "requested_at", "http_status", "body")
+
+
+def fetch_until_answered(spark: SparkSession, requests: DataFrame, transport: Transport, path: str,
+                         max_attempts: int | None = None, pause: float = 0.0) -> DataFrame:
+    """Send the requests, and again those whose answer holds no observations, until all are answered,
+    no answer comes any more or ``max_attempts`` are made, ``pause`` seconds apart.
+
+    Returns all answers received, with their ``attempt`` and whether they hold observations
+    (``answered``).  Each attempt's answers are saved below ``path`` before they are used; a
+    run that stopped goes on after the last attempt it saved.
+    """
+    attempt, saved = 0, requests.limit(0)
+    while max_attempts is None or attempt < max_attempts:
+        waiting = requests.join(saved, "request_id", "left_anti")
+        if waiting.isEmpty():
+            break
+        attempt += 1
+        folder = f"{path}/attempt={attempt}"
+        if not fs.exists(spark, f"{folder}/_SUCCESS"):
+            if attempt > 1:
+                time.sleep(pause)
+            (transport(waiting.withColumn("attempt", F.lit(attempt))).withColumn("answered", P.has_observations("body"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder))
+        if spark.read.parquet(folder).isEmpty():
+            break
+        saved = spark.read.parquet(path).filter("answered").select("request_id")
+    return spark.read.parquet(path) if attempt else transport(requests.limit(0).withColumn("attempt", F.lit(0))).withColumns(
+        {"answered": F.lit(False), "attempt": F.lit(0)})
+
+
 def stage_listing(spark: SparkSession, path: str, pattern: str | None = None) -> DataFrame:
     """The stage as a listing table ``(file_path, modified_at, size_bytes, content)``,
     read with Spark's binary-file source.  With ``pattern`` only files whose path below
@@ -170,6 +209,57 @@ def load_and_merge(spark: SparkSession, layers: Layers, staged: DataFrame, run_a
             "harmonized_rows": read_harmonized_stored(spark, layers).count()}
 
 
+def live_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transport: Transport, run_day: dt.date, run_at: dt.datetime,
+             max_attempts: int | None = None, pause: float = 0.0) -> DataFrame:
+    """Fetch every active series' window for ``run_day`` into a standing environment, asking again
+    after failures, stage and load the answers, and merge all that is pending.
+
+    One row per active series: ``attempts`` (answers received), ``status`` (1 if one held
+    observations), ``rows_loaded``, and its ``harmonized_rows``, ``latest_date`` and greatest
+    ``latest_value`` on it afterwards.  A run that stopped can be started again for its day: it
+    keeps its windows and the answers it has, and loads no answer twice.
+    """
+    PM.recover(spark, layers)
+    PM.pending_loads(spark, layers, read_load_history(spark, layers))  # settles what was merged before this run loads
+    work = f"{layers.work}/live/{run_day.isoformat()}"
+    if not fs.exists(spark, f"{work}/windows/_SUCCESS"):
+        windows = with_request_ids(fetch_windows(catalog, read_harmonized_stored(spark, layers), run_day))
+        windows.write.mode("overwrite").parquet(f"{work}/windows")
+    windows = spark.read.parquet(f"{work}/windows")
+    answers = fetch_until_answered(spark, windows, transport, f"{work}/answers", max_attempts, pause)
+
+    # Staged files get new names when written again, so each answer is staged once.
+    staged_attempts = max([int(name) for name in fs.list_names(spark, f"{work}/staged")], default=0)
+    answer_time = F.lpad(F.unix_micros("requested_at").cast("string"), TIME_DIGITS, "0")
+    used = answers.filter("answered").withColumn("request_id", F.concat_ws("-", answer_time, "request_id"))
+    stage_dir = f"{layers.stage}/obs/run_date={run_day.isoformat()}"
+    last_attempt = used.agg(F.max("attempt")).first()[0] or 0
+    if last_attempt > staged_attempts:
+        P.stage_payloads(answers_in_window(P.valid_elements(used.filter(F.col("attempt") > staged_attempts))), stage_dir)
+        fs.write_text(spark, f"{work}/staged/{last_attempt}", "")
+    loaded = spark.createDataFrame([], "series_id STRING, rows_loaded BIGINT")
+    if last_attempt:
+        listing = fetched_listing(spark, stage_dir)
+        plan = L.files_to_load(listing, read_load_history(spark, layers)).filter("to_load")
+        todo = listing.join(plan.select("file_path"), "file_path", "left_semi")
+        if not todo.isEmpty():
+            L.load_staged(spark, layers, todo, run_at, forced=False, stage_dir=stage_dir)
+        loads = read_load_history(spark, layers).join(listing.select("file_path"), "file_path", "left_semi").select("load_id", "loaded_at")
+        loaded = M.changes_of(read_raw(spark, layers, loads), loads).groupBy("series_id").agg(F.count(F.lit(1)).alias("rows_loaded"))
+
+    history = read_load_history(spark, layers)
+    PM.merge_pending(spark, layers, read_raw(spark, layers, PM.pending_loads(spark, layers, history)), history, run_at, conflicts="greatest")
+    per_day = read_harmonized_stored(spark, layers).groupBy("series_id", "data_date").agg(F.count(F.lit(1)).alias("rows"), F.max("value").alias("value"))
+    held = per_day.groupBy("series_id").agg(F.sum("rows").alias("harmonized_rows"), F.max("data_date").alias("latest_date"),
+                                            F.max_by("value", "data_date").alias("latest_value"))
+    received = answers.groupBy("series_id").agg(F.count(F.lit(1)).alias("attempts"), F.max(F.col("answered").cast("int")).alias("status"))
+    report = windows.select("series_id")
+    for part in (received, loaded, held):
+        report = report.join(part, "series_id", "left")
+    return (report.fillna(0, ["attempts", "status", "rows_loaded", "harmonized_rows"])
+            .select("series_id", "attempts", "status", "rows_loaded", "harmonized_rows", "latest_date", "latest_value"))
+
+
 def missed_weekdays(harmonized: DataFrame, catalog: DataFrame, as_of) -> DataFrame:
     """Per active series with stored rows, each weekday after its last stored date up
     to the run day: one row per day to fetch."""
