@@ -17,10 +17,6 @@ from obsflow.operators.vintages import known_at
 from obsflow.sources.tables import HARMONIZED_SCHEMA, LOAD_HISTORY_SCHEMA, RAW_SCHEMA
 
 
-# Load ids in one partition of the raw table, a few nights' worth.
-LOADS_PER_RANGE = 4096
-
-
 @dataclass(frozen=True)
 class Layers:
     """Paths of one environment.  ``series_buckets > 1`` partitions the harmonized and
@@ -148,24 +144,20 @@ def read_parquet_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, layers: Layers, loads: DataFrame | None = None) -> DataFrame:
-    """The raw table, or with ``loads`` only the ranges of loads that hold them: the others
-    are not read.  Rows stored without a range are always read."""
-    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("load_range", T.LongType())])
+    """The raw table, or with ``loads`` only the partitions that can hold them: what was appended
+    before the first of them is not read.  Rows stored without a partition are always read."""
+    schema = T.StructType([*RAW_SCHEMA.fields, T.StructField("through_load", T.LongType())])
     raw = read_parquet_or_empty(spark, layers.raw, schema)
     if loads is not None:
-        ends = [_load_range(loads.select(end("load_id")).scalar()) for end in (F.min, F.max)]
-        raw = raw.filter(F.col("load_range").isNull() | F.col("load_range").between(*ends))
+        raw = raw.filter(F.col("through_load").isNull() | (F.col("through_load") >= loads.select(F.min("load_id")).scalar()))
     return raw.select(*RAW_SCHEMA.names)
 
 
-def _load_range(load_id) -> "F.Column":
-    return F.floor(load_id / LOADS_PER_RANGE).cast("long")
-
-
-def append_raw(layers: Layers, rows: DataFrame) -> None:
-    """Append rows to the raw table, partitioned by ranges of load ids."""
-    (rows.select(*RAW_SCHEMA.names, _load_range(F.col("_load_id")).alias("load_range"))
-     .write.mode("append").partitionBy("load_range").parquet(layers.raw))
+def append_raw(layers: Layers, rows: DataFrame, loads: DataFrame) -> None:
+    """Append the rows of some ``loads`` (a column ``_load_id``) to the raw table, as one partition named
+    after the greatest of them.  Load ids can lie far apart, so ranges of ids would give each load its own."""
+    (rows.select(*RAW_SCHEMA.names).withColumn("through_load", loads.select(F.max("_load_id")).scalar())
+     .write.mode("append").partitionBy("through_load").parquet(layers.raw))
 
 
 def read_load_history(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -197,7 +189,7 @@ def seed_harmonized(spark: SparkSession, layers: Layers, source: DataFrame) -> N
 
 def seed_raw(spark: SparkSession, layers: Layers, raw: DataFrame, load_history: DataFrame) -> None:
     """Create the raw table and its load history from existing ones."""
-    append_raw(layers, raw.repartitionByRange("_load_id"))
+    append_raw(layers, raw.repartitionByRange("_load_id"), raw)
     load_history.select(*LOAD_HISTORY_SCHEMA.names).write.parquet(layers.load_history)
 
 
@@ -239,7 +231,7 @@ def _table_specs(layers: Layers) -> list[tuple[str, str, str, str, list[str]]]:
     part_ddl = ", ".join(f"{c} INT" for c in parts)
     return [
         (f"{env}_raw", "raw_observations", layers.raw,
-         "series_id STRING, data_date DATE, value DECIMAL(5,2), _load_id BIGINT, load_range BIGINT", ["load_range"]),
+         "series_id STRING, data_date DATE, value DECIMAL(5,2), _load_id BIGINT, through_load BIGINT", ["through_load"]),
         (f"{env}_raw", "load_history", layers.load_history,
          "load_id BIGINT, file_path STRING, file_size BIGINT, file_modified_at TIMESTAMP, loaded_at TIMESTAMP, "
          "rows_loaded BIGINT, errors_seen BIGINT, status STRING, forced BOOLEAN", []),

@@ -120,7 +120,7 @@ def load_staged(spark: SparkSession, layers: Layers, staged: DataFrame, loaded_a
     rows, rejects = S.valid_rows(parsed), S.rejected_lines(parsed)
     if strict:
         rows = rows.join(rejects.select("file_path").distinct(), "file_path", "left_anti")
-    append_raw(layers, rows.join(files.select("file_path", "_load_id"), on="file_path", how="inner"))
+    append_raw(layers, rows.join(files.select("file_path", "_load_id"), on="file_path", how="inner"), files)
 
     per_file = parsed.groupBy("file_path").agg(
         F.count(F.when(F.col("valid"), 1)).alias("rows_loaded"),

@@ -13,7 +13,7 @@ from obsflow.jobs import merges
 from obsflow.operators import merge as M
 from obsflow.plans import ingest as I
 from obsflow.plans import merge as PM
-from obsflow.plans.layers import Layers, read_analytics, read_harmonized, read_raw, seed_raw
+from obsflow.plans.layers import Layers, append_raw, read_analytics, read_harmonized, read_raw, seed_raw
 from obsflow.sources import payloads as P
 from obsflow.streaming import change_stream as CS
 from tests.helpers import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
@@ -78,17 +78,19 @@ def test_jobs_equal_their_sql(spark, job, sql):
     assert_same_rows(rows_of_spark(found), rows_of_duck(duck(data_dir("sf0.001")), sql, found.columns))
 
 
-def test_a_merge_reads_only_the_ranges_of_its_loads(spark, tmp_path):
+def test_a_merge_reads_only_what_was_appended_with_its_loads(spark, tmp_path):
     layers = Layers(str(tmp_path / "env"))
     history = spark.createDataFrame(_history((1, NOW), (10_000, NOW)), HISTORY)
-    seed_raw(spark, layers, rows(spark, ("A", DAY, 1, 1), ("A", DAY, 2, 10_000)), history)
+    seed_raw(spark, layers, rows(spark, ("A", DAY, 1, 1)), history)
+    append_raw(layers, rows(spark, ("A", DAY, 2, 10_000)), history.withColumnRenamed("load_id", "_load_id"))
     loads = history.filter("load_id = 10000").select("load_id", "loaded_at")
     changes = M.changes_of(read_raw(spark, layers, loads), loads)
     assert [r._load_id for r in changes.collect()] == [10_000]
     plan = io.StringIO()
     with contextlib.redirect_stdout(plan):
         changes.explain("formatted")
-    assert "load_range" in plan.getvalue().split("PartitionFilters:")[1].splitlines()[0]
+    assert {path.split("through_load=")[1].split("/")[0] for path in changes.inputFiles()} == {"1", "10000"}
+    assert "through_load" in plan.getvalue().split("PartitionFilters:")[1].splitlines()[0]
 
 
 def test_requests_are_sent_once_and_quotes_come_back(spark, tmp_path):
