@@ -10,6 +10,8 @@ lists are filters over one parse.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,20 +39,18 @@ def matching_files(staged: DataFrame, pattern: str) -> DataFrame:
     return staged.filter(F.col("file_path").rlike(f"^(?:{pattern})$"))
 
 
-def file_lines(files: DataFrame, keep_empty: bool = True) -> DataFrame:
+def file_lines(files: DataFrame, keep_empty: bool = True, more: Sequence[str] = ()) -> DataFrame:
     """One row per line: ``file_path, line_number`` (1-based) and ``line`` without its
-    line end.  A byte-order mark and ``\\r`` before line ends are stripped; a final empty
-    line (after a trailing line end) is not a line."""
-    parts = files.select("file_path", F.split(strip_bom("content"), "\n", -1).alias("_lines"))
-    exploded = parts.select("file_path", F.size("_lines").alias("_n"),
-                            F.posexplode("_lines").alias("_pos", "_raw"))
-    line = F.regexp_replace("_raw", "\r$", "")
-    out = (exploded.select("file_path", (F.col("_pos") + 1).cast("int").alias("line_number"),
-                           line.alias("line"), "_n", "_pos")
-           .filter(~((F.col("_pos") == F.col("_n") - 1) & (F.col("line") == ""))))
-    if not keep_empty:
-        out = out.filter(F.col("line") != "")
-    return out.drop("_n", "_pos")
+    line end, with the columns of its file named in ``more``.  A byte-order mark and ``\\r`` before
+    line ends are stripped; a final empty line (after a trailing line end) is not a line."""
+    parts = files.select("file_path", *more, F.split(strip_bom("content"), "\n", -1).alias("_all"))
+    # The final line is judged here, so that the rows of lines need not carry their whole file.
+    ended = F.regexp_replace(F.element_at("_all", -1), "\r$", "") == ""
+    lines = F.when(ended, F.slice("_all", F.lit(1), F.size("_all") - 1)).otherwise(F.col("_all"))
+    exploded = parts.select("file_path", *more, F.posexplode(lines).alias("_pos", "_raw"))
+    out = exploded.select("file_path", *more, (F.col("_pos") + 1).cast("int").alias("line_number"),
+                          F.regexp_replace("_raw", "\r$", "").alias("line"))
+    return out if keep_empty else out.filter(F.col("line") != "")
 
 
 def folder_lines(spark: SparkSession, path: str, work: str) -> DataFrame:
@@ -132,18 +132,16 @@ def raw_fields(staged: DataFrame, pattern: str = RUN_FILE_PATTERN) -> DataFrame:
 def columns_by_header(staged: DataFrame, columns=("date", "value")) -> DataFrame:
     """Columns picked by header name (not position) from every data file: one row per
     later non-empty line with ``file_path, line_number`` and the named fields as text."""
-    lines = file_lines(data_files(staged))
     fields = F.transform(split_csv_fields("line"), lambda f: unquote(f))
-    d = lines.select("file_path", "line_number", "line", fields.alias("_f"))
-    header = (d.filter(F.col("line_number") == 1)
-              .select("file_path", *[F.array_position("_f", c).alias(f"_pos_{c}") for c in columns]))
-    body = d.filter((F.col("line_number") > 1) & (F.col("line") != ""))
-    # One header row per file: a small side, joined on the file path.  An empty header
-    # line names no column, so its file's fields are NULL.
-    j = body.join(header, on="file_path", how="left")
-    picked = [F.when((F.col(f"_pos_{c}") > 0) & (F.col(f"_pos_{c}") <= F.size("_f")),
-                     F.element_at("_f", F.col(f"_pos_{c}").cast("int"))).alias(c) for c in columns]
-    return j.select("file_path", "line_number", *picked)
+    # Each file's lines carry the places of the columns in its header.  An empty header line
+    # names no column, so its file's fields are NULL.
+    first = F.regexp_replace(F.substring_index(strip_bom("content"), "\n", 1), "\r$", "")
+    places = [f"_pos_{c}" for c in columns]
+    files = (data_files(staged).select("file_path", "content", first.alias("line")).withColumn("_header", fields)
+             .select("file_path", "content", *[F.array_position("_header", c).cast("int").alias(p) for c, p in zip(columns, places)]))
+    body = file_lines(files, keep_empty=False, more=places).filter(F.col("line_number") > 1).withColumn("_f", fields)
+    picked = [F.when((F.col(p) > 0) & (F.col(p) <= F.size("_f")), F.element_at("_f", F.col(p))).alias(c) for c, p in zip(columns, places)]
+    return body.select("file_path", "line_number", *picked)
 
 
 def run_file_summary(staged: DataFrame, pattern: str = RUN_FILE_PATTERN) -> DataFrame:

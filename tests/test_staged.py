@@ -144,6 +144,17 @@ def test_columns_by_header_follow_names(spark):
     assert got == [("stage/y.csv", 2, "2024-01-01", "1.5"), ("stage/y.csv", 4, None, "2.5")]
 
 
+def test_lines_do_not_carry_their_whole_file(spark):
+    # Made-up file for the test.  Rows that hold all lines of their file grow with the square of its length.
+    content = "series_id,date,value\nA,2024-01-01,1\r\n\r"
+    staged = _stage(spark, [("stage/y.csv", dt.datetime(2024, 1, 1), len(content), content)])
+    for lines in (S.file_lines(staged), S.columns_by_header(staged)):
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        carried = re.findall(r"\[([^\[\]]*)\], false, \[_pos", plan)
+        assert len(carried) == 1 and not re.search("_all|_lines|content", carried[0])
+    assert [r.line for r in S.file_lines(staged).collect()] == ["series_id,date,value", "A,2024-01-01,1"]
+
+
 def test_run_check_counts_lines(spark):
     # Made-up run files for the test: one with two data lines, one with a header only.
     a = "series_id,date,value\r\nA,2024-01-01,1\r\nB,2024-01-01,2\r\n"
