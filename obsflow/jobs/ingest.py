@@ -56,7 +56,9 @@ def catch_up_backfill(spark: SparkSession, folder: str, as_of=DEFAULT_AS_OF,
     missed = spark.read.parquet(f"{layers.work}/missed")
     requests = I.with_request_ids(missed.select("series_id", F.col("missed_date").alias("observation_start"),
                                                 F.col("missed_date").alias("observation_end")))
-    answers = I.answers_in_window(I.logged_transport(tables.api_responses(spark, folder))(requests))
+    answers = I.answers_in_window(I.logged_transport(tables.api_responses(spark, folder), trimmed=True)(requests))
+    answers.write.parquet(f"{layers.work}/answers")
+    answers = spark.read.parquet(f"{layers.work}/answers")
     stage_dir = f"{layers.stage}/obs/catch_up"
     status = P.stage_payloads(answers, stage_dir)
     if status.filter("status = 1").limit(1).count():

@@ -14,7 +14,7 @@ import re
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from obsflow import fs
@@ -51,26 +51,43 @@ def with_request_ids(windows: DataFrame) -> DataFrame:
     return windows.withColumn("request_id", F.concat_ws("_", "series_id", "observation_start", "observation_end"))
 
 
-def logged_transport(logged: DataFrame) -> Transport:
+def logged_transport(logged: DataFrame, trimmed: bool = False) -> Transport:
     """Answer requests from logged answers: every logged answer of the same series whose range
-    overlaps the request, for the dates that both ask for.  Ids rise with the answers' times."""
+    overlaps the request, for the dates that both ask for.  Ids rise with the answers' times.
+
+    With ``trimmed`` a body holds the observations of those dates only.  An answer that covers
+    years is then parsed once and never copied for each of many requests."""
     answers = P.distinct_responses(logged).select(
         F.col("request_id").cast("string").alias("_answer"), "series_id", F.col("observation_start").alias("_s"), F.col("observation_end").alias("_e"),
         "requested_at", "http_status", "body")
 
     def fetch(requests: DataFrame) -> DataFrame:
-        j = requests.join(answers, on="series_id", how="inner").filter(
+        found = answers.drop("body") if trimmed else answers
+        j = requests.join(found, on="series_id", how="inner").filter(
             (F.col("_s") <= F.col("observation_end")) & (F.col("_e") >= F.col("observation_start")))
         # One staged file per request and logged answer.  The id starts with the answer's
         # time, which :func:`fetched_listing` reads back, and names both.
         time = F.lpad(F.unix_micros("requested_at").cast("string"), TIME_DIGITS, "0")
         rid = F.concat_ws("-", time, "request_id", F.lpad("_answer", TIME_DIGITS, "0"))
-        return j.select(rid.alias("request_id"), "series_id", F.greatest("observation_start", "_s").alias("observation_start"),
-                        F.least("observation_end", "_e").alias("observation_end"),
-                        "requested_at", "http_status", "body")
+        asked = [rid.alias("request_id"), F.greatest("observation_start", "_s").alias("observation_start"), F.least("observation_end", "_e").alias("observation_end")]
+        if not trimmed:
+            return j.select(asked[0], "series_id", *asked[1:], "requested_at", "http_status", "body")
+        windows = j.groupBy("_answer").agg(F.collect_list(F.struct(*asked)).alias("_windows"))
+        parsed = answers.join(windows, "_answer").withColumn("_obs", P.observations_array("body"))
+        parts = F.transform("_windows", lambda w: w.withField("body", F.to_json(F.struct(
+            _dated_between(F.col("_obs"), w["observation_start"], w["observation_end"]).alias("observations")))))
+        unread = F.when(F.col("_obs").isNull(), F.col("body")).alias("_unread")
+        return (parsed.select("series_id", "requested_at", "http_status", unread, F.explode(parts).alias("_part"))
+                .select("_part.request_id", "series_id", "_part.observation_start", "_part.observation_end", "requested_at", "http_status",
+                        F.when(F.col("_unread").isNull(), F.col("_part.body")).otherwise(F.col("_unread")).alias("body")))
     return fetch
 
 
+def _dated_between(observations: Column, start: Column, end: Column) -> Column:
+    """The elements of an ``observations`` array that are dated in a window."""
+    return F.filter(observations, lambda o: (o.getField("date") >= start.cast("string")) & (o.getField("date") <= end.cast("string")))
+
+
 def replayed_transport(logged: DataFrame) -> Transport:
     """Answer each further ``attempt`` at a request with the next logged answer for exactly its series
     and window, in the order they were given; there is none after the last."""
@@ -136,8 +153,7 @@ def answers_in_window(answers: DataFrame) -> DataFrame:
     """Keep only the elements of each answer that fall in the requested window, so a
     staged file holds what the request asked for."""
     obs = P.observations_array("body")
-    kept = F.filter(obs, lambda o: (o.getField("date") >= F.col("observation_start").cast("string"))
-                    & (o.getField("date") <= F.col("observation_end").cast("string")))
+    kept = _dated_between(obs, F.col("observation_start"), F.col("observation_end"))
     return answers.withColumn("body", F.when(obs.isNotNull(), F.to_json(F.struct(kept.alias("observations")))))
 
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import glob
+import json
 
 import pytest
 from pyspark.sql import Window
@@ -39,6 +40,19 @@ def test_every_pair_of_request_and_answer_has_its_own_id(spark):
     assert answers.select("request_id").distinct().count() == answers.count() == 3000
 
 
+def test_trimmed_answers_hold_only_the_requested_dates(spark):
+    # Made-up answers: one for a whole month and one that was cut off.
+    first, last, at = dt.date(2024, 1, 1), dt.date(2024, 1, 31), dt.datetime(2024, 2, 1)
+    month = json.dumps({"observations": [{"date": f"2024-01-{k:02}", "value": f"{k}"} for k in range(1, 32)]})
+    logged = spark.createDataFrame([(1, "A", first, last, at, 200, month), (2, "A", first, last, at, 200, month[:90])], RESPONSES)
+    days = spark.createDataFrame([("A", first + dt.timedelta(k), first + dt.timedelta(k)) for k in range(3)], "series_id string, observation_start date, observation_end date")
+    whole, trimmed = (I.logged_transport(logged, trimmed=t)(I.with_request_ids(days)) for t in (False, True))
+    assert sorted(map(tuple, I.answers_in_window(whole).collect()), key=str) == sorted(map(tuple, I.answers_in_window(trimmed).collect()), key=str)
+    bodies = [r.body for r in trimmed.collect()]
+    assert sorted(b for b in bodies if b != month[:90]) == [f'{{"observations":[{{"date":"2024-01-0{k}","value":"{k}"}}]}}' for k in (1, 2, 3)]
+    assert len(bodies) == 6
+
+
 def test_staged_values_keep_their_white_space(spark, tmp_path):
     body = '{"observations": [{"date": "2024-01-02", "value": " 0.5 "}]}'
     day = dt.date(2024, 1, 2)
