@@ -12,6 +12,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows that one task sorts and groups at a time.
+ROWS_PER_TASK = 500_000
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Partition rows by ``cols`` into as many parts as their number needs, so that a task's memory
+    stays the same for a larger table.  Later groups and windows by these columns and more need no
+    further shuffle.  The rows are counted first, which for a stored table reads no column."""
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    return df.repartition(parts, *cols)
+
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[Column], prev: Sequence[str] = (),
                     nxt: Sequence[str] = (), ffill: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from obsflow import SERIES_KEYS
 from obsflow.functions.dates import as_date_lit, count_weekdays, is_weekday
-from obsflow.operators.ordered import with_neighbours
+from obsflow.operators.ordered import spread, with_neighbours
 
 
 def _distinct_dates(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -126,7 +126,7 @@ def raw_revision_summary(raw: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> D
     at most one row per delivery, so no task gets a hot series.
     """
     day = [*keys, "data_date"]
-    counted = (raw.filter(F.col("data_date").isNotNull()).repartition(*day)
+    counted = (spread(raw, *day).filter(F.col("data_date").isNotNull())
                .groupBy(*day, "value", "_load_id").agg(F.count(F.lit(1)).alias("_n")))
     # Each value counts as new in the first load that holds it.
     by_load = Window.partitionBy(*day, "value").orderBy("_load_id")
