@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from obsflow import SERIES_KEYS
-from obsflow.operators.ordered import with_neighbours
+from obsflow.operators.ordered import spread, with_neighbours
 
 
 def _with_halo(df: DataFrame, days: int, date_col: str = "data_date") -> DataFrame:
@@ -27,7 +27,7 @@ def _with_halo(df: DataFrame, days: int, date_col: str = "data_date") -> DataFra
 
 def _daily(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One value per series and date: the mean of that date's non-NULL values."""
-    return (df.filter(F.col("data_date").isNotNull())
+    return (spread(df, *keys).filter(F.col("data_date").isNotNull())
             .groupBy(*keys, "data_date").agg(F.avg(F.col("value").cast("double")).alias("value")))
 
 
