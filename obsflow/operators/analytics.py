@@ -19,7 +19,7 @@ from obsflow.functions.numeric import (
     VALUE_TYPE, percent_change, percent_change_float, percent_change_strict, percent_label,
     rounded_mean, truncated_mean,
 )
-from obsflow.operators.ordered import observation_order, with_neighbours
+from obsflow.operators.ordered import observation_order, spread, with_neighbours
 
 
 def dated(df: DataFrame, date_col: str = "data_date") -> DataFrame:
@@ -192,7 +192,7 @@ def historical_context(df: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> Data
     Dates are counted per value first, so the running counts cover a series' distinct values
     and not its dates.  Of several values on one date the greatest counts.
     """
-    per_date = (df.filter(F.col("data_date").isNotNull() & F.col("value").isNotNull())
+    per_date = (spread(df, *keys).filter(F.col("data_date").isNotNull() & F.col("value").isNotNull())
                 .groupBy(*keys, "data_date").agg(F.max("value").alias("value")))
     per_value = per_date.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"), F.max("data_date").alias("_last"))
     series = Window.partitionBy(*keys)
