@@ -33,6 +33,7 @@ STATES = 8
 MIN_GAIN = 0.01  # log10 of likelihood for each training token; training ends when a round brings less
 SMOOTHING = 100.0
 BLOCK_TOKENS = 4_000_000
+PORTION_TOKENS = 1_000_000  # tokens that the model reads at a time; a longer text is read alone
 PART_WORDS = 500_000  # words in the messages of one part, repeated ones included
 END = b""  # the token after a text's last word; no word is empty
 
@@ -111,6 +112,17 @@ def pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield block()
 
 
+def in_portions(tokens: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The texts in portions that need little memory at a time, those of like length together:
+    which texts they are, their tokens and their lengths."""
+    order = np.argsort(-lengths, kind="stable")
+    portion = np.empty(len(lengths), np.int64)
+    portion[order] = np.cumsum(lengths[order], dtype=np.int64) // PORTION_TOKENS
+    for k in np.unique(portion):
+        chosen = portion == k
+        yield chosen, tokens[np.repeat(chosen, lengths)], lengths[chosen]
+
+
 def in_steps(tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The tokens of all texts ordered by their place in the text, how many texts reach each
     place, and the order of the texts, longest first, so that those still running come first."""
@@ -130,6 +142,9 @@ class HiddenMarkovModel:
     moves: np.ndarray  # from state, to state
     emissions: np.ndarray  # by word of a block, state
 
+    def in_single_precision(self) -> HiddenMarkovModel:
+        return HiddenMarkovModel(*(x.astype(np.float32) for x in (self.start, self.moves, self.emissions)))
+
     def forward(self, stepped: np.ndarray, running: np.ndarray) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
         """The scaled forward recursion over all texts at once: for each step its tokens, the
         chance of each state after them, and their probabilities given all before."""
@@ -144,32 +159,40 @@ class HiddenMarkovModel:
 
     def log_likelihoods(self, tokens: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """log10 of each text's probability."""
-        stepped, running, order = in_steps(tokens, lengths)
-        logs, out = np.zeros(len(lengths)), np.empty(len(lengths))
-        for _, _, scale in self.forward(stepped, running):
-            logs[:len(scale)] += np.log10(scale)
-        out[order] = logs
+        out = np.empty(len(lengths))
+        for chosen, some, sizes in in_portions(tokens, lengths):
+            stepped, running, order = in_steps(some, sizes)
+            logs, found = np.zeros(len(sizes)), np.empty(len(sizes))
+            for _, _, scale in self.forward(stepped, running):
+                logs[:len(scale)] += np.log10(scale)
+            found[order] = logs
+            out[chosen] = found
         return out
 
     def expected_counts(self, tokens: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
         """Baum-Welch counts of first states, moves and emissions over whole texts, and log10 of
         the texts' likelihood."""
-        stepped, running, _ = in_steps(tokens, lengths)
-        chances, scales = np.empty((len(tokens), len(self.start)), self.emissions.dtype), np.empty(len(tokens), self.emissions.dtype)
-        for step, state, scale in self.forward(stepped, running):
-            chances[step], scales[step] = state, scale
-        moves, at = np.zeros(self.moves.shape), len(tokens)
-        backward = np.ones((len(lengths), len(self.start)), self.emissions.dtype)
-        for n, before in zip(running[:0:-1].tolist(), running[-2::-1].tolist()):
-            step, earlier = slice(at - n, at), slice(at - n - before, at - n - before + n)
-            ahead = backward[:n] * self.emissions.take(stepped[step], axis=0) / scales[step, None]
-            moves += chances[earlier].T @ ahead
-            chances[step] *= backward[:n]  # now the chance of each state, given the whole text
-            backward[:n] = ahead @ self.moves.T
-            at -= n
-        chances[:at] *= backward[:at]
-        emitted = np.stack([np.bincount(stepped, chances[:, k], len(self.emissions)) for k in range(len(self.start))], axis=1)
-        return chances[:at].sum(axis=0, dtype=np.float64), moves * self.moves, emitted, float(np.log10(scales).sum(dtype=np.float64))
+        first, moves, emitted, likelihood = np.zeros(len(self.start)), np.zeros(self.moves.shape), np.zeros(self.emissions.shape[::-1]), 0.0
+        for _, some, sizes in in_portions(tokens, lengths):
+            stepped, running, _ = in_steps(some, sizes)
+            chances, scales = np.empty((len(some), len(self.start)), self.emissions.dtype), np.empty(len(some), self.emissions.dtype)
+            for step, state, scale in self.forward(stepped, running):
+                chances[step], scales[step] = state, scale
+            at = len(some)
+            backward = np.ones((len(sizes), len(self.start)), self.emissions.dtype)
+            for n, before in zip(running[:0:-1].tolist(), running[-2::-1].tolist()):
+                step, earlier = slice(at - n, at), slice(at - n - before, at - n - before + n)
+                ahead = backward[:n] * self.emissions.take(stepped[step], axis=0) / scales[step, None]
+                moves += chances[earlier].T @ ahead
+                chances[step] *= backward[:n]  # now the chance of each state, given the whole text
+                backward[:n] = ahead @ self.moves.T
+                at -= n
+            chances[:at] *= backward[:at]
+            for k in range(len(self.start)):
+                emitted[k] += np.bincount(stepped, chances[:, k], len(self.emissions))
+            first += chances[:at].sum(axis=0, dtype=np.float64)
+            likelihood += float(np.log10(scales).sum(dtype=np.float64))
+        return first, moves * self.moves, emitted.T, likelihood
 
 
 def listed(block: pa.Table, name: str) -> pa.Array:
@@ -220,8 +243,10 @@ class Parameters:
             n[places[part]] = np.frombuffer(some_n, np.int64)
             counts[places[part]] = unpacked_counts(some_counts)
         unigram = (n + 1) / (self.tokens + self.distinct + 1)
-        emissions = counts + 1 / STATES + SMOOTHING * unigram[:, None]
-        return HiddenMarkovModel(self.start, self.moves, emissions / (self.totals + (self.distinct + 1) / STATES + SMOOTHING)), n, unigram
+        counts += 1 / STATES
+        counts += SMOOTHING * unigram[:, None]
+        counts /= self.totals + (self.distinct + 1) / STATES + SMOOTHING
+        return HiddenMarkovModel(self.start, self.moves, counts), n, unigram
 
 
 OFFER_SCHEMA = "part int, block long, words array<binary>, dealt binary"
@@ -296,8 +321,7 @@ def count_block(parameters: Parameters):
 
     def run(row: pa.Table, sent: pa.Table) -> pa.Table:
         block = Block(row, parameters.parts)
-        exact = parameters.of_block(block, sent)[0]
-        model = HiddenMarkovModel(*(x.astype(np.float32) for x in (exact.start, exact.moves, exact.emissions)))
+        model = parameters.of_block(block, sent)[0].in_single_precision()
         start, moves, emitted, likelihood = model.expected_counts(*block.training())
         parts, counts = zip(*((part, packed_counts(emitted[places])) for part, places in block.places()))
         return pa.table([pa.array([*parts, None], pa.int32()), pa.array([block.name] * (len(parts) + 1)), pa.array([*counts, None], pa.binary()),

@@ -3,6 +3,7 @@ made up for the tests."""
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -61,6 +62,23 @@ def test_forward_recursion_equals_sum_over_paths():
     assert np.allclose(model.log_likelihoods(np.array([1, *text]), np.array([1, 4]))[1], np.log10(total))
 
 
+def test_memory_of_a_large_block_stays_small():
+    rng = np.random.default_rng(7)
+    lengths = np.full(40_000, 100, np.int32)
+    tokens = rng.integers(0, 50, lengths.sum(), np.int32)
+    model = scoring.HiddenMarkovModel(np.full(8, 1 / 8), np.full((8, 8), 1 / 8), np.full((50, 8), 1 / 50)).in_single_precision()
+    tracemalloc.start()
+    try:
+        _, _, emitted, likelihood = model.expected_counts(tokens, lengths)
+        logs = model.log_likelihoods(tokens, lengths)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 30 * len(tokens)
+    assert np.allclose(emitted.sum(axis=1), np.bincount(tokens), rtol=1e-4)
+    assert np.allclose(logs, 100 * np.log10(1 / 50), rtol=1e-4) and np.isclose(logs.sum(), likelihood, rtol=1e-4)
+
+
 def test_expected_counts_equal_sums_over_paths():
     rng = np.random.default_rng(5)
     unit = lambda *shape: (x := rng.random(shape)) / x.sum(axis=-1, keepdims=True)
