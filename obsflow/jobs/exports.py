@@ -47,10 +47,10 @@ BUNDLE_SCHEMA = T.StructType([
 
 def analytics_bundle_export(spark: SparkSession, folder: str, export_path: str | None = None) -> DataFrame:
     """Per series, a bundle of status 200 and the monthly, yearly and day-over-day JSON
-    texts, written as JSON files to an export folder and returned as read back."""
+    texts, written as compressed JSON files to an export folder and returned as read back."""
     apply_job_conf(spark)
     export_path = export_path or Layers(new_workspace(spark, "bundles")).export + "/bundles"
-    E.bundles(tables.harmonized(spark, folder)).write.mode("overwrite").json(export_path)
+    E.bundles(tables.harmonized(spark, folder)).write.mode("overwrite").json(export_path, compression="gzip")
     return spark.read.schema(BUNDLE_SCHEMA).json(export_path)
 
 

@@ -1,6 +1,8 @@
 """Exports: JSON texts parse back to the views they render; views equal the jobs."""
 
 import json
+import os
+from urllib.parse import urlparse
 
 import pytest
 
@@ -49,3 +51,11 @@ def test_views_answer_sql(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(AJ.yearly_average(spark, folder), got.columns))
     got = spark.sql("SELECT * FROM dev_analytics.curr_vs_prev_analytics")
     assert_same_rows(rows_of_spark(got), rows_of_spark(AJ.current_vs_previous(spark, folder), got.columns))
+
+
+@pytest.mark.parametrize("job", [J.analytics_bundle_export])
+def test_bundles_take_little_room(spark, job):
+    folder = data_dir("sf0.001")
+    files = job(spark, folder).inputFiles()
+    written = sum(os.path.getsize(urlparse(f).path) for f in files)
+    assert files and written < 30 * AJ.current_vs_previous(spark, folder).count()  # a record alone is a text of about 100 bytes
