@@ -53,7 +53,7 @@ def test_views_answer_sql(spark):
     assert_same_rows(rows_of_spark(got), rows_of_spark(AJ.current_vs_previous(spark, folder), got.columns))
 
 
-@pytest.mark.parametrize("job", [J.analytics_bundle_export])
+@pytest.mark.parametrize("job", [J.analytics_bundle_export, J.bundle_roundtrip_parse])
 def test_bundles_take_little_room(spark, job):
     folder = data_dir("sf0.001")
     files = job(spark, folder).inputFiles()
