@@ -120,6 +120,12 @@ def with_partitions(df: DataFrame, layers: Layers, date_col: str = "data_date")
     return df
 
 
+def by_partition(rows: DataFrame, *cols: str) -> DataFrame:
+    """Rows of a partition of the table together, so that each task writes few files; large
+    partitions are split.  Unlike ranges, this needs no sample, which would compute the rows twice."""
+    return rows.hint("rebalance", *[F.col(c) for c in cols])
+
+
 def _partition_fields(layers: Layers):
     return [T.StructField(c, T.IntegerType()) for c in layers.partition_cols]
 
@@ -180,9 +186,8 @@ def read_harmonized(spark: SparkSession, layers: Layers) -> DataFrame:
 def seed_harmonized(spark: SparkSession, layers: Layers, source: DataFrame) -> None:
     """Create the stored harmonized table from an existing harmonized DataFrame."""
     save_layout(spark, layers)
-    (with_partitions(source.select("series_id", "data_date", "value", "created_date")
-                     .withColumn("_load_id", F.lit(None).cast("long")), layers)
-     .repartitionByRange(*layers.partition_cols, "series_id", "data_date")
+    (by_partition(with_partitions(source.select("series_id", "data_date", "value", "created_date")
+                                  .withColumn("_load_id", F.lit(None).cast("long")), layers), *layers.partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(*layers.partition_cols).parquet(layers.harmonized))
 

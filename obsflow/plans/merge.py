@@ -33,7 +33,7 @@ from obsflow.operators import analytics as A
 from obsflow.operators import merge as M
 from obsflow.functions.dates import as_timestamp_lit
 from obsflow.plans.derived import commit_derived, stage_derived
-from obsflow.plans.layers import Layers, read_analytics, read_harmonized_stored, read_parquet_or_empty, with_partitions
+from obsflow.plans.layers import Layers, by_partition, read_analytics, read_harmonized_stored, read_parquet_or_empty, with_partitions
 
 READY = "_READY"
 
@@ -96,9 +96,7 @@ def _stage_derived(spark: SparkSession, layers: Layers, staging: str, keys: Data
 
 
 def _stage_rows(rows: DataFrame, cols: list[str], staging: str) -> None:
-    # Range partitioning on (partition, series) gives each task a contiguous slice, so
-    # a large year is written by many tasks and each task writes few files.
-    (rows.repartitionByRange(*cols, *SERIES_KEYS, "data_date").write.mode("overwrite")
+    (by_partition(rows, *cols).write.mode("overwrite")
      .partitionBy(*cols).parquet(f"{staging}/data"))
 
 
