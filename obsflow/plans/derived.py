@@ -21,7 +21,7 @@ from obsflow.functions.dates import month_abbrev
 from obsflow.functions.numeric import mean_of_total
 from obsflow.operators import analytics as A
 from obsflow.operators.ordered import observation_order, with_neighbours
-from obsflow.plans.layers import Layers, read_parquet_or_empty
+from obsflow.plans.layers import Layers, by_partition, read_parquet_or_empty
 
 PERIOD = [*SERIES_KEYS, "year", "month"]  # month 0 is the whole year
 TOTALS = ["total", "n_values", "n_rows"]
@@ -52,7 +52,7 @@ def seed_day_over_day(spark: SparkSession, layers: Layers, harmonized: DataFrame
     if not fs.exists(spark, layers.averages):
         seed_averages(spark, layers, harmonized)
     rows = A.current_vs_previous(harmonized).withColumn("year", F.year("date"))
-    _overwrite(rows.repartitionByRange("year", *SERIES_KEYS), layers.day_over_day, "static")
+    _overwrite(by_partition(rows, "year"), layers.day_over_day, "static")
 
 
 def read_averages(spark: SparkSession, layers: Layers) -> DataFrame:
@@ -116,7 +116,7 @@ def _stage_day_over_day(spark: SparkSession, layers: Layers, staging: str, keys:
     moved = spark.read.schema(DAY_OVER_DAY_SCHEMA).parquet(f"{staging}/moved_days")
     table = read_parquet_or_empty(spark, layers.day_over_day, DAY_OVER_DAY_SCHEMA).join(F.broadcast(moved.select("year").distinct()), "year", "left_semi")
     kept = table.join(moved.select(*SERIES_KEYS, "date").distinct(), [*SERIES_KEYS, "date"], "left_anti")
-    _overwrite(kept.unionByName(moved).repartitionByRange("year", *SERIES_KEYS), f"{staging}/day_over_day")
+    _overwrite(by_partition(kept.unionByName(moved), "year"), f"{staging}/day_over_day")
 
 
 def commit_derived(spark: SparkSession, layers: Layers, staging: str) -> None:

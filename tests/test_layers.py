@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from obsflow.jobs.merges import prepare_workspace
+from obsflow.plans import derived
 from obsflow.plans.layers import Layers, read_harmonized, register_catalog, seed_harmonized
 from tests.helpers import data_dir
 
@@ -39,3 +40,16 @@ def test_seeding_computes_each_row_once(spark, tmp_path):
     rows, computed = counted(spark, observations(spark))
     seed_harmonized(spark, layers, rows)
     assert computed.value == read_harmonized(spark, layers).count() == 300
+
+
+def test_seeding_day_over_day_computes_each_row_once(spark, tmp_path, monkeypatch):
+    layers, compute, computed = Layers(str(tmp_path)), derived.A.current_vs_previous, []
+
+    def current_vs_previous(*args, **options):
+        rows, n = counted(spark, compute(*args, **options))
+        computed.append(n)
+        return rows
+
+    monkeypatch.setattr(derived.A, "current_vs_previous", current_vs_previous)
+    derived.seed_day_over_day(spark, layers, observations(spark))
+    assert [n.value for n in computed] == [derived.read_day_over_day(spark, layers).count()] == [300]
