@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from obsflow import SERIES_KEYS
 from obsflow.functions.numeric import percent_change, percent_label
 from obsflow.operators import analytics as A
+from obsflow.operators.ordered import spread
 
 JSON_OPTIONS = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}
 
@@ -58,9 +59,10 @@ def day_over_day_records(harmonized: DataFrame, keys: Sequence[str] = SERIES_KEY
 
 def bundles(harmonized: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
     """Per series with observations: status 200 and the monthly, yearly and
-    day-over-day JSON texts, in that order."""
+    day-over-day JSON texts, in that order.  The day-over-day records hold every row, so they
+    are dealt out by the number of rows and a task need not spill them."""
     h = A.dated(harmonized)
-    m, y, d = monthly_records(h, keys), yearly_records(h, keys), day_over_day_records(h, keys)
+    m, y, d = monthly_records(h, keys), yearly_records(h, keys), day_over_day_records(A.dated(spread(harmonized, *keys)), keys)
     j = m.join(y, on=list(keys), how="full_outer").join(d, on=list(keys), how="full_outer")
     empty = F.lit("[]")
     return j.select(*keys, F.lit(200).alias("status_code"),
