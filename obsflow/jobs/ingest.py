@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from obsflow.jobs.exports import publish_views
-from obsflow.jobs.merges import PENDING_SQL, merge_sql, prepare_workspace
+from obsflow.jobs.merges import PENDING_SQL, buckets_for_repeated_merges, merge_sql, prepare_workspace
 from obsflow.plans import ingest as I
 from obsflow.plans import loads as L
 from obsflow.plans import merge as PM
@@ -91,7 +91,7 @@ def consecutive_nightly_runs(spark: SparkSession, folder: str, first_run: dt.dat
                              last_run: dt.date = dt.date(2027, 1, 1)) -> DataFrame:
     """Set up one environment from the folder's tables and run the nightly load and merge on it
     for several days, each run building on the one before."""
-    layers = prepare_workspace(spark, folder, "standing")
+    layers = prepare_workspace(spark, folder, "standing", series_buckets=buckets_for_repeated_merges(spark, folder))
     history = tables.load_history(spark, folder)
     seed_raw(spark, layers, tables.raw(spark, folder), history)
     return run_standing_environment(spark, layers, tables.staged_files(spark, folder), first_run, last_run,

@@ -33,6 +33,16 @@ SECOND_NOW = DEFAULT_NOW + dt.timedelta(days=1)
 
 # Series buckets of the year partitions written by these jobs (1: by year only).
 SERIES_BUCKETS = 1
+# Environments that are merged into again and again: stored rows for each bucket, and the most buckets of a year.
+ROWS_PER_BUCKET, MOST_BUCKETS = 500_000, 256
+
+
+def buckets_for_repeated_merges(spark: SparkSession, folder: str) -> int:
+    """Series buckets for an environment that sees several merges.  Each revises few series of past
+    years, so the more buckets a large table has, the less of those years a merge rewrites."""
+    if not fs.exists(spark, tables.table_path(folder, "harmonized_observations")):
+        return 1
+    return min(tables.harmonized(spark, folder).count() // ROWS_PER_BUCKET + 1, MOST_BUCKETS)
 
 
 def prepare_workspace(spark: SparkSession, folder: str, name: str, weekly: bool = False,

@@ -39,18 +39,19 @@ READY = "_READY"
 
 
 def _partition_filter(cols: list[str], parts) -> "F.Column":
-    """True on rows of the listed partitions (NULL-aware), for partition pruning."""
+    """True on rows of the listed partitions (NULL-aware), for partition pruning.  Buckets are
+    listed by year, so that the condition stays short for a table of many partitions."""
     if len(cols) == 1:
         values = [p[0] for p in parts]
         known = [v for v in values if v is not None]
         cond = F.col(cols[0]).isin(known) if known else F.lit(False)
         return cond | F.col(cols[0]).isNull() if any(v is None for v in values) else cond
+    inner: dict = {}
+    for first, *rest in parts:
+        inner.setdefault(first, []).append(rest)
     cond = F.lit(False)
-    for p in parts:
-        term = F.lit(True)
-        for c, v in zip(cols, p):
-            term = term & (F.col(c).isNull() if v is None else (F.col(c) == v))
-        cond = cond | term
+    for v, rest in inner.items():
+        cond = cond | ((F.col(cols[0]).isNull() if v is None else F.col(cols[0]) == v) & _partition_filter(cols[1:], rest))
     return cond
 
 

@@ -46,6 +46,20 @@ def test_first_run_merges_what_was_pending(spark):
     assert first[0].keys_merged >= pending.fetchall()[0][0]
 
 
+def test_larger_tables_have_more_buckets_to_rewrite_less(spark, monkeypatch):
+    folder, opened = data_dir("sf0.001"), []
+    run = lambda: rows_of_spark(ingest.consecutive_nightly_runs(spark, folder, D(2026, 12, 23), D(2026, 12, 24)))
+    prepare = ingest.prepare_workspace
+    monkeypatch.setattr(ingest, "prepare_workspace", lambda *a, **k: opened.append(prepare(*a, **k)) or opened[-1])
+    want = run()
+    monkeypatch.setattr(merges, "ROWS_PER_BUCKET", duck(folder).sql("SELECT count(*) FROM harmonized_observations").fetchall()[0][0] // 4)
+    assert run() == want
+    assert opened[0].series_buckets == 1 and opened[1].series_buckets > 4
+    columns = ["series_id", "data_date", "value"]
+    assert_same_rows(rows_of_spark(read_harmonized(spark, opened[1]), columns), rows_of_spark(read_harmonized(spark, opened[0]), columns))
+    assert_same_rows(rows_of_spark(read_analytics(spark, opened[1]), columns), rows_of_spark(read_harmonized(spark, opened[0]), columns))
+
+
 def test_merge_run_before_its_loads_is_not_repeated(spark, tmp_path):
     layers = Layers(str(tmp_path / "env"))
     raw = spark.createDataFrame([("A", None, None, 1), ("A", D(2024, 1, 1), None, 1)], RAW)
