@@ -244,14 +244,14 @@ def live_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transport:
     windows = spark.read.parquet(f"{work}/windows")
     answers = fetch_until_answered(spark, windows, transport, f"{work}/answers", max_attempts, pause)
 
-    # Staged files get new names when written again, so each answer is staged once.
+    # Staged files get new names when written again, so each answer is staged once.  A series has one used
+    # answer at most, so their order does not matter and a file can hold many.
     staged_attempts = max([int(name) for name in fs.list_names(spark, f"{work}/staged")], default=0)
-    answer_time = F.lpad(F.unix_micros("requested_at").cast("string"), TIME_DIGITS, "0")
-    used = answers.filter("answered").withColumn("request_id", F.concat_ws("-", answer_time, "request_id"))
+    used = answers.filter("answered")
     stage_dir = f"{layers.stage}/obs/run_date={run_day.isoformat()}"
     last_attempt = used.agg(F.max("attempt")).first()[0] or 0
     if last_attempt > staged_attempts:
-        P.stage_payloads(answers_in_window(P.valid_elements(used.filter(F.col("attempt") > staged_attempts))), stage_dir)
+        P.stage_together(answers_in_window(P.valid_elements(used.filter(F.col("attempt") > staged_attempts))), f"{stage_dir}/after_attempt={staged_attempts}")
         fs.write_text(spark, f"{work}/staged/{last_attempt}", "")
     loaded = spark.createDataFrame([], "series_id STRING, rows_loaded BIGINT")
     if last_attempt:
@@ -265,9 +265,10 @@ def live_run(spark: SparkSession, layers: Layers, catalog: DataFrame, transport:
 
     history = read_load_history(spark, layers)
     PM.merge_pending(spark, layers, read_raw(spark, layers, PM.pending_loads(spark, layers, history)), history, run_at, conflicts="greatest")
-    per_day = read_harmonized_stored(spark, layers).groupBy("series_id", "data_date").agg(F.count(F.lit(1)).alias("rows"), F.max("value").alias("value"))
-    held = per_day.groupBy("series_id").agg(F.sum("rows").alias("harmonized_rows"), F.max("data_date").alias("latest_date"),
-                                            F.max_by("value", "data_date").alias("latest_value"))
+    # Values lie within +-999.99, so this number orders rows by date and then by value, NULL first.
+    by_date_and_value = F.unix_date("data_date") * F.lit(10_000.0) + F.coalesce(F.col("value").cast("double"), F.lit(-1_000.0))
+    held = read_harmonized_stored(spark, layers).groupBy("series_id").agg(
+        F.count(F.lit(1)).alias("harmonized_rows"), F.max("data_date").alias("latest_date"), F.max_by("value", by_date_and_value).alias("latest_value"))
     received = answers.groupBy("series_id").agg(F.count(F.lit(1)).alias("attempts"), F.max(F.col("answered").cast("int")).alias("status"))
     report = windows.select("series_id")
     for part in (received, loaded, held):

@@ -103,6 +103,11 @@ def extract_status_summary(responses: DataFrame) -> DataFrame:
         F.max(F.when(F.col("ok"), F.col("requested_at"))).alias("last_success_at"))
 
 
+# Staged files are small and slow to create, so they are dealt out by number, not by size.
+FILES_PER_TASK = 50
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "emptyValue": "", "nullValue": ""}
+
+
 def stage_payloads(responses: DataFrame, stage_path: str) -> DataFrame:
     """Write one CSV file per request with observations under ``stage_path``
     (``request_id=<id>/part-*.csv``, header ``series_id,date,value``, values exactly as
@@ -111,12 +116,20 @@ def stage_payloads(responses: DataFrame, stage_path: str) -> DataFrame:
     Rows are clustered by request and kept in array order, so each request's file is
     written by one task in element order; requests without observations stage nothing.
     """
-    flat = flatten_observations(responses)
-    (flat.repartition("request_id")
-     .sortWithinPartitions("request_id", "position")
-     .select("request_id", "series_id", F.col("obs_date").alias("date"), F.col("obs_value").alias("value"))
+    (_rows_to_stage(responses, responses.count() // FILES_PER_TASK + 1)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("request_id")
-     .option("header", True).option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).option("emptyValue", "").option("nullValue", "")
-     .csv(stage_path))
+     .options(**CSV_OPTIONS).csv(stage_path))
     return extract_status(responses)
+
+
+def stage_together(responses: DataFrame, stage_path: str) -> None:
+    """Replace the folder ``stage_path`` by CSV files like those of :func:`stage_payloads`, but each
+    with the observations of many requests: their number follows the rows, not the requests."""
+    _rows_to_stage(responses).drop("request_id").write.mode("overwrite").options(**CSV_OPTIONS).csv(stage_path)
+
+
+def _rows_to_stage(responses: DataFrame, *tasks: int) -> DataFrame:
+    """The observations as received, those of a request together and in array order."""
+    return (flatten_observations(responses).repartition(*tasks, "request_id")
+            .sortWithinPartitions("request_id", "position")
+            .select("request_id", "series_id", F.col("obs_date").alias("date"), F.col("obs_value").alias("value")))

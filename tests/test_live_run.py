@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from obsflow.jobs import ingest as J
 from obsflow.plans import ingest as I
@@ -57,6 +58,20 @@ def test_failed_requests_are_sent_again_and_answered_ones_are_not(spark, tmp_pat
         assert sorted(tuple(r) for r in table(spark, layers).select("series_id", "data_date", "value").collect()) == values
 
 
+def test_answers_are_staged_in_few_files(spark, tmp_path):
+    """As many made-up series as answers; one of them holds no valid element."""
+    layers, names = Layers(str(tmp_path / "env")), [f"S{k}" for k in range(60)]
+    catalog = spark.createDataFrame([(s, True, DAY) for s in names], CATALOG)
+
+    def fetch(requests):
+        body = F.when(F.col("series_id") == "S7", _answer(("never", "1"))).otherwise(_answer((DAY, "1"), (DAY, "4.5")))
+        return requests.filter("attempt = 1").select("request_id", "series_id", "observation_start", "observation_end", F.lit(dt.datetime(2024, 1, 3, 23)).alias("requested_at"),
+                                                     F.lit(200).alias("http_status"), body.alias("body"))
+    found = I.live_run(spark, layers, catalog, fetch, DAY, dt.datetime(2024, 1, 3, 23, 30))
+    assert_same_rows(rows_of_spark(found), [(s, 1, 1, 0, 0, None, None) if s == "S7" else (s, 1, 1, 2, 1, "2024-01-03", 4.5) for s in names])
+    assert len(list((tmp_path / "env").rglob("stage/**/*.csv"))) < 10
+
+
 def test_without_active_series_nothing_is_sent(spark, tmp_path):
     sent = []
     assert I.live_run(spark, Layers(str(tmp_path / "env")), spark.createDataFrame([], CATALOG), _source(spark, sent), DAY, dt.datetime(2024, 1, 4)).count() == 0

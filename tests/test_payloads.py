@@ -65,3 +65,13 @@ def test_staged_files_hold_elements_in_order(spark, tmp_path):
     assert open(files[0]).read().splitlines() == [
         "series_id,date,value", "AAA,2024-01-01,.", "AAA,2024-01-02,0.125", "AAA,2024-01-05,1000"]
     assert glob.glob(f"{out}/request_id=2*") == []
+
+
+def test_staged_files_are_dealt_out_by_number(spark, tmp_path):
+    # Made-up answers, all alike and small.
+    body = '{"observations": [{"date": "2024-01-03", "value": "1"}]}'
+    requests = spark.range(6 * P.FILES_PER_TASK).selectExpr("id as request_id", "'AAA' as series_id", f"'{body}' as body")
+    P.stage_payloads(requests, str(tmp_path / "stage"))
+    files = list((tmp_path / "stage").rglob("*.csv"))
+    assert len(files) == 6 * P.FILES_PER_TASK
+    assert len({f.name.split("-")[1] for f in files}) > 3  # tasks that wrote them
